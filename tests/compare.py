@@ -22,10 +22,13 @@ def duck(sql: str, tables_dir: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        if v.is_integer():
+            return int(v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
     if isinstance(v, pd.Timestamp) or hasattr(v, "tzinfo"):
@@ -39,7 +42,7 @@ def _norm_value(v):
     if isinstance(v, bool):
         return v
     if hasattr(v, "item"):
-        return v.item()
+        return _norm_value(v.item())
     return v
 
 
@@ -51,7 +54,7 @@ def rows(df: pd.DataFrame, columns) -> list[tuple]:
 
 
 def spark_rows(sdf, columns) -> list[tuple]:
-    pdf = pd.DataFrame([r.asDict() for r in sdf.select(*columns).collect()], columns=list(columns))
+    pdf = pd.DataFrame([r.asDict() for r in sdf.select(*columns).collect()], columns=list(columns), dtype=object)
     return rows(pdf, columns)
 
 
