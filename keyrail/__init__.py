@@ -14,3 +14,18 @@ over a live stream.  Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # Python UDFs built from keyrail helpers are pickled together with the
+    # helpers' code, so executors need not have the package installed.
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
