@@ -22,7 +22,7 @@ def utf16_length(c) -> Column:
     Spark's ``length`` counts code points; the UTF-16BE encoding has exactly
     two bytes per code unit, so its byte length halved is the JVM length.
     """
-    return (F.octet_length(F.encode(_col(c), "UTF-16BE")) / 2).cast("bigint")
+    return F.shiftright(F.octet_length(F.encode(_col(c), "UTF-16BE")), 1).cast("bigint")
 
 
 def starts_with(c, prefix: str) -> Column:

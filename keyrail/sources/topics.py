@@ -33,8 +33,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def distinct_records(df: DataFrame, identity: Iterable[str] = TOPIC_IDENTITY) -> DataFrame:
-    """One row per record identity; copies of a record are equal in every column."""
-    return df.dropDuplicates(list(identity))
+    """One row per record identity; copies of a record are equal in every column.
+
+    Because copies agree in every column, a plain ``distinct`` over the
+    selected columns (which include the identity) removes them; it runs as a
+    hash aggregate on the grouping keys alone, with map-side combining,
+    instead of the sort-based aggregate that picking ``first`` values needs.
+    """
+    missing = [c for c in identity if c not in df.columns]
+    if missing:
+        raise ValueError(f"identity columns {missing} are not selected")
+    return df.distinct()
 
 
 def read_topics(
