@@ -220,3 +220,20 @@ def start_merge(stream: DataFrame, table_dir: str, checkpoint: str, once: bool =
     w = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
     return w.start()
+
+
+def start_join_changes(
+    stream: DataFrame,
+    left_topic: str,
+    right_topic: str,
+    width_us: int,
+    out_dir: str,
+    checkpoint: str,
+    once: bool = True,
+) -> StreamingQuery:
+    """Publish the eager inner, left and outer join changelogs, one folder per route."""
+    from keyrail.streaming.joins import band_join_changes_stream
+
+    left = distinct_stream(stream.filter(F.col("topic") == left_topic))
+    right = distinct_stream(stream.filter(F.col("topic") == right_topic))
+    return _start(band_join_changes_stream(left, right, width_us), out_dir, checkpoint, once, ["route"])

@@ -104,3 +104,27 @@ def test_merge_upserts_any_split_and_restart(spark, small_dir):
     got = jobs.read_merged(spark, f"{run}/table")
     exp = pet_jobs.merge_pets_upserts(spark, small_dir)
     assert _rows(got, cols) == _rows(exp, cols)
+
+
+def test_join_changelog_stream_matches_batch(spark, small_dir):
+    from keyrail.operators.joins import band_join_changes
+    from keyrail.streaming.joins import band_join_changes_stream
+
+    run = run_dir(spark, "stream-join")
+    src = read_table(spark, small_dir, "topic_log").filter(F.col("topic").isin("shelter.checkins", "shelter.checkouts"))
+    distinct = src.distinct()
+    # Feed both topics in timestamp order, three files, so records arrive on time.
+    ordered = distinct.withColumn("_piece", F.ntile(3).over(Window.orderBy("timestamp", "topic", "partition", "offset")))
+    for i in (1, 2, 3):
+        ordered.filter(F.col("_piece") == i).drop("_piece").coalesce(1).write.mode("append").parquet(f"{run}/in")
+    stream = jobs.topic_stream(spark, f"{run}/in", max_files_per_trigger=1)
+    left = stream.filter("topic = 'shelter.checkins'")
+    right = stream.filter("topic = 'shelter.checkouts'")
+    q = band_join_changes_stream(left, right, 300 * 1_000_000).writeStream.format("parquet").option(
+        "checkpointLocation", f"{run}/ck"
+    ).trigger(availableNow=True).start(f"{run}/out")
+    q.awaitTermination()
+    got = spark.read.parquet(f"{run}/out")
+    exp = band_join_changes(distinct.filter("topic = 'shelter.checkins'"), distinct.filter("topic = 'shelter.checkouts'"), 300 * 1_000_000)
+    cols = ["route", "key", "value", "left_partition", "left_offset", "right_partition", "right_offset"]
+    assert _rows(got, cols) == _rows(exp, cols)
