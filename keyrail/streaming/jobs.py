@@ -237,3 +237,27 @@ def start_join_changes(
     left = distinct_stream(stream.filter(F.col("topic") == left_topic))
     right = distinct_stream(stream.filter(F.col("topic") == right_topic))
     return _start(band_join_changes_stream(left, right, width_us), out_dir, checkpoint, once, ["route"])
+
+
+def start_window_changes(
+    stream: DataFrame,
+    topic: str,
+    out_dir: str,
+    checkpoint: str,
+    size_us: int = 20_000_000,
+    retention_us: int = 24 * 3600 * 1_000_000,
+    once: bool = True,
+) -> StreamingQuery:
+    """Publish the window changelog keyed by key bytes plus the 8-byte window start in ms."""
+    from keyrail.functions.binary import encode_windowed_key
+    from keyrail.streaming.windows import window_changes_stream
+
+    s = distinct_stream(stream.filter(F.col("topic") == topic), ("partition", "offset"))
+    ch = window_changes_stream(s, size_us, retention_us)
+    out = ch.select(
+        "partition",
+        "offset",
+        encode_windowed_key("key", "window_start").alias("key_bytes"),
+        F.encode(F.col("value"), "UTF-8").alias("value_bytes"),
+    )
+    return _start(out, out_dir, checkpoint, once)

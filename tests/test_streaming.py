@@ -128,3 +128,22 @@ def test_join_changelog_stream_matches_batch(spark, small_dir):
     exp = band_join_changes(distinct.filter("topic = 'shelter.checkins'"), distinct.filter("topic = 'shelter.checkouts'"), 300 * 1_000_000)
     cols = ["route", "key", "value", "left_partition", "left_offset", "right_partition", "right_offset"]
     assert _rows(got, cols) == _rows(exp, cols)
+
+
+def test_window_changelog_stream_late_example(spark):
+    from tests.records import records
+
+    from keyrail.streaming.windows import window_changes_stream
+
+    run = run_dir(spark, "stream-window")
+    # One record per micro-batch, in offset order, the last one past retention.
+    rows = [("1", "a", 1), ("2", "x", 86399), ("1", "b", 2), ("2", "y", 86400), ("1", "c", 3)]
+    for i, r in enumerate(rows):
+        records(spark, [(r[0], r[1], r[2], 0, i)]).coalesce(1).write.mode("append").parquet(f"{run}/in")
+    stream = jobs.topic_stream(spark, f"{run}/in", max_files_per_trigger=1)
+    q = window_changes_stream(stream).writeStream.format("parquet").option("checkpointLocation", f"{run}/ck").trigger(
+        availableNow=True
+    ).start(f"{run}/out")
+    q.awaitTermination()
+    got = sorted((r.offset, r.key, r.value) for r in spark.read.parquet(f"{run}/out").collect())
+    assert got == [(0, "1", "a"), (1, "2", "x"), (2, "1", "a b"), (3, "2", "y")]
