@@ -108,3 +108,14 @@ def consume_two_topics(spark: SparkSession, tables_dir: str, topics: Sequence[st
     """One printed line per distinct record of the subscribed topics."""
     df = read_topics(spark, tables_dir, topics)
     return transforms.describe_records(df).select("topic", "partition", "offset", "line")
+
+
+def source_stream(spark: SparkSession, tables_dir: str, topic: str = NAMES_TOPIC) -> DataFrame:
+    """A topic's distinct records with text key and value (the stored form of a topic stream)."""
+    df = read_topic(spark, tables_dir, topic)
+    return df.select(F.col("key").cast("string"), F.col("value").cast("string"), "topic", "partition", "offset", "timestamp")
+
+
+SOURCE_STREAM_SQL = """
+SELECT DISTINCT key, value, topic, partition, "offset", timestamp FROM topic_log WHERE topic = 'shelter.names'
+"""

@@ -121,3 +121,27 @@ def join_visits_to_topics(
     """
     l, r = _sides(spark, tables_dir, left_topic, right_topic)
     return joins.band_join_changes(l, r, parse_duration_micros(width_s))
+
+
+def join_left_changes(spark: SparkSession, tables_dir: str, width_s: float = DEFAULT_WIDTH_S) -> DataFrame:
+    """What an eager left join writes: pairs plus each check-in unmatched on arrival."""
+    ch = join_visits_to_topics(spark, tables_dir, width_s)
+    return ch.filter(ch.route == "left").drop("route")
+
+
+def join_outer_changes(spark: SparkSession, tables_dir: str, width_s: float = DEFAULT_WIDTH_S) -> DataFrame:
+    """What an eager outer join writes: the left changes plus each check-out unmatched on arrival."""
+    ch = join_visits_to_topics(spark, tables_dir, width_s)
+    return ch.filter(ch.route == "outer").drop("route")
+
+
+JOIN_LEFT_CHANGES_SQL = (
+    "SELECT key, value, left_partition, left_offset, right_partition, right_offset FROM ("
+    + JOIN_CHANGES_SQL
+    + ") WHERE route = 'left'"
+)
+JOIN_OUTER_CHANGES_SQL = (
+    "SELECT key, value, left_partition, left_offset, right_partition, right_offset FROM ("
+    + JOIN_CHANGES_SQL
+    + ") WHERE route = 'outer'"
+)

@@ -147,3 +147,19 @@ def export_windowed_keys(
     return windowed_import(encoded, size_s).select(
         "key", "window_start", "key_bytes", "value_bytes", "key_back", "window_start_back", "window_end_back"
     )
+
+
+def window_tumbling(spark: SparkSession, tables_dir: str, size_s: float = 20, topic: str = NAMES_TOPIC) -> DataFrame:
+    """Each keyed, valued record with the bounds of its epoch-aligned tumbling window."""
+    df = _names(spark, tables_dir, topic).filter(F.col("key").isNotNull() & F.col("value").isNotNull())
+    return windows.add_window(df, parse_duration_micros(size_s)).select(
+        "partition", "offset", "key", "value", "timestamp", "window_start", "window_end"
+    )
+
+
+WINDOW_TUMBLING_SQL = """
+SELECT DISTINCT partition, "offset", key, value, timestamp,
+  to_timestamp((epoch_us(timestamp) - (epoch_us(timestamp) % 20000000)) / 1000000) AS window_start,
+  to_timestamp((epoch_us(timestamp) - (epoch_us(timestamp) % 20000000)) / 1000000) + INTERVAL 20 SECOND AS window_end
+FROM topic_log WHERE topic = 'shelter.names' AND key IS NOT NULL AND value IS NOT NULL
+"""

@@ -147,3 +147,20 @@ def test_window_changelog_stream_late_example(spark):
     q.awaitTermination()
     got = sorted((r.offset, r.key, r.value) for r in spark.read.parquet(f"{run}/out").collect())
     assert got == [(0, "1", "a"), (1, "2", "x"), (2, "1", "a b"), (3, "2", "y")]
+
+
+def test_window_changes_job_publishes_windowed_keys(spark, small_dir):
+    from keyrail.functions.binary import decode_windowed_key
+    from keyrail.operators.windows import window_changes
+
+    run = run_dir(spark, "stream-window-job")
+    src = read_table(spark, small_dir, "topic_log").filter("topic = 'shelter.names'")
+    src.write.parquet(f"{run}/in")
+    jobs.start_window_changes(jobs.topic_stream(spark, f"{run}/in"), "shelter.names", f"{run}/out", f"{run}/ck").awaitTermination()
+    out = spark.read.parquet(f"{run}/out")
+    key, start, _ = decode_windowed_key("key_bytes", 20_000)
+    got = out.select("partition", "offset", key.alias("key"), start.alias("window_start"), F.decode("value_bytes", "UTF-8").alias("value"))
+    # One micro-batch: Spark's watermark has not moved yet, so nothing is dropped.
+    exp = window_changes(src.distinct(), retention_us=10**15)
+    cols = ["partition", "offset", "key", "window_start", "value"]
+    assert _rows(got, cols) == _rows(exp, cols)
