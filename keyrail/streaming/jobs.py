@@ -261,3 +261,21 @@ def start_window_changes(
         F.encode(F.col("value"), "UTF-8").alias("value_bytes"),
     )
     return _start(out, out_dir, checkpoint, once)
+
+
+def stream_from_position(spark: SparkSession, stream: DataFrame, folder: str, start, file_glob: str | None = None) -> DataFrame:
+    """A topic-folder stream starting at ``earliest``, ``latest`` or per-partition offsets.
+
+    ``latest`` takes the highest offset per partition present when the query
+    is built (a small aggregate over the folder) and passes only records
+    beyond it; partitions not yet present start at their first record.
+    """
+    from keyrail.sources.topics import records_from_position
+
+    if start != "latest":
+        return records_from_position(stream, start)
+    reader = spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read
+    ends = reader.parquet(folder).groupBy("topic", "partition").agg(F.max("offset").alias("_end"))
+    return stream.join(F.broadcast(ends), ["topic", "partition"], "left").filter(
+        F.col("_end").isNull() | (F.col("offset") > F.col("_end"))
+    ).drop("_end")
