@@ -37,13 +37,16 @@ def distinct_records(df: DataFrame, identity: Iterable[str] = TOPIC_IDENTITY) ->
 
     Because copies agree in every column, a plain ``distinct`` over the
     selected columns (which include the identity) removes them; it runs as a
-    hash aggregate on the grouping keys alone, with map-side combining,
-    instead of the sort-based aggregate that picking ``first`` values needs.
+    hash aggregate on the grouping keys alone instead of the sort-based
+    aggregate that picking ``first`` values needs.  Copies rarely share a
+    task, so map-side combining would hash every row for little reduction:
+    the rows are hash-partitioned on the identity first, which also satisfies
+    the aggregate's distribution, and deduplicated after the exchange.
     """
     missing = [c for c in identity if c not in df.columns]
     if missing:
         raise ValueError(f"identity columns {missing} are not selected")
-    return df.distinct()
+    return df.repartition(*identity).distinct()
 
 
 def read_topics(

@@ -86,6 +86,26 @@ def test_chunked_scans_match_single_window(spark):
     assert aggregates.key_aggregates(df, chunk_width=3).collect() == aggregates.key_aggregates(df).collect()
 
 
+def test_two_level_prefix_matches_plain_window(spark):
+    from pyspark.sql import Window
+
+    from keyrail.operators import scans
+
+    # Times jump around so that the running maximum changes inside and across chunks.
+    rows = [("k" if i % 5 else "j", "v", (i * 37) % 101, i % 3, i) for i in range(120)]
+    df = records(spark, rows)
+    got = scans.running_max(df, ["key"], "timestamp", "m", inclusive=False, partition_col="partition", chunk_width=4, fanout=2)
+    w = Window.partitionBy("key").orderBy("partition", "offset").rowsBetween(Window.unboundedPreceding, -1)
+    exp = df.withColumn("m", F.max("timestamp").over(w))
+    cols = ["key", "partition", "offset", "m"]
+    assert sorted(got.select(*cols).collect()) == sorted(exp.select(*cols).collect())
+    sums = scans.running_sums(df, ["key"], {"n": F.lit(1)}, chunk_width=4, fanout=2)
+    w2 = Window.partitionBy("key").orderBy("partition", "offset").rowsBetween(Window.unboundedPreceding, 0)
+    exp2 = df.withColumn("n", F.count(F.lit(1)).over(w2))
+    cols = ["key", "partition", "offset", "n"]
+    assert sorted(sums.select(*cols).collect()) == sorted(exp2.select(*cols).collect())
+
+
 def test_utf16_length(spark):
     df = spark.createDataFrame([("a😀",), ("",), ("é",), ("e\u0301",)], "v string")
     assert [r[0] for r in df.select(utf16_length("v")).collect()] == [3, 0, 1, 2]
