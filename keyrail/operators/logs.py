@@ -128,10 +128,10 @@ def top_keys(distinct: DataFrame, k: int = 10) -> DataFrame:
     """
     counts = distinct.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     totals = counts.groupBy("topic").agg(F.sum("records").alias("total"))
-    w = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key").asc())
-    ranked = counts.filter(F.col("key").isNotNull()).withColumn("rank", F.row_number().over(w)).filter(
-        F.col("rank") <= k
-    )
+    # The null key ranks after every real key instead of being filtered out
+    # first, so ranking and totals share one counting aggregate.
+    w = Window.partitionBy("topic").orderBy(F.col("key").isNull().asc(), F.col("records").desc(), F.col("key").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w)).filter((F.col("rank") <= k) & F.col("key").isNotNull())
     return ranked.join(totals, "topic").select(
         "topic",
         F.col("rank").cast("int").alias("rank"),

@@ -48,3 +48,29 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/keyrail/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on ``total_cores`` executor cores.
+
+    Shuffle partitions are sized so that each holds about
+    ``target_partition_bytes`` of the input (rounded up to a multiple of the
+    core count, at least two waves), file splits read about 256 MB each,
+    adaptive execution coalesces small partitions and splits skewed ones,
+    and streaming state lives in RocksDB so that keyed state can exceed
+    executor memory.
+    """
+    by_size = -(-input_bytes // target_partition_bytes)
+    partitions = max(2 * total_cores, -(-by_size // total_cores) * total_cores)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.session.timeZone": "UTC",
+    }

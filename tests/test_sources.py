@@ -49,3 +49,13 @@ def test_publish_routes(spark):
 def test_kafka_starting_offsets():
     assert kafka.starting_offsets("t", "earliest") == "earliest"
     assert kafka.starting_offsets("t", {1: 5, 0: 2}) == '{"t": {"1": 5, "0": 2}}'
+
+
+def test_scale_conf_sizes_partitions():
+    from keyrail.session import scale_conf
+
+    big = scale_conf(100 << 40, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) >= (100 << 40) // (256 << 20)
+    assert int(big["spark.sql.shuffle.partitions"]) % 8000 == 0
+    small = scale_conf(10 << 20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
