@@ -10,21 +10,21 @@ from keyrail.sources.topics import read_table, read_topic, read_topics
 NAMES_TOPIC = "shelter.names"
 COUNTER_TOPIC = "shelter.counter"
 
-# DuckDB reference for the redelivery deduplication.
+# DuckDB SQL stating the redelivery deduplication.
 DEDUPE_REDELIVERED_SQL = """
 SELECT any_value(key) AS key, any_value(value) AS value, topic, partition, "offset",
        any_value(timestamp) AS timestamp, CAST(count(*) AS BIGINT) AS copies
 FROM topic_log GROUP BY topic, partition, "offset"
 """
 
-# DuckDB reference for collapsing producer retries.
+# DuckDB SQL stating collapsing producer retries.
 DEDUPE_PRODUCER_RETRIES_SQL = """
 WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_log)
 SELECT key, value, topic, partition, min("offset") AS "offset", timestamp, CAST(count(*) - 1 AS BIGINT) AS retries
 FROM r GROUP BY topic, partition, key, value, timestamp
 """
 
-# DuckDB reference for the per-partition summary.
+# DuckDB SQL stating the per-partition summary.
 PARTITION_OFFSET_SUMMARY_SQL = """
 WITH c AS (SELECT topic, partition, "offset", count(*) AS n FROM topic_log GROUP BY ALL),
 r AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_log)
@@ -38,7 +38,7 @@ SELECT r.topic, r.partition, CAST(count(*) AS BIGINT) AS records, CAST(sum(c.n -
 FROM r JOIN c USING (topic, partition, "offset") GROUP BY r.topic, r.partition
 """
 
-# DuckDB reference for keys spread over several partitions.
+# DuckDB SQL stating keys spread over several partitions.
 KEY_PARTITION_SPREAD_SQL = """
 WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_log),
 p AS (SELECT topic, key, partition, count(*) AS n FROM r WHERE key IS NOT NULL GROUP BY ALL)
@@ -47,7 +47,7 @@ SELECT topic, key, CAST(count(*) AS BIGINT) AS partitions, CAST(sum(n) AS BIGINT
 FROM p GROUP BY topic, key HAVING count(*) >= 2
 """
 
-# DuckDB reference for records behind their partition's stream time.
+# DuckDB SQL stating records behind their partition's stream time.
 LATE_RECORD_REPORT_SQL = """
 WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_log),
 t AS (SELECT *, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
@@ -57,7 +57,7 @@ SELECT topic, partition, "offset", key, timestamp, stream_time,
 FROM t WHERE stream_time IS NOT NULL AND timestamp < stream_time
 """
 
-# DuckDB reference for the top keys per topic.
+# DuckDB SQL stating the top keys per topic.
 HOT_KEYS_TOP_SQL = """
 WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_log),
 c AS (SELECT topic, key, count(*) AS records FROM r GROUP BY ALL),
@@ -69,7 +69,7 @@ SELECT k.topic, CAST(rank AS INTEGER) AS rank, key, CAST(records AS BIGINT) AS r
 FROM k JOIN t USING (topic) WHERE rank <= 10
 """
 
-# DuckDB reference for the compacted names topic.
+# DuckDB SQL stating the compacted names topic.
 COMPACT_TOPIC_SQL = """
 WITH r AS (SELECT DISTINCT ON (partition, "offset") * FROM topic_log WHERE topic = 'shelter.names'),
 l AS (SELECT partition, key, arg_max(value, "offset") AS value, max("offset") AS "offset",
@@ -82,7 +82,7 @@ FROM r JOIN m ON r.partition = m.partition AND r.key = m.key AND r."offset" = m.
 WHERE r.value IS NOT NULL
 """
 
-# DuckDB reference for the counter sequence check.
+# DuckDB SQL stating the counter sequence check.
 COUNTER_SEQUENCE_GAPS_SQL = """
 WITH r AS (SELECT DISTINCT ON (partition, "offset") * FROM topic_log
            WHERE topic = 'shelter.counter' AND key IS NOT NULL),
@@ -99,7 +99,7 @@ SELECT a.key, CAST(received AS BIGINT) AS received, max_seq, CAST(max_seq + 1 -
 FROM a LEFT JOIN f USING (key)
 """
 
-# DuckDB reference for the send audit.
+# DuckDB SQL stating the send audit.
 AUDIT_SENT_VS_LANDED_SQL = """
 WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_log),
 j AS (SELECT s.send_id, s.partition AS requested_partition, r.partition, r."offset"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyrail.sources.topics import read_table
 
-# DuckDB reference for the line split (separator ':').
+# DuckDB SQL stating the line split (separator ':').
 INGEST_CONSOLE_TEXT_SQL = """
 SELECT file, line_no, strpos(line, ':') > 0 AS accepted,
   CASE WHEN strpos(line, ':') > 0 THEN substr(line, 1, strpos(line, ':') - 1) END AS key,

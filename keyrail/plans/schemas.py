@@ -17,7 +17,7 @@ from keyrail.sources.topics import TOPIC_IDENTITY, distinct_records, read_table
 # lookup side is joined by shuffle instead of being broadcast.
 BROADCAST_REGISTRY_LIMIT = 100_000
 
-# DuckDB reference for the per-record schema-id check.
+# DuckDB SQL stating the per-record schema-id check.
 CHECK_SCHEMA_IDS_SQL = """
 WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", value FROM avro_log),
 f AS (
@@ -38,7 +38,7 @@ c AS (
 SELECT topic, partition, "offset", schema_id, version, reason IS NULL AS valid, reason FROM c
 """
 
-# DuckDB reference for schema-id usage counts.
+# DuckDB SQL stating schema-id usage counts.
 SCHEMA_ID_USAGE_SQL = "SELECT topic, schema_id, coalesce(reason, 'admitted') AS reason, max(version) AS version, " \
     "CAST(count(*) AS BIGINT) AS records FROM (" + CHECK_SCHEMA_IDS_SQL + ") GROUP BY ALL"
 
@@ -57,8 +57,12 @@ def _lookup_side(registry: DataFrame) -> DataFrame:
     return versions
 
 
-def check_framed(records: DataFrame, registry: DataFrame) -> DataFrame:
-    """One row per record: schema id, registered version, valid flag and first failure."""
+def check_framed(records: DataFrame, registry: DataFrame, keep_record: bool = False) -> DataFrame:
+    """One row per record: schema id, registered version, valid flag and first failure.
+
+    ``keep_record`` also keeps the record's key and framed value, so admitted
+    records can be passed on to consumers unchanged.
+    """
     v = F.col("value")
     n = F.octet_length(v)
     framed = records.withColumns(
@@ -76,6 +80,7 @@ def check_framed(records: DataFrame, registry: DataFrame) -> DataFrame:
         .when(F.col("version").isNull(), F.lit("unregistered"))
     )
     return j.withColumn("reason", reason).select(
+        *(["key", "value"] if keep_record else []),
         "topic",
         "partition",
         "offset",

@@ -9,7 +9,7 @@ from keyrail.sources.topics import read_table, read_topic, read_topics
 
 NAMES_TOPIC = "shelter.names"
 
-# DuckDB reference for the exact distinct-key counts the estimate targets.
+# DuckDB SQL stating the exact distinct-key counts the estimate targets.
 DISTINCT_KEYS_EXACT_SQL = """
 SELECT topic, date_trunc('hour', timestamp) AS hour, CAST(count(DISTINCT key) AS BIGINT) AS approx_keys
 FROM topic_log GROUP BY ALL

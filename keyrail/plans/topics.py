@@ -20,28 +20,28 @@ WITH r AS (
 )
 """
 
-# DuckDB reference for the topic copy.
+# DuckDB SQL stating the topic copy.
 COPY_TOPIC_SQL = _DISTINCT_NAMES + """
 SELECT key, value, 'shelter.names-copy' AS topic, partition, "offset" AS source_offset, timestamp FROM r
 """
 
-# DuckDB reference for the value-prefix filter.
+# DuckDB SQL stating the value-prefix filter.
 FILTER_VALUES_SQL = _DISTINCT_NAMES + """
 SELECT key, value, partition, "offset", timestamp FROM r WHERE starts_with(value, 'a')
 """
 
-# DuckDB reference for the key-prefix branches.
+# DuckDB SQL stating the key-prefix branches.
 BRANCH_KEYS_SQL = _DISTINCT_NAMES + """
 SELECT CASE WHEN starts_with(key, 'a') THEN 'a' WHEN starts_with(key, 'b') THEN 'b' ELSE 'other' END AS branch,
        key, value, partition, "offset", timestamp FROM r
 """
 
-# DuckDB reference for reading the whole topic from the earliest record.
+# DuckDB SQL stating reading the whole topic from the earliest record.
 READ_EARLIEST_SQL = _DISTINCT_NAMES + """
 SELECT key, value, partition, "offset", timestamp FROM r
 """
 
-# DuckDB reference for the two-topic subscription lines.
+# DuckDB SQL stating the two-topic subscription lines.
 CONSUME_TWO_TOPICS_SQL = """
 WITH r AS (
   SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_log

@@ -30,7 +30,7 @@ WITH l AS (
 )
 """
 
-# DuckDB reference for the settled left join.
+# DuckDB SQL stating the settled left join.
 JOIN_LEFT_SETTLED_SQL = _SIDES_SQL + """
 SELECT key, value, left_partition, left_offset, right_partition, right_offset FROM p
 UNION ALL
@@ -38,14 +38,14 @@ SELECT key, 'left=' || value || ', right=null', partition, "offset", NULL, NULL
 WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.left_partition = lk.partition AND p.left_offset = lk."offset")
 """
 
-# DuckDB reference for the settled full outer join.
+# DuckDB SQL stating the settled full outer join.
 JOIN_OUTER_SETTLED_SQL = JOIN_LEFT_SETTLED_SQL + """
 UNION ALL
 SELECT key, 'left=null, right=' || value, NULL, NULL, partition, "offset" FROM rk
 WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.right_partition = rk.partition AND p.right_offset = rk."offset")
 """
 
-# DuckDB reference for the eager changelog of the three joins.
+# DuckDB SQL stating the eager changelog of the three joins.
 JOIN_CHANGES_SQL = _SIDES_SQL + """
 , lf AS (
   SELECT key, 'left=' || value || ', right=null' AS value, partition AS left_partition, "offset" AS left_offset,

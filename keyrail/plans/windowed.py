@@ -28,20 +28,20 @@ WITH r AS (
 )
 """
 
-# DuckDB reference for the final window reduction.
+# DuckDB SQL stating the final window reduction.
 WINDOW_REDUCE_SQL = _STREAM_TIME_SQL + """
 SELECT key, window_start, window_end, string_agg(value, ' ' ORDER BY partition, "offset") AS value
 FROM c WHERE NOT dropped GROUP BY key, window_start, window_end
 """
 
-# DuckDB reference for the records dropped after retention.
+# DuckDB SQL stating the records dropped after retention.
 WINDOW_LATE_DROPS_SQL = _STREAM_TIME_SQL + """
 SELECT partition, "offset", key, timestamp, window_start, stream_time,
        CAST(floor((epoch_us(stream_time) - epoch_us(timestamp)) / 1000) AS BIGINT) AS lateness_ms
 FROM c WHERE dropped
 """
 
-# DuckDB reference for the per-record window changelog.
+# DuckDB SQL stating the per-record window changelog.
 WINDOW_CHANGES_SQL = _STREAM_TIME_SQL + """
 SELECT partition, "offset", key, window_start, window_end,
        string_agg(value, ' ') OVER (PARTITION BY key, window_start ORDER BY partition, "offset"
@@ -49,7 +49,7 @@ SELECT partition, "offset", key, window_start, window_end,
 FROM c WHERE NOT dropped
 """
 
-# DuckDB reference for per-key window counts (no lateness drops).
+# DuckDB SQL stating per-key window counts (no lateness drops).
 WINDOW_KEY_COUNTS_SQL = """
 WITH r AS (
   SELECT DISTINCT ON (partition, "offset") key, value, partition, "offset", timestamp

@@ -57,3 +57,13 @@ def publish(records: DataFrame, topic_dir: str, route_col: str | None = None) ->
     if route_col:
         w = w.partitionBy(route_col)
     w.parquet(topic_dir)
+
+
+def publish_split(df: DataFrame, flag_col: str, out_dir: str) -> None:
+    """Write accepted and rejected rows in one pass, split by a boolean column.
+
+    ``<out_dir>/<flag_col>=true`` receives the accepted rows (the output
+    topic) and ``<out_dir>/<flag_col>=false`` the rejects with their reason;
+    the input is read once.
+    """
+    df.write.mode("append").partitionBy(flag_col).parquet(out_dir)

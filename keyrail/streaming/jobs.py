@@ -279,3 +279,32 @@ def stream_from_position(spark: SparkSession, stream: DataFrame, folder: str, st
     return stream.join(F.broadcast(ends), ["topic", "partition"], "left").filter(
         F.col("_end").isNull() | (F.col("offset") > F.col("_end"))
     ).drop("_end")
+
+
+def start_validate_pets(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = True, allow_extra: bool = False) -> StreamingQuery:
+    """Validate a pets record stream: valid records under ``valid=true``, rejects with reasons under ``valid=false``."""
+    from keyrail.plans.pets import validate_pets
+
+    s = distinct_stream(stream, ("partition", "offset"))
+    return _start(validate_pets(s, allow_extra=allow_extra), out_dir, checkpoint, once, ["valid"])
+
+
+def start_check_schema_ids(
+    stream: DataFrame, registry: DataFrame, out_dir: str, checkpoint: str, once: bool = True
+) -> StreamingQuery:
+    """Check framed records against the registry (a static table joined to each micro-batch).
+
+    Admitted records keep their body and go under ``valid=true``; rejects are
+    quarantined under ``valid=false`` with their reason.
+    """
+    from keyrail.plans.schemas import check_framed
+
+    checked = check_framed(distinct_stream(stream), registry, keep_record=True)
+    return _start(checked, out_dir, checkpoint, once, ["valid"])
+
+
+def start_ingest_lines(lines: DataFrame, out_dir: str, checkpoint: str, sep: str = ":", once: bool = True) -> StreamingQuery:
+    """Split arriving console lines into records (``accepted=true``) and rejected lines (``accepted=false``)."""
+    from keyrail.plans.ingest import split_lines
+
+    return _start(split_lines(lines, sep), out_dir, checkpoint, once, ["accepted"])

@@ -1,4 +1,4 @@
-"""Golden cases: the walkthrough inputs of the original course and our edge cases.
+"""Golden cases: small hand-built walkthrough inputs and edge cases.
 
 All record values here (pet names, rooms, keys) are made up for the tests.
 """

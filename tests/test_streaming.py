@@ -164,3 +164,28 @@ def test_window_changes_job_publishes_windowed_keys(spark, small_dir):
     exp = window_changes(src.distinct(), retention_us=10**15)
     cols = ["partition", "offset", "key", "window_start", "value"]
     assert _rows(got, cols) == _rows(exp, cols)
+
+
+def test_validation_and_schema_check_streams(spark, small_dir):
+    from keyrail.plans import pets as pet_plans
+    from keyrail.plans import schemas
+
+    run = run_dir(spark, "stream-validate")
+    read_table(spark, small_dir, "pet_log").write.parquet(f"{run}/pets")
+    stream = jobs.topic_stream(spark, f"{run}/pets", schema=jobs.PET_RECORD_SCHEMA)
+    jobs.start_validate_pets(stream, f"{run}/valid", f"{run}/ck1").awaitTermination()
+    got = spark.read.parquet(f"{run}/valid").withColumn("valid", F.col("valid").cast("boolean"))
+    exp = pet_plans.validate_pets_json(spark, small_dir)
+    cols = ["partition", "offset", "valid", "reason", "id", "nombre", "edad", "tamano"]
+    assert _rows(got, cols) == _rows(exp, cols)
+
+    read_table(spark, small_dir, "avro_log").write.parquet(f"{run}/avro")
+    avro_schema = "key string, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    stream = jobs.topic_stream(spark, f"{run}/avro", schema=avro_schema)
+    registry = read_table(spark, small_dir, "schema_registry")
+    jobs.start_check_schema_ids(stream, registry, f"{run}/checked", f"{run}/ck2").awaitTermination()
+    got = spark.read.parquet(f"{run}/checked").withColumn("valid", F.col("valid").cast("boolean"))
+    exp = schemas.check_schema_ids(spark, small_dir)
+    cols = ["topic", "partition", "offset", "schema_id", "version", "valid", "reason"]
+    assert _rows(got, cols) == _rows(exp, cols)
+    assert got.filter("valid").filter(F.col("value").isNull()).count() == 0
