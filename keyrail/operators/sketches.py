@@ -33,7 +33,10 @@ def _partial(k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summaries: dict[str, pd.Series] = {}
         totals: dict[str, int] = {}
+        part = None
         for pdf in batches:
+            if part is None and len(pdf):
+                part = int(pdf["_part"].iloc[0])
             for topic, g in pdf.groupby("topic", sort=False):
                 totals[topic] = totals.get(topic, 0) + len(g)
                 vc = g["key"].dropna().value_counts()
@@ -42,9 +45,20 @@ def _partial(k: int):
                 summaries[topic] = _shrink(s, k)
         rows = []
         for topic, s in summaries.items():
-            rows += [(topic, key, int(c), False) for key, c in s.items()]
-        rows += [(topic, None, int(n), True) for topic, n in totals.items()]
-        yield pd.DataFrame(rows, columns=["topic", "key", "n", "is_total"])
+            rows += [(topic, key, int(c), False, part) for key, c in s.items()]
+        rows += [(topic, None, int(n), True, part) for topic, n in totals.items()]
+        yield pd.DataFrame(rows, columns=["topic", "key", "n", "is_total", "_part"])
+
+    return run
+
+
+def _merge_level(k: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        topic = pdf["topic"].iloc[0]
+        total = int(pdf.loc[pdf["is_total"], "n"].sum())
+        s = _shrink(pdf.loc[~pdf["is_total"]].groupby("key")["n"].sum(), k)
+        rows = [(topic, key, int(c), False) for key, c in s.items()] + [(topic, None, total, True)]
+        return pd.DataFrame(rows, columns=["topic", "key", "n", "is_total"])
 
     return run
 
@@ -60,15 +74,24 @@ def _merge(k: int, phi: float, eps: float):
     return run
 
 
-def heavy_hitters(records: DataFrame, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
-    """Keys holding at least ``phi`` of their topic's records, with undercounted counts."""
+def heavy_hitters(records: DataFrame, phi: float = 0.01, eps: float = 0.001, merge_fanin: int = 64) -> DataFrame:
+    """Keys holding at least ``phi`` of their topic's records, with undercounted counts.
+
+    Task summaries are merged in a tree: groups of ``merge_fanin`` tasks per
+    topic first, then the topic, so no merge holds more than about
+    ``merge_fanin * k`` counters of one level.
+    """
     if not 0 < eps <= phi <= 1:
         raise ValueError("need 0 < eps <= phi <= 1")
     k = math.ceil(1 / eps)
-    partial = records.select("topic", "key").mapInPandas(
-        _partial(k), "topic string, key string, n bigint, is_total boolean"
+    summary = "topic string, key string, n bigint, is_total boolean"
+    partial = records.select("topic", "key", F.spark_partition_id().alias("_part")).mapInPandas(
+        _partial(k), summary + ", _part int"
+    )
+    level = partial.groupBy("topic", F.floor(F.col("_part") / F.lit(merge_fanin)).alias("_g")).applyInPandas(
+        _merge_level(k), summary
     )
-    return partial.groupBy("topic").applyInPandas(
+    return level.groupBy("topic").applyInPandas(
         _merge(k, phi, eps), "topic string, key string, approx_records bigint"
     )
 

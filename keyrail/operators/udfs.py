@@ -12,8 +12,9 @@ small helper called inside tasks that Spark partitions and shuffles.
   (key, value)``; results keep the function's order in ``seq``.
 * ``fold`` / ``fold_changes``: an ordered fold of each key's values with a
   seed (aggregate) or without (reduce).  With an associative ``combine`` the
-  fold runs per chunk of positions in parallel and chunk results are
-  combined in order, so no task holds a whole hot key.
+  fold runs per slice of positions in parallel and slice results are
+  combined in order; without it, rows stream through one accumulator per
+  key, so no task ever holds a whole group in memory.
 """
 
 from __future__ import annotations
@@ -123,26 +124,41 @@ def fold(
 
     Without ``seed`` the first value starts the accumulator (reduce).  With
     ``combine(acc_a, acc_b)`` - the accumulator of two consecutive runs -
-    chunks of positions are folded in parallel and combined in order; the
-    seed must then be an identity of ``combine``.  Without ``combine`` each
-    key is folded in one grouped task.
+    ordered slices of positions are folded in parallel (a hot key is cut
+    across tasks) and combined in order; the seed must then be an identity of
+    ``combine``.  Without ``combine`` the fold is sequential per key: each
+    task streams its keys' sorted rows with one accumulator in memory.
     """
     d = df.filter(F.col(key).isNotNull() & F.col(value).isNotNull()).select(
         F.col(key).alias("key"), F.col(value).alias("value"), "partition", "offset"
     )
     schema = f"key string, result {result_type}"
+    slices = max(1, d.sparkSession.sparkContext.defaultParallelism)
     if combine is None:
-
-        def whole(pdf: pd.DataFrame) -> pd.DataFrame:
-            pdf = pdf.sort_values(["partition", "offset"])
-            return pd.DataFrame({"key": [pdf["key"].iloc[0]], "result": [_fold_values(pdf["value"].tolist(), step, seed)]})
-
-        return d.groupBy("key").applyInPandas(whole, schema)
+        # A non-associative fold is sequential per key: keys are range
+        # partitioned whole and each task streams its keys' sorted rows
+        # through the fold, holding one accumulator, never a whole group.
+        by_key = d.repartitionByRange(slices, "key").sortWithinPartitions("key", "partition", "offset")
+
+        def sequential(batches):
+            cur, acc = None, _NO_SEED
+            for pdf in batches:
+                out = []
+                for k, v in zip(pdf["key"], pdf["value"]):
+                    if k != cur:
+                        if cur is not None:
+                            out.append((cur, acc))
+                        cur, acc = k, seed
+                    acc = v if acc is _NO_SEED else step(acc, v)
+                yield pd.DataFrame(out, columns=["key", "result"])
+            if cur is not None:
+                yield pd.DataFrame([(cur, acc)], columns=["key", "result"])
+
+        return by_key.mapInPandas(sequential, schema)
 
     # A range partitioning on (key, partition, offset) hands every task a
     # contiguous slice of the global order, splitting a hot key across tasks.
     # Each task folds its runs; runs of a key are then combined in order.
-    slices = max(1, d.sparkSession.sparkContext.defaultParallelism)
     ordered = d.repartitionByRange(slices, "key", "partition", "offset").sortWithinPartitions("key", "partition", "offset")
 
     def fold_runs(batches):
@@ -212,7 +228,24 @@ def fold_changes(
         )
 
     if combine is None:
-        return d.groupBy("key").applyInPandas(lambda pdf: scan(pdf, seed), out_schema)
+        by_key = d.repartitionByRange(
+            max(1, d.sparkSession.sparkContext.defaultParallelism), "key"
+        ).sortWithinPartitions("key", "partition", "offset")
+
+        def sequential(batches):
+            cur, acc = None, _NO_SEED
+            for pdf in batches:
+                res = []
+                for k, v in zip(pdf["key"], pdf["value"]):
+                    if k != cur:
+                        cur, acc = k, seed
+                    acc = v if acc is _NO_SEED else step(acc, v)
+                    res.append(acc)
+                yield pd.DataFrame(
+                    {"key": pdf["key"], "partition": pdf["partition"], "offset": pdf["offset"], "result": res}
+                )
+
+        return by_key.mapInPandas(sequential, out_schema)
 
     chunked = d.withColumn("_chunk", F.floor(F.col("offset") / F.lit(chunk_width)))
     def chunk_total(pdf: pd.DataFrame) -> pd.DataFrame:
