@@ -248,6 +248,7 @@ def fold_changes(
         return by_key.mapInPandas(sequential, out_schema)
 
     chunked = d.withColumn("_chunk", F.floor(F.col("offset") / F.lit(chunk_width)))
+
     def chunk_total(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("offset")
         first = pdf.iloc[0]
@@ -262,14 +263,33 @@ def fold_changes(
 
     chunk_schema = f"key string, partition int, _chunk bigint, total {result_type}"
     totals = chunked.groupBy("key", "partition", "_chunk").applyInPandas(chunk_total, chunk_schema)
-    w = Window.partitionBy("key").orderBy("partition", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select("key", "partition", "_chunk", F.collect_list("total").over(w).alias("_before"))
+    # Each chunk starts from the combined totals of the key's earlier chunks:
+    # one sorted pass over the chunk table, carrying a single accumulator.
+    ordered_totals = totals.repartitionByRange(
+        max(1, d.sparkSession.sparkContext.defaultParallelism), "key"
+    ).sortWithinPartitions("key", "partition", "_chunk")
+
+    def carry(batches):
+        cur, acc = None, _NO_SEED
+        for pdf in batches:
+            out = []
+            for k, p, c, t in zip(pdf["key"], pdf["partition"], pdf["_chunk"], pdf["total"]):
+                if k != cur:
+                    cur, acc = k, _NO_SEED
+                out.append((k, int(p), int(c), acc is not _NO_SEED, None if acc is _NO_SEED else acc))
+                acc = t if acc is _NO_SEED else combine(acc, t)
+            yield pd.DataFrame(out, columns=["key", "partition", "_chunk", "_has", "_before"])
+
+    prefix = ordered_totals.mapInPandas(
+        carry, f"key string, partition int, _chunk bigint, _has boolean, _before {result_type}"
+    )
     with_prefix = chunked.join(prefix, ["key", "partition", "_chunk"])
 
     def chunk_scan(pdf: pd.DataFrame) -> pd.DataFrame:
         acc = seed
-        for r in list(pdf["_before"].iloc[0]):
-            acc = r if acc is _NO_SEED else combine(acc, r)
+        if bool(pdf["_has"].iloc[0]):
+            before = pdf["_before"].iloc[0]
+            acc = before if acc is _NO_SEED else combine(acc, before)
         return scan(pdf, acc)
 
     return with_prefix.groupBy("key", "partition", "_chunk").applyInPandas(chunk_scan, out_schema)
