@@ -59,3 +59,53 @@ def test_scale_conf_sizes_partitions():
     assert int(big["spark.sql.shuffle.partitions"]) % 8000 == 0
     small = scale_conf(10 << 20, 8)
     assert small["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_read_text_files_numbers_lines(spark):
+    import os
+
+    from keyrail.plans.ingest import read_text_files, split_lines
+
+    run = run_dir(spark, "text")
+    local = run.replace("file:", "")
+    os.makedirs(local, exist_ok=True)
+    # Made-up console captures for the test, with a carriage return and an empty line.
+    with open(os.path.join(local, "batch-1.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write("dog-7:tobi\r\nno separator\n\ncat-1:a:b\n")
+    with open(os.path.join(local, "batch-2.txt"), "w", encoding="utf-8", newline="") as f:
+        f.write("ñu:x")
+    lines = read_text_files(spark, run)
+    got = sorted((os.path.basename(r.file), r.line_no, r.line) for r in lines.collect())
+    assert got == [
+        ("batch-1.txt", 1, "dog-7:tobi\r"),
+        ("batch-1.txt", 2, "no separator"),
+        ("batch-1.txt", 3, ""),
+        ("batch-1.txt", 4, "cat-1:a:b"),
+        ("batch-2.txt", 1, "ñu:x"),
+    ]
+    acc = sorted((r.line_no, r.accepted, r.key, r.value) for r in split_lines(lines).collect() if r.file.endswith("1.txt"))
+    assert acc == [(1, True, "dog-7", "tobi\r"), (2, False, None, None), (3, False, None, None), (4, True, "cat-1", "a:b")]
+
+
+def test_exports_round_trip_through_storage(spark, small_dir):
+    from keyrail.plans import keyed, windowed
+
+    run = run_dir(spark, "exports")
+    counts = keyed.export_counts_bytes(spark, small_dir, out_dir=f"{run}/counts")
+    direct = keyed.export_counts_bytes(spark, small_dir)
+    assert sorted(counts.collect()) == sorted(direct.collect())
+    assert counts.filter("char_count_back IS NULL OR record_count_back IS NULL").count() == 0
+    win = windowed.export_windowed_keys(spark, small_dir, out_dir=f"{run}/windows")
+    assert win.filter("key <> key_back OR window_start <> window_start_back").count() == 0
+
+
+def test_publish_key_aggregates(spark, small_dir):
+    from keyrail.functions.binary import decode_int32_be
+    from keyrail.plans import keyed
+
+    run = run_dir(spark, "agg-publish")
+    keyed.publish_key_aggregates(spark, small_dir, f"{run}/out")
+    out = spark.read.parquet(f"{run}/out")
+    chars = out.filter("route = 'char_count'").select("partition", "offset", decode_int32_be("value").alias("c"))
+    exp = keyed.agg_changes(spark, small_dir).select("partition", "offset", F.col("char_count").cast("int").alias("c"))
+    assert sorted(chars.collect()) == sorted(exp.collect())
