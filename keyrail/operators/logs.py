@@ -103,10 +103,18 @@ def key_partition_spread(distinct: DataFrame) -> DataFrame:
     )
 
 
-def late_records(distinct: DataFrame, chunk_width: int = scans.DEFAULT_CHUNK_WIDTH) -> DataFrame:
-    """Records whose timestamp lies behind the highest earlier timestamp of their partition."""
+def late_records(records: DataFrame, chunk_width: int = scans.DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """Records whose timestamp lies behind the highest earlier timestamp of their partition.
+
+    Copies are dropped in the same shuffle that lays records out by
+    (topic, partition, chunk) for the running maximum.
+    """
+    laid_out = scans.distinct_by_chunk(
+        records.select("topic", "partition", "offset", "key", "timestamp"), ["topic", "partition"], partition_col=None,
+        chunk_width=chunk_width,
+    )
     timed = scans.running_max(
-        distinct.select("topic", "partition", "offset", "key", "timestamp"),
+        laid_out,
         ["topic", "partition"],
         "timestamp",
         "stream_time",

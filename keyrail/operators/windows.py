@@ -26,6 +26,12 @@ DEFAULT_WINDOW_US = 20 * 1_000_000
 DEFAULT_RETENTION_US = 24 * 3600 * 1_000_000
 
 
+def distinct_positions(records: DataFrame, chunk_width: int = scans.DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """One topic's records without copies, laid out by (partition, chunk) for the stream-time scan."""
+    cols = ["key", "value", "partition", "offset", "timestamp"]
+    return scans.distinct_by_chunk(records.select(*cols), ["partition"], partition_col=None, chunk_width=chunk_width)
+
+
 def add_window(df: DataFrame, size_us: int = DEFAULT_WINDOW_US, ts_col: str = "timestamp") -> DataFrame:
     """Add ``window_start`` and ``window_end`` of the record's tumbling window."""
     start = window_start_micros(F.unix_micros(F.col(ts_col)), size_us)
@@ -58,7 +64,8 @@ def classify_retention(
     Stream time is computed over all records of the frame (null keys and
     values advance it); only records with a key and value are returned.
     """
-    timed = add_stream_time(df.select("key", "value", "partition", "offset", "timestamp"), chunk_width=chunk_width)
+    records = df.select("key", "value", "partition", "offset", "timestamp", *(["_chunk"] if "_chunk" in df.columns else []))
+    timed = add_stream_time(records, chunk_width=chunk_width)
     timed = add_window(timed.filter(F.col("key").isNotNull() & F.col("value").isNotNull()), size_us)
     closes = F.timestamp_micros(F.unix_micros(F.col("window_start")) + F.lit(retention_us))
     return timed.withColumn("dropped", F.col("stream_time") >= closes)

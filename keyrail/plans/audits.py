@@ -137,7 +137,7 @@ def key_partition_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records behind the highest earlier event time of their partition, with the lateness."""
-    return logs.late_records(read_topics(spark, tables_dir, None, columns=("key", "timestamp")))
+    return logs.late_records(read_table(spark, tables_dir, "topic_log"))
 
 
 def hot_keys_top(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -68,6 +68,11 @@ def _names(spark, tables_dir, topic):
     return read_topic(spark, tables_dir, topic, columns=_COLS)
 
 
+def _positions(spark, tables_dir, topic):
+    raw = read_topic(spark, tables_dir, topic, columns=_COLS, dedupe=False)
+    return windows.distinct_positions(raw)
+
+
 def window_reduce(
     spark: SparkSession,
     tables_dir: str,
@@ -77,7 +82,7 @@ def window_reduce(
 ) -> DataFrame:
     """Final space-joined values per key and tumbling window, after retention drops."""
     return windows.window_reduce(
-        _names(spark, tables_dir, topic), parse_duration_micros(size_s), parse_duration_micros(retention_s)
+        _positions(spark, tables_dir, topic), parse_duration_micros(size_s), parse_duration_micros(retention_s)
     )
 
 
@@ -90,7 +95,7 @@ def window_names_to_topic(
 ) -> DataFrame:
     """Changelog of the window reduction: one row per accepted record, keyed by its position."""
     return windows.window_changes(
-        _names(spark, tables_dir, topic), parse_duration_micros(size_s), parse_duration_micros(retention_s)
+        _positions(spark, tables_dir, topic), parse_duration_micros(size_s), parse_duration_micros(retention_s)
     )
 
 
@@ -103,7 +108,7 @@ def window_late_drops(
 ) -> DataFrame:
     """Records the window reduction drops because their window's retention had passed."""
     return windows.late_drops(
-        _names(spark, tables_dir, topic), parse_duration_micros(size_s), parse_duration_micros(retention_s)
+        _positions(spark, tables_dir, topic), parse_duration_micros(size_s), parse_duration_micros(retention_s)
     )
 
 
