@@ -149,6 +149,8 @@ def start_key_aggregates(
 
 # --- Upsert merge ------------------------------------------------------------
 
+MERGE_BUCKETS = 64
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -156,45 +158,47 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids of the fully written snapshots of a merged table."""
-    fs, root = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
 
 
 def merged_state(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The latest snapshot (live rows and tombstones) of a merged table, or None."""
-    versions = committed_versions(spark, table_dir)
-    return spark.read.parquet(f"{table_dir}/v={versions[-1]}") if versions else None
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Fold one micro-batch of pet records into the table's next snapshot.
-
-    The snapshot keeps, per id, the latest record by (partition, offset)
-    including deletions as tombstones, so a later batch holding an older
-    record cannot bring a deleted id back.  Snapshot ``v=<batch id>`` is
-    written whole and marked by ``_SUCCESS``; a replayed batch id rewrites the
-    same snapshot, so restarts neither lose nor repeat changes.
+    """The merged table's rows (live rows and tombstones), or None before the first batch."""
+    return spark.read.parquet(table_dir) if _exists(spark, table_dir) else None
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str, buckets: int = MERGE_BUCKETS) -> None:
+    """Fold one micro-batch of pet records into the stored table.
+
+    The table is bucketed by ``pmod(hash(id), buckets)``; a batch rewrites
+    only the buckets its ids fall in (dynamic partition overwrite), so the
+    work per batch follows the batch, not the table.  Per id the table keeps
+    the latest record by (partition, offset), deletions included as
+    tombstones, so a later batch holding an older record cannot bring a
+    deleted id back.  Keeping the latest record is idempotent and
+    order-free, so a replayed batch id after a failure gives the same table.
+    The merged buckets are checkpointed to the shared folder before they
+    overwrite the files they were read from.
     """
     from keyrail.plans.pets import latest_per_id
 
-    versions = [v for v in committed_versions(spark, table_dir) if v < batch_id]
-    update = latest_per_id(batch).select("id", "value", "partition", "offset", "deleted")
-    if versions:
-        prev = spark.read.parquet(f"{table_dir}/v={versions[-1]}")
-        update = prev.unionByName(update)
-    snapshot = update.groupBy("id").agg(
+    bucket = F.pmod(F.hash(F.col("id")), F.lit(buckets))
+    update = latest_per_id(batch).select("id", "value", "partition", "offset", "deleted").withColumn("bucket", bucket)
+    if _exists(spark, table_dir):
+        touched = update.select("bucket").distinct()
+        prev = spark.read.parquet(table_dir).join(touched, "bucket", "left_semi")
+        update = prev.select(*update.columns).unionByName(update)
+    merged = update.groupBy("bucket", "id").agg(
         F.max_by(F.struct("value", "partition", "offset", "deleted"), F.struct("partition", "offset")).alias("r")
-    ).select("id", "r.value", "r.partition", "r.offset", "r.deleted")
-    snapshot.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
+    ).select("id", "r.value", "r.partition", "r.offset", "r.deleted", "bucket")
+    merged = merged.checkpoint(eager=True)
+    previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
 
 
 def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -213,6 +217,10 @@ def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
 def start_merge(stream: DataFrame, table_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Continuously merge a pets record stream's upserts and deletions into ``table_dir``."""
     spark = stream.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        from keyrail.session import shared_dir
+
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/keyrail/rdd-checkpoints")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, batch, batch_id, table_dir)

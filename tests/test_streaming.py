@@ -189,3 +189,25 @@ def test_validation_and_schema_check_streams(spark, small_dir):
     cols = ["topic", "partition", "offset", "schema_id", "version", "valid", "reason"]
     assert _rows(got, cols) == _rows(exp, cols)
     assert got.filter("valid").filter(F.col("value").isNull()).count() == 0
+
+
+def test_merge_batch_tombstones_and_replay(spark):
+    from tests.records import at
+
+    run = run_dir(spark, "merge-unit")
+    schema = "key bigint, value string, topic string, partition int, offset bigint, timestamp timestamp"
+
+    # Made-up pet records for the test.
+    def batch(rows):
+        return spark.createDataFrame([(k, v, "shelter.pets", p, o, at(o)) for k, v, p, o in rows], schema)
+
+    first = batch([(1, '{"nombre":"a"}', 0, 5), (2, '{"nombre":"b"}', 0, 1), (3, '{"nombre":"c"}', 1, 0)])
+    second = batch([(1, None, 0, 6), (2, '{"nombre":"old"}', 0, 0), (3, "{bad", 1, 1)])
+    jobs.merge_batch(spark, first, 0, f"{run}/t")
+    jobs.merge_batch(spark, second, 1, f"{run}/t")
+    jobs.merge_batch(spark, second, 1, f"{run}/t")  # a replayed batch changes nothing
+    got = sorted((r.id, r.nombre, r.partition, r.offset) for r in jobs.read_merged(spark, f"{run}/t").collect())
+    assert got == [(2, "b", 0, 1), (3, "c", 1, 0)]
+    # An older record of a deleted id arriving later does not bring it back.
+    jobs.merge_batch(spark, batch([(1, '{"nombre":"z"}', 0, 2)]), 2, f"{run}/t")
+    assert sorted(r.id for r in jobs.read_merged(spark, f"{run}/t").collect()) == [2, 3]
