@@ -164,41 +164,50 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merged_state(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The merged table's rows (live rows and tombstones), or None before the first batch."""
-    return spark.read.parquet(table_dir) if _exists(spark, table_dir) else None
+    """The merged table's current rows (live rows and tombstones), or None before the first batch.
+
+    The table is append-only: ``bucket=<b>/batch=<id>`` folders hold each
+    batch's merged version of the buckets it touched.  The current rows are
+    those of the latest batch per bucket (a table of at most one row per
+    bucket, broadcast), with the latest record per id.
+    """
+    if not _exists(spark, table_dir):
+        return None
+    versions = spark.read.parquet(table_dir)
+    latest = versions.groupBy("bucket").agg(F.max("batch").alias("batch"))
+    current = versions.join(F.broadcast(latest), ["bucket", "batch"], "left_semi")
+    return _latest_rows(current)
+
+
+def _latest_rows(df: DataFrame) -> DataFrame:
+    return df.groupBy("bucket", "id").agg(
+        F.max_by(F.struct("value", "partition", "offset", "deleted"), F.struct("partition", "offset")).alias("r")
+    ).select("id", "r.value", "r.partition", "r.offset", "r.deleted", "bucket")
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str, buckets: int = MERGE_BUCKETS) -> None:
     """Fold one micro-batch of pet records into the stored table.
 
-    The table is bucketed by ``pmod(hash(id), buckets)``; a batch rewrites
-    only the buckets its ids fall in (dynamic partition overwrite), so the
-    work per batch follows the batch, not the table.  Per id the table keeps
-    the latest record by (partition, offset), deletions included as
-    tombstones, so a later batch holding an older record cannot bring a
+    The table is bucketed by ``pmod(hash(id), buckets)``; a batch reads and
+    writes only the buckets its ids fall in, so the work per batch follows
+    the batch, not the table.  Each write appends a new version
+    (``batch=<id>``) of those buckets and never removes files.  Per id the
+    table keeps the latest record by (partition, offset), deletions included
+    as tombstones, so a later batch holding an older record cannot bring a
     deleted id back.  Keeping the latest record is idempotent and
-    order-free, so a replayed batch id after a failure gives the same table.
-    The merged buckets are checkpointed to the shared folder before they
-    overwrite the files they were read from.
+    order-free, so a replayed batch id after a failure gives the same rows.
     """
     from keyrail.plans.pets import latest_per_id
 
     bucket = F.pmod(F.hash(F.col("id")), F.lit(buckets))
     update = latest_per_id(batch).select("id", "value", "partition", "offset", "deleted").withColumn("bucket", bucket)
-    if _exists(spark, table_dir):
+    state = merged_state(spark, table_dir)
+    if state is not None:
         touched = update.select("bucket").distinct()
-        prev = spark.read.parquet(table_dir).join(touched, "bucket", "left_semi")
+        prev = state.join(F.broadcast(touched), "bucket", "left_semi")
         update = prev.select(*update.columns).unionByName(update)
-    merged = update.groupBy("bucket", "id").agg(
-        F.max_by(F.struct("value", "partition", "offset", "deleted"), F.struct("partition", "offset")).alias("r")
-    ).select("id", "r.value", "r.partition", "r.offset", "r.deleted", "bucket")
-    merged = merged.checkpoint(eager=True)
-    previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(table_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
+    merged = _latest_rows(update).withColumn("batch", F.lit(batch_id).cast("bigint"))
+    merged.write.mode("append").partitionBy("bucket", "batch").parquet(table_dir)
 
 
 def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -217,10 +226,6 @@ def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
 def start_merge(stream: DataFrame, table_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Continuously merge a pets record stream's upserts and deletions into ``table_dir``."""
     spark = stream.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        from keyrail.session import shared_dir
-
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/keyrail/rdd-checkpoints")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, batch, batch_id, table_dir)
