@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from keyrail.functions.binary import encode_int32_be, encode_int64_be, encode_windowed_key, int32_or_fail
+from keyrail.functions.json import lenient_fields
 from keyrail.operators import transforms
+from keyrail.plans.ingest import split_lines
+from keyrail.plans.pets import latest_per_id, validate_pets
+from keyrail.plans.schemas import check_framed
+from keyrail.sources.topics import records_from_position
+from keyrail.streaming.joins import band_join_changes_stream
+from keyrail.streaming.windows import window_changes_stream
 
 RECORD_SCHEMA = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
 PET_RECORD_SCHEMA = "key bigint, value string, topic string, partition int, offset bigint, timestamp timestamp"
@@ -130,8 +138,6 @@ def start_key_aggregates(
     The character count is checked to fit 32 bits before it is written.
     """
     ch = aggregate_changes_stream(stream, topic)
-    from keyrail.functions.binary import encode_int32_be, encode_int64_be, int32_or_fail
-
     routed = ch.select(
         "key",
         "partition",
@@ -197,8 +203,6 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir:
     deleted id back.  Keeping the latest record is idempotent and
     order-free, so a replayed batch id after a failure gives the same rows.
     """
-    from keyrail.plans.pets import latest_per_id
-
     bucket = F.pmod(F.hash(F.col("id")), F.lit(buckets))
     update = latest_per_id(batch).select("id", "value", "partition", "offset", "deleted").withColumn("bucket", bucket)
     state = merged_state(spark, table_dir)
@@ -212,8 +216,6 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir:
 
 def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
     """Live rows of a merged pets table: ``id, nombre, edad, tamano, partition, offset``."""
-    from keyrail.functions.json import lenient_fields
-
     state = merged_state(spark, table_dir)
     if state is None:
         return spark.createDataFrame([], "id int, nombre string, edad int, tamano string, partition int, offset bigint")
@@ -245,8 +247,6 @@ def start_join_changes(
     once: bool = True,
 ) -> StreamingQuery:
     """Publish the eager inner, left and outer join changelogs, one folder per route."""
-    from keyrail.streaming.joins import band_join_changes_stream
-
     left = distinct_stream(stream.filter(F.col("topic") == left_topic))
     right = distinct_stream(stream.filter(F.col("topic") == right_topic))
     return _start(band_join_changes_stream(left, right, width_us), out_dir, checkpoint, once, ["route"])
@@ -262,9 +262,6 @@ def start_window_changes(
     once: bool = True,
 ) -> StreamingQuery:
     """Publish the window changelog keyed by key bytes plus the 8-byte window start in ms."""
-    from keyrail.functions.binary import encode_windowed_key
-    from keyrail.streaming.windows import window_changes_stream
-
     s = distinct_stream(stream.filter(F.col("topic") == topic), ("partition", "offset"))
     ch = window_changes_stream(s, size_us, retention_us)
     out = ch.select(
@@ -283,8 +280,6 @@ def stream_from_position(spark: SparkSession, stream: DataFrame, folder: str, st
     is built (a small aggregate over the folder) and passes only records
     beyond it; partitions not yet present start at their first record.
     """
-    from keyrail.sources.topics import records_from_position
-
     if start != "latest":
         return records_from_position(stream, start)
     reader = spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read
@@ -296,8 +291,6 @@ def stream_from_position(spark: SparkSession, stream: DataFrame, folder: str, st
 
 def start_validate_pets(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = True, allow_extra: bool = False) -> StreamingQuery:
     """Validate a pets record stream: valid records under ``valid=true``, rejects with reasons under ``valid=false``."""
-    from keyrail.plans.pets import validate_pets
-
     s = distinct_stream(stream, ("partition", "offset"))
     return _start(validate_pets(s, allow_extra=allow_extra), out_dir, checkpoint, once, ["valid"])
 
@@ -310,14 +303,10 @@ def start_check_schema_ids(
     Admitted records keep their body and go under ``valid=true``; rejects are
     quarantined under ``valid=false`` with their reason.
     """
-    from keyrail.plans.schemas import check_framed
-
     checked = check_framed(distinct_stream(stream), registry, keep_record=True)
     return _start(checked, out_dir, checkpoint, once, ["valid"])
 
 
 def start_ingest_lines(lines: DataFrame, out_dir: str, checkpoint: str, sep: str = ":", once: bool = True) -> StreamingQuery:
     """Split arriving console lines into records (``accepted=true``) and rejected lines (``accepted=false``)."""
-    from keyrail.plans.ingest import split_lines
-
     return _start(split_lines(lines, sep), out_dir, checkpoint, once, ["accepted"])
