@@ -211,3 +211,33 @@ def test_merge_batch_tombstones_and_replay(spark):
     # An older record of a deleted id arriving later does not bring it back.
     jobs.merge_batch(spark, batch([(1, '{"nombre":"z"}', 0, 2)]), 2, f"{run}/t")
     assert sorted(r.id for r in jobs.read_merged(spark, f"{run}/t").collect()) == [2, 3]
+
+
+def test_sketch_streams(spark, small_dir):
+    from keyrail.plans import sketching
+    from keyrail.streaming.sketches import distinct_keys_stream, heavy_hitters_stream
+
+    run = run_dir(spark, "stream-sketch")
+    src = read_table(spark, small_dir, "topic_log").distinct()
+    _stage(spark, src, f"{run}/in", 3)
+    stream = jobs.topic_stream(spark, f"{run}/in", max_files_per_trigger=1)
+    q = heavy_hitters_stream(stream, phi=0.05, eps=0.01).writeStream.outputMode("update").format("memory").queryName(
+        "hh_stream_test"
+    ).option("checkpointLocation", f"{run}/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    final = spark.sql(
+        "SELECT topic, key, max_by(approx_records, topic_records) AS n, max(topic_records) AS total "
+        "FROM hh_stream_test GROUP BY topic, key HAVING max(topic_records) = "
+        "(SELECT max(topic_records) FROM hh_stream_test h WHERE h.topic = hh_stream_test.topic)"
+    ).collect()
+    exact = {(r.topic, r.key): r["count"] for r in src.groupBy("topic", "key").count().collect()}
+    totals = {r.topic: r["count"] for r in src.groupBy("topic").count().collect()}
+    got = {(r.topic, r.key): r.n for r in final}
+    for (t, key), n in exact.items():
+        if key is not None and n >= 0.05 * totals[t]:
+            assert (t, key) in got
+    for (t, key), n in got.items():
+        assert exact[(t, key)] - 0.01 * totals[t] <= n <= exact[(t, key)]
+    assert sketching.hot_keys_approx(spark, small_dir, 0.05, 0.01).count() >= 1
+    dk = distinct_keys_stream(stream.withColumn("x", F.lit(1)))
+    assert dk.isStreaming
