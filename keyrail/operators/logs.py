@@ -227,3 +227,37 @@ def sent_vs_landed(sent: DataFrame, landed: DataFrame) -> DataFrame:
         F.col("first.l_offset").alias("offset"),
         "requested_partition",
     )
+
+
+def throughput(distinct: DataFrame, unit: str = "minute") -> DataFrame:
+    """Records and value bytes per topic and time unit, with the busiest partition of the unit.
+
+    Two partially aggregated group-bys: per (topic, unit, partition), then per
+    (topic, unit); the busiest partition is the one with most records, the
+    lowest on a tie.
+    """
+    t = F.date_trunc(unit, F.col("timestamp")).alias("period")
+    per_part = distinct.groupBy("topic", t, "partition").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("b")
+    )
+    out = per_part.groupBy("topic", "period").agg(
+        F.sum("n").alias("records"),
+        F.sum("b").alias("value_bytes"),
+        F.max(F.struct(F.col("n"), (-F.col("partition")).alias("neg"))).alias("top"),
+    )
+    return out.select(
+        "topic",
+        "period",
+        F.col("records").cast("bigint").alias("records"),
+        F.col("value_bytes").cast("bigint").alias("value_bytes"),
+        (-F.col("top.neg")).cast("int").alias("busiest_partition"),
+        F.col("top.n").alias("busiest_records"),
+    )
+
+
+def new_keys(distinct: DataFrame, unit: str = "hour") -> DataFrame:
+    """Per topic and time unit, the keys whose first record falls in it (keyed-state growth)."""
+    first = distinct.filter(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.min("timestamp").alias("first_seen"))
+    return first.groupBy("topic", F.date_trunc(unit, F.col("first_seen")).alias("period")).agg(
+        F.count(F.lit(1)).alias("new_keys")
+    )

@@ -160,3 +160,34 @@ def audit_sent_vs_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     sent = read_table(spark, tables_dir, "send_log")
     landed = read_table(spark, tables_dir, "topic_log")
     return logs.sent_vs_landed(sent, landed)
+
+
+def topic_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and value bytes per topic and minute, with the busiest partition of each minute."""
+    return logs.throughput(read_topics(spark, tables_dir, None, columns=("value", "timestamp"))).withColumnRenamed(
+        "period", "minute"
+    )
+
+
+def new_keys_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and hour, how many keys appear for the first time."""
+    return logs.new_keys(read_topics(spark, tables_dir, None, columns=("key", "timestamp"))).withColumnRenamed(
+        "period", "hour"
+    )
+
+
+# DuckDB SQL stating the per-minute throughput.
+TOPIC_THROUGHPUT_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_log),
+p AS (SELECT topic, date_trunc('minute', timestamp) AS minute, partition, count(*) AS n,
+             coalesce(sum(octet_length(encode(value))), 0) AS b FROM r GROUP BY ALL)
+SELECT topic, minute, CAST(sum(n) AS BIGINT) AS records, CAST(sum(b) AS BIGINT) AS value_bytes,
+       CAST(arg_max(partition, n * 100000 - partition) AS INTEGER) AS busiest_partition, CAST(max(n) AS BIGINT) AS busiest_records
+FROM p GROUP BY topic, minute
+"""
+
+# DuckDB SQL stating the first appearances of keys per hour.
+NEW_KEYS_PER_HOUR_SQL = """
+WITH f AS (SELECT topic, key, min(timestamp) AS first_seen FROM topic_log WHERE key IS NOT NULL GROUP BY ALL)
+SELECT topic, date_trunc('hour', first_seen) AS hour, CAST(count(*) AS BIGINT) AS new_keys FROM f GROUP BY ALL
+"""
