@@ -9,9 +9,11 @@ Plan: the band becomes an equi-join on ``(key, time bucket)`` with buckets of
 twice the band width.  Each right record sits in one bucket; each left record
 is expanded to its own bucket and the one neighbour its band reaches into, so
 every pair is found exactly once and a hot key is split across its time
-buckets instead of being compared all-against-all in one task.  Unmatched
-records are found with an anti join on record identity, which the bucket
-expansion cannot duplicate.
+buckets instead of being compared all-against-all in one task.  The pairs,
+the left records and the right records then form one tagged frame, and
+window maxima over record identity flag the records that found a partner,
+so the band join runs once for every form of the result and a hot key is
+never one group.
 
 Two result forms:
 
@@ -24,7 +26,7 @@ Two result forms:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyrail.functions.text import null_text
@@ -46,16 +48,21 @@ def joined_value(left_value: Column, right_value: Column) -> Column:
 
 def band_pairs(left: DataFrame, right: DataFrame, width_us: int) -> DataFrame:
     """Every (left, right) pair within the band, columns prefixed ``l_`` and ``r_``."""
+    return band_pairs_of(_side(left, "l"), _side(right, "r"), width_us)
+
+
+def band_pairs_of(l: DataFrame, r: DataFrame, width_us: int) -> DataFrame:
+    """Pairs of two prepared sides (``_side`` output)."""
     if width_us < 0:
         raise ValueError("band width must not be negative")
     bucket = max(2 * width_us, 1)
-    l = _side(left, "l").withColumn("_lb", F.floor(F.col("l_us") / F.lit(bucket)))
+    l = l.withColumn("_lb", F.floor(F.col("l_us") / F.lit(bucket)))
     # The band of a left record reaches the previous bucket when it sits in the
     # first half of its bucket, and the next one otherwise.
     half = F.pmod(F.col("l_us"), F.lit(bucket)) < F.lit(width_us)
     neighbour = F.when(half, F.col("_lb") - 1).otherwise(F.col("_lb") + 1)
     l = l.withColumn("_b", F.explode(F.array(F.col("_lb"), neighbour))).drop("_lb")
-    r = _side(right, "r").withColumn("_b", F.floor(F.col("r_us") / F.lit(bucket)))
+    r = r.withColumn("_b", F.floor(F.col("r_us") / F.lit(bucket)))
     cond = (
         (F.col("l_key") == F.col("r_key"))
         & (F.col("l__b") == F.col("r__b"))
@@ -66,58 +73,96 @@ def band_pairs(left: DataFrame, right: DataFrame, width_us: int) -> DataFrame:
     return l.join(r, cond, "inner").drop("l__b", "r__b")
 
 
-def _pair_rows(pairs: DataFrame) -> DataFrame:
-    return pairs.select(
-        F.col("l_key").alias("key"),
-        joined_value(F.col("l_value"), F.col("r_value")).alias("value"),
-        F.col("l_partition").alias("left_partition"),
-        F.col("l_offset").alias("left_offset"),
-        F.col("r_partition").alias("right_partition"),
-        F.col("r_offset").alias("right_offset"),
+def _tagged(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs, left records and right records as one frame with a ``kind`` of P, L or R."""
+    null_i, null_l, null_s = F.lit(None).cast("int"), F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    p = pairs.select(
+        F.lit("P").alias("kind"), F.col("l_key").alias("key"), "l_value", "r_value",
+        "l_partition", "l_offset", "r_partition", "r_offset", "l_us", "r_us",
+    )
+    l = left.select(
+        F.lit("L").alias("kind"), F.col("l_key").alias("key"), "l_value", null_s.alias("r_value"),
+        "l_partition", "l_offset", null_i.alias("r_partition"), null_l.alias("r_offset"), "l_us", null_l.alias("r_us"),
+    )
+    r = right.select(
+        F.lit("R").alias("kind"), F.col("r_key").alias("key"), null_s.alias("l_value"), "r_value",
+        null_i.alias("l_partition"), null_l.alias("l_offset"), "r_partition", "r_offset", null_l.alias("l_us"), "r_us",
     )
+    return p.unionByName(l).unionByName(r)
 
 
-def _left_only_rows(lonely: DataFrame) -> DataFrame:
-    return lonely.select(
-        F.col("l_key").alias("key"),
-        joined_value(F.col("l_value"), F.lit(None)).alias("value"),
-        F.col("l_partition").alias("left_partition"),
-        F.col("l_offset").alias("left_offset"),
-        F.lit(None).cast("int").alias("right_partition"),
-        F.lit(None).cast("bigint").alias("right_offset"),
+def _flagged(tagged: DataFrame, left_hit, right_hit) -> DataFrame:
+    """Flag each left (right) record that has a pair satisfying ``left_hit`` (``right_hit``).
+
+    The flags are window maxima over record identity: a group is one record
+    and its pairs, so a hot key never forms one large group.  Rows of the
+    other side form their own single-row groups.
+    """
+    kind = F.col("kind")
+    def ident(side: int, prefix: str) -> Column:
+        return F.struct(
+            F.lit(side).alias("s"), F.col(f"{prefix}_partition").alias("p"), F.col(f"{prefix}_offset").alias("o")
+        )
+
+    left_id = F.when(kind == "R", ident(1, "r")).otherwise(ident(0, "l"))
+    right_id = F.when(kind == "L", ident(1, "l")).otherwise(ident(0, "r"))
+    hit_l = F.max(F.when((kind == "P") & left_hit, 1).otherwise(0)).over(Window.partitionBy(left_id))
+    hit_r = F.max(F.when((kind == "P") & right_hit, 1).otherwise(0)).over(Window.partitionBy(right_id))
+    return tagged.withColumn("_hit_l", hit_l).withColumn("_hit_r", hit_r)
+
+
+def _rows(flagged: DataFrame) -> DataFrame:
+    kind = F.col("kind")
+    return flagged.select(
+        "kind",
+        "key",
+        joined_value(
+            F.when(kind != "R", F.col("l_value")), F.when(kind != "L", F.col("r_value"))
+        ).alias("value"),
+        "l_partition",
+        "l_offset",
+        "r_partition",
+        "r_offset",
+        "_hit_l",
+        "_hit_r",
     )
 
 
-def _right_only_rows(lonely: DataFrame) -> DataFrame:
-    return lonely.select(
-        F.col("r_key").alias("key"),
-        joined_value(F.lit(None), F.col("r_value")).alias("value"),
-        F.lit(None).cast("int").alias("left_partition"),
-        F.lit(None).cast("bigint").alias("left_offset"),
-        F.col("r_partition").alias("right_partition"),
-        F.col("r_offset").alias("right_offset"),
-    )
+_OUT = ("key", "value", "left_partition", "left_offset", "right_partition", "right_offset")
 
 
-def _unmatched(side: DataFrame, pairs: DataFrame, prefix: str) -> DataFrame:
-    ids = pairs.select(f"{prefix}_partition", f"{prefix}_offset").distinct()
-    return side.join(ids, [f"{prefix}_partition", f"{prefix}_offset"], "left_anti")
+def _named(df: DataFrame) -> DataFrame:
+    return df.withColumnsRenamed(
+        {"l_partition": "left_partition", "l_offset": "left_offset", "r_partition": "right_partition", "r_offset": "right_offset"}
+    )
 
 
 def band_join(left: DataFrame, right: DataFrame, width_us: int, how: str = "inner") -> DataFrame:
     """Settled band join: ``inner``, ``left`` or ``outer``.
 
     Columns: ``key, value, left_partition, left_offset, right_partition, right_offset``.
+    The band join runs once; records without any pair are found by the
+    identity-window flags rather than by anti joins against the pairs.
     """
     if how not in ("inner", "left", "outer"):
         raise ValueError("how must be inner, left or outer")
-    pairs = band_pairs(left, right, width_us)
-    out = _pair_rows(pairs)
-    if how in ("left", "outer"):
-        out = out.unionByName(_left_only_rows(_unmatched(_side(left, "l"), pairs, "l")))
+    l, r = _side(left, "l"), _side(right, "r")
+    pairs = band_pairs_of(l, r, width_us)
+    if how == "inner":
+        return pairs.select(
+            F.col("l_key").alias("key"),
+            joined_value(F.col("l_value"), F.col("r_value")).alias("value"),
+            F.col("l_partition").alias("left_partition"),
+            F.col("l_offset").alias("left_offset"),
+            F.col("r_partition").alias("right_partition"),
+            F.col("r_offset").alias("right_offset"),
+        )
+    flagged = _rows(_flagged(_tagged(pairs, l, r), F.lit(True), F.lit(True)))
+    kind = F.col("kind")
+    keep = (kind == "P") | ((kind == "L") & (F.col("_hit_l") == 0))
     if how == "outer":
-        out = out.unionByName(_right_only_rows(_unmatched(_side(right, "r"), pairs, "r")))
-    return out
+        keep = keep | ((kind == "R") & (F.col("_hit_r") == 0))
+    return _named(flagged.filter(keep)).select(*_OUT)
 
 
 def band_join_changes(left: DataFrame, right: DataFrame, width_us: int) -> DataFrame:
@@ -132,21 +177,18 @@ def band_join_changes(left: DataFrame, right: DataFrame, width_us: int) -> DataF
     * ``outer``: the left route plus ``(null, r)`` for each right record with
       no partner earlier in arrival order.
     """
-    pairs = band_pairs(left, right, width_us)
+    l, r = _side(left, "l"), _side(right, "r")
+    pairs = band_pairs_of(l, r, width_us)
     # A right partner arrived before l only when its timestamp is strictly lower
     # (at equal timestamps the left side arrives first), and a left partner
     # arrived before r when its timestamp is lower or equal.
-    earlier_for_left = pairs.filter(F.col("r_us") < F.col("l_us"))
-    earlier_for_right = pairs.filter(F.col("l_us") <= F.col("r_us"))
-    left_first = _left_only_rows(_unmatched(_side(left, "l"), earlier_for_left, "l"))
-    right_first = _right_only_rows(_unmatched(_side(right, "r"), earlier_for_right, "r"))
-
-    def routed(rows: DataFrame, *routes: str) -> DataFrame:
-        return rows.withColumn("route", F.explode(F.array(*[F.lit(r) for r in routes])))
-
-    return (
-        routed(_pair_rows(pairs), "inner", "left", "outer")
-        .unionByName(routed(left_first, "left", "outer"))
-        .unionByName(routed(right_first, "outer"))
-        .select("route", "key", "value", "left_partition", "left_offset", "right_partition", "right_offset")
+    flagged = _rows(_flagged(_tagged(pairs, l, r), F.col("r_us") < F.col("l_us"), F.col("l_us") <= F.col("r_us")))
+    kind = F.col("kind")
+    routes = (
+        F.when(kind == "P", F.array(F.lit("inner"), F.lit("left"), F.lit("outer")))
+        .when((kind == "L") & (F.col("_hit_l") == 0), F.array(F.lit("left"), F.lit("outer")))
+        .when((kind == "R") & (F.col("_hit_r") == 0), F.array(F.lit("outer")))
+        .otherwise(F.array().cast("array<string>"))
     )
+    out = _named(flagged.withColumn("route", F.explode(routes)))
+    return out.select("route", *_OUT)
