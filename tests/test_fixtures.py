@@ -84,6 +84,9 @@ def test_chunked_scans_match_single_window(spark):
     rc_big = aggregates.reduce_changes(df).orderBy("partition", "offset").collect()
     assert rc_small == rc_big
     assert aggregates.key_aggregates(df, chunk_width=3).collect() == aggregates.key_aggregates(df).collect()
+    both = aggregates.all_changes(df, chunk_width=3).orderBy("partition", "offset").collect()
+    assert [(r.key, r.partition, r.offset, r.char_count, r.record_count) for r in both] == [tuple(r) for r in big]
+    assert [r.reduced for r in both] == [r.reduced for r in rc_big]
 
 
 def test_two_level_prefix_matches_plain_window(spark):
