@@ -241,3 +241,29 @@ def test_sketch_streams(spark, small_dir):
     assert sketching.hot_keys_approx(spark, small_dir, 0.05, 0.01).count() >= 1
     dk = distinct_keys_stream(stream.withColumn("x", F.lit(1)))
     assert dk.isStreaming
+
+
+def test_case_variants_and_line_ingest_streams(spark, small_dir):
+    from keyrail.plans import ingest
+
+    run = run_dir(spark, "stream-case")
+    src = read_table(spark, small_dir, "topic_log")
+    _stage(spark, src, f"{run}/in", 2)
+    jobs.start_transform(
+        jobs.topic_stream(spark, f"{run}/in", max_files_per_trigger=1),
+        "shelter.names",
+        lambda d: transforms.case_variants(d).select("key", "value", "partition", "offset", "seq", "timestamp"),
+        f"{run}/cv",
+        f"{run}/ck1",
+    ).awaitTermination()
+    exp = transforms.case_variants(src.filter("topic = 'shelter.names'").distinct())
+    cols = ["key", "value", "partition", "offset", "seq"]
+    assert _rows(spark.read.parquet(f"{run}/cv"), cols) == _rows(exp, cols)
+
+    read_table(spark, small_dir, "console_lines").write.parquet(f"{run}/lines")
+    lines = spark.readStream.schema("file string, line_no bigint, line string").parquet(f"{run}/lines")
+    jobs.start_ingest_lines(lines, f"{run}/ing", f"{run}/ck2").awaitTermination()
+    got = spark.read.parquet(f"{run}/ing").withColumn("accepted", F.col("accepted").cast("boolean"))
+    exp = ingest.ingest_console_text(spark, small_dir)
+    cols = ["file", "line_no", "accepted", "key", "value"]
+    assert _rows(got, cols) == _rows(exp, cols)
