@@ -192,3 +192,60 @@ def band_join_changes(left: DataFrame, right: DataFrame, width_us: int) -> DataF
     )
     out = _named(flagged.withColumn("route", F.explode(routes)))
     return out.select("route", *_OUT)
+
+
+def asof_next(left: DataFrame, right: DataFrame, bucket_us: int = 3600 * 1_000_000) -> DataFrame:
+    """Each left record with the first right record of its key at or after it (as-of join, forward).
+
+    "First" orders by ``(timestamp, partition, offset)``.  Plan: time is cut
+    into buckets per key.  Inside a bucket a window over the tagged union of
+    both sides finds each left record's next right record; for left records
+    with none later in their bucket, the earliest right record of any later
+    bucket comes from a suffix minimum over the (key, bucket) table, whose
+    size follows the time span, not the record count.
+    No group grows beyond one key's bucket, so a hot key stays split.
+    Columns: ``key, left_partition, left_offset, left_timestamp,
+    right_partition, right_offset, right_timestamp`` (right columns null when
+    no later right record exists).
+    """
+    l, r = _side(left, "l"), _side(right, "r")
+    ll = l.select(
+        F.col("l_key").alias("key"), F.col("l_us").alias("us"), F.lit(0).alias("side"),
+        F.col("l_partition").alias("partition"), F.col("l_offset").alias("offset"),
+    )
+    rr = r.select(
+        F.col("r_key").alias("key"), F.col("r_us").alias("us"), F.lit(1).alias("side"),
+        F.col("r_partition").alias("partition"), F.col("r_offset").alias("offset"),
+    )
+    u = ll.unionByName(rr).withColumn("bucket", F.floor(F.col("us") / F.lit(bucket_us)))
+    right_struct = F.when(
+        F.col("side") == 1, F.struct(F.col("us").alias("us"), F.col("partition").alias("p"), F.col("offset").alias("o"))
+    )
+    # At equal timestamps a right record counts as "at or after" the left one,
+    # so left rows sort before right rows of the same instant.
+    following = Window.partitionBy("key", "bucket").orderBy("us", "side", "partition", "offset").rowsBetween(
+        Window.currentRow, Window.unboundedFollowing
+    )
+    u = u.withColumn("_next", F.first(right_struct, ignorenulls=True).over(following))
+    # One row per (key, bucket) holding records of either side: its earliest
+    # right record (null if none), then the earliest of all later buckets.
+    per_bucket = u.groupBy("key", "bucket").agg(F.min(right_struct).alias("_first"))
+    later = Window.partitionBy("key").orderBy("bucket").rowsBetween(1, Window.unboundedFollowing)
+    suffix = per_bucket.select("key", "bucket", F.min("_first").over(later).alias("_later"))
+    lefts = u.filter(F.col("side") == 0)
+    resolved = (
+        lefts.filter(F.col("_next").isNull())
+        .join(suffix, ["key", "bucket"], "left")
+        .select("key", "partition", "offset", "us", F.col("_later").alias("_next"))
+    )
+    done = lefts.filter(F.col("_next").isNotNull()).select("key", "partition", "offset", "us", "_next")
+    out = done.unionByName(resolved)
+    return out.select(
+        "key",
+        F.col("partition").alias("left_partition"),
+        F.col("offset").alias("left_offset"),
+        F.timestamp_micros(F.col("us")).alias("left_timestamp"),
+        F.col("_next.p").alias("right_partition"),
+        F.col("_next.o").alias("right_offset"),
+        F.timestamp_micros(F.col("_next.us")).alias("right_timestamp"),
+    )

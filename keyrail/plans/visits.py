@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyrail.functions.time import parse_duration_micros
 from keyrail.operators import joins
@@ -145,3 +146,39 @@ JOIN_OUTER_CHANGES_SQL = (
     + JOIN_CHANGES_SQL
     + ") WHERE route = 'outer'"
 )
+
+
+def visit_stays(
+    spark: SparkSession, tables_dir: str, left_topic: str = CHECKINS, right_topic: str = CHECKOUTS
+) -> DataFrame:
+    """Each check-in with the first check-out of the same key at or after it, and the stay in ms."""
+    l, r = _sides(spark, tables_dir, left_topic, right_topic)
+    a = joins.asof_next(l, r)
+    stay = F.floor((F.unix_micros("right_timestamp") - F.unix_micros("left_timestamp")) / F.lit(1000)).cast("bigint")
+    return a.select(
+        "key",
+        "left_partition",
+        "left_offset",
+        F.col("left_timestamp").alias("checkin_time"),
+        "right_partition",
+        "right_offset",
+        F.col("right_timestamp").alias("checkout_time"),
+        stay.alias("stay_ms"),
+    )
+
+
+# DuckDB SQL stating the stays (brute force over same-key pairs).
+VISIT_STAYS_SQL = """
+WITH l AS (SELECT DISTINCT ON (partition, "offset") key, partition, "offset", timestamp
+           FROM topic_log WHERE topic = 'shelter.checkins' AND key IS NOT NULL AND value IS NOT NULL),
+r AS (SELECT DISTINCT ON (partition, "offset") key, partition, "offset", timestamp
+      FROM topic_log WHERE topic = 'shelter.checkouts' AND key IS NOT NULL AND value IS NOT NULL),
+m AS (SELECT l.key, l.partition AS lp, l."offset" AS lo, l.timestamp AS lt,
+             min(struct_pack(us := epoch_us(r.timestamp), p := r.partition, o := r."offset")) AS n
+      FROM l LEFT JOIN r ON l.key = r.key AND r.timestamp >= l.timestamp
+      GROUP BY l.key, l.partition, l."offset", l.timestamp)
+SELECT key, lp AS left_partition, lo AS left_offset, lt AS checkin_time,
+       n.p AS right_partition, n.o AS right_offset, make_timestamp(n.us) AS checkout_time,
+       CAST(floor((n.us - epoch_us(lt)) / 1000) AS BIGINT) AS stay_ms
+FROM m
+"""

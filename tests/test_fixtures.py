@@ -225,3 +225,14 @@ def test_split_lines(spark):
     df = spark.createDataFrame([("a:b:c",), ("ab",), ("",), (":v",), ("k:\r",), (" k :",)], "line string")
     got = [(r.accepted, r.key, r.value) for r in split_lines(df).collect()]
     assert got == [(True, "a", "b:c"), (False, None, None), (False, None, None), (True, "", "v"), (True, "k", "\r"), (True, " k ", "")]
+
+
+def test_asof_next_across_buckets_and_ties(spark):
+    left = records(spark, [("k", "in1", 0), ("k", "in2", 50), ("k", "in3", 95), ("j", "in4", 10), ("k", "in5", 200)], topic="l")
+    right = records(
+        spark, [("k", "out1", 50, 1, 7), ("k", "out1b", 50, 0, 9), ("k", "out2", 160), ("j", "out3", 5)], topic="r"
+    )
+    got = {r.left_offset: (r.right_partition, r.right_offset) for r in joins.asof_next(left, right, bucket_us=30 * 1_000_000).collect()}
+    # in1 and in2 take the earliest check-out at 50 s, partition 0 first; in3 crosses
+    # empty buckets to 160 s; in4's only check-out is earlier; in5 has none after it.
+    assert got == {0: (0, 9), 1: (0, 9), 2: (0, 2), 3: (None, None), 4: (None, None)}
