@@ -21,6 +21,10 @@ BUILTIN = [
     audits.counter_sequence_gaps,
     audits.late_record_report,
     topics.copy_topic,
+    visits.visit_stays,
+    visits.join_left_settled,
+    windowed.window_late_drops,
+    audits.hot_keys_top,
 ]
 
 
