@@ -236,3 +236,15 @@ def test_asof_next_across_buckets_and_ties(spark):
     # in1 and in2 take the earliest check-out at 50 s, partition 0 first; in3 crosses
     # empty buckets to 160 s; in4's only check-out is earlier; in5 has none after it.
     assert got == {0: (0, 9), 1: (0, 9), 2: (0, 2), 3: (None, None), 4: (None, None)}
+
+
+def test_int32_guard_fails_instead_of_truncating(spark):
+    import pytest
+
+    from keyrail.functions.binary import int32_or_fail
+
+    ok = spark.createDataFrame([(2**31 - 1,), (-(2**31),), (None,)], "c bigint").select(int32_or_fail("c").alias("v"))
+    assert [r.v for r in ok.collect()] == [2**31 - 1, -(2**31), None]
+    too_big = spark.createDataFrame([(2**31,)], "c bigint").select(int32_or_fail("c", "char_count").alias("v"))
+    with pytest.raises(Exception, match="does not fit 32 bits"):
+        too_big.collect()
