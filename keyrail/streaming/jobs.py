@@ -284,7 +284,7 @@ def stream_from_position(spark: SparkSession, stream: DataFrame, folder: str, st
         return records_from_position(stream, start)
     reader = spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read
     ends = reader.parquet(folder).groupBy("topic", "partition").agg(F.max("offset").alias("_end"))
-    return stream.join(F.broadcast(ends), ["topic", "partition"], "left").filter(
+    return stream.join(ends, ["topic", "partition"], "left").filter(
         F.col("_end").isNull() | (F.col("offset") > F.col("_end"))
     ).drop("_end")
 
