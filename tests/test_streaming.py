@@ -239,8 +239,15 @@ def test_sketch_streams(spark, small_dir):
     for (t, key), n in got.items():
         assert exact[(t, key)] - 0.01 * totals[t] <= n <= exact[(t, key)]
     assert sketching.hot_keys_approx(spark, small_dir, 0.05, 0.01).count() >= 1
-    dk = distinct_keys_stream(stream.withColumn("x", F.lit(1)))
-    assert dk.isStreaming
+    # Closed hours never exceed the batch estimate: the stream drops records later
+    # than the watermark's lateness (here whole partitions arrive after others).
+    dk = distinct_keys_stream(jobs.topic_stream(spark, f"{run}/in", max_files_per_trigger=1))
+    dk.writeStream.format("parquet").option("checkpointLocation", f"{run}/ck2").trigger(availableNow=True).start(
+        f"{run}/dk"
+    ).awaitTermination()
+    streamed = {(r.topic, r.hour): r.approx_keys for r in spark.read.parquet(f"{run}/dk").collect()}
+    batch = {(r.topic, r.hour): r.approx_keys for r in sketching.distinct_keys_approx(spark, small_dir).collect()}
+    assert streamed and all(v <= batch[k] * 1.05 + 1 for k, v in streamed.items())
 
 
 def test_case_variants_and_line_ingest_streams(spark, small_dir):
