@@ -134,6 +134,8 @@ def top_keys(distinct: DataFrame, k: int = 10) -> DataFrame:
     ``row_number() <= k`` lets Spark cut each task's keys to its local top k
     before the per-topic shuffle (window group limit).
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
     counts = distinct.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     totals = counts.groupBy("topic").agg(F.sum("records").alias("total"))
     # The null key ranks after every real key instead of being filtered out

@@ -248,3 +248,15 @@ def test_int32_guard_fails_instead_of_truncating(spark):
     too_big = spark.createDataFrame([(2**31,)], "c bigint").select(int32_or_fail("c", "char_count").alias("v"))
     with pytest.raises(Exception, match="does not fit 32 bits"):
         too_big.collect()
+
+
+def test_top_keys_ranks_ties_by_key_and_counts_null_keys(spark):
+    import pytest
+
+    from keyrail.operators.logs import top_keys
+
+    df = records(spark, [("b", "x"), ("a", "x"), ("b", "y"), ("a", "y"), ("c", "z"), (None, "n"), (None, "m")])
+    got = [(r.rank, r.key, r.records, r.share) for r in top_keys(df, 2).orderBy("rank").collect()]
+    assert got == [(1, "a", 2, 2 / 7), (2, "b", 2, 2 / 7)]
+    with pytest.raises(ValueError):
+        top_keys(df, 0)
