@@ -19,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyrail.llm.tables import keep
+
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
@@ -144,7 +146,7 @@ def discard_limits(docs: DataFrame, rate: float = 0.05) -> dict[str, float]:
     """
     tokens = _candidates(docs.select(F.coalesce("text", F.lit("")).alias("text"))).select(F.explode("tested.test").alias("test")).filter("test is not null")
     step = F.floor(-F.log10(F.greatest("test.p", F.lit(1e-30))) * STEPS).alias("step")
-    counts = tokens.groupBy(F.col("test.class").alias("class"), step).agg(F.count("*").alias("n"))
+    counts = keep(tokens.groupBy(F.col("test.class").alias("class"), step).agg(F.count("*").alias("n")), "token-classes")
     totals = counts.groupBy("class").agg(F.sum("n").alias("total"))
     smaller = counts.alias("a").join(counts.alias("b"), F.expr("a.class = b.class and b.step >= a.step")).groupBy("a.class", "a.step").agg(F.sum("b.n").alias("rank"))
     # The largest p-value that stays below rank / total * rate; a step's upper end stands for its p-values.
