@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyrail.llm.tables import BLANKS, keep, shared_join
+from keyrail.llm.tables import BLANKS, keep
 
 
 def normalised(text: Column) -> Column:
@@ -64,7 +64,8 @@ def exact_groups(docs: DataFrame, capacity: int = 1_000_000) -> DataFrame:
     chains = texts.groupBy("key", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     entries = chains.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size", leaf).join(leaves, "leaf")
     index = keep(entries.select("bucket", "key", "text_sha256", "keep_id", "group_size").repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"), "text-index")
-    found = shared_join(rows, index.drop("bucket"), ["key", "text_sha256"], "doc_id")
+    # Both sides come from a scan, so Spark can split a text with many copies.
+    found = rows.join(index.drop("bucket"), ["key", "text_sha256"])
     return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 

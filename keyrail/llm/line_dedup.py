@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrail.llm.components import connected_components
-from keyrail.llm.tables import keep, shared_join
-from keyrail.llm.tokens import MULTIPLIER, mixed
+from keyrail.llm.tables import keep
+from keyrail.llm.tokens import MULTIPLIER, mixed, powers
 
 #: Characters in a shingle; long enough that unrelated lines share next to none.
 SHINGLE = 8
@@ -28,6 +28,7 @@ BINS = BANDS * BAND_BINS
 EMPTY = np.uint64(2**64 - 1)
 #: Groups of more lines are split by the bands of a second signature.
 MOST_TOGETHER = 5_000
+GROUP_CHARACTERS = 500_000
 
 
 def shingles_of(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -35,17 +36,28 @@ def shingles_of(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     padded = [line if len(line) >= SHINGLE else line.ljust(SHINGLE, "\0") for line in lines]
     sizes = np.array([len(line) for line in padded], np.int64)
     codes = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    if not len(codes):
-        return codes, sizes
-    hashes = np.zeros(len(codes) - SHINGLE + 1, np.uint64)
-    for k in range(SHINGLE):
-        hashes = hashes * MULTIPLIER + codes[k : len(codes) - SHINGLE + 1 + k]
-    # Shingles that reach into the next line go.
-    ends = np.cumsum(sizes)
+    up, down = powers(len(codes) + 1)
+    # A shingle's hash is the difference of two running sums, scaled back to where it begins.
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * up[: len(codes)])])
     inside = np.ones(len(codes), bool)
+    ends = np.cumsum(sizes)
     for k in range(1, SHINGLE):
         inside[ends - k] = False
-    return mixed(hashes[inside[: len(hashes)]]), sizes - SHINGLE + 1
+    starts = np.flatnonzero(inside)
+    return mixed((sums[starts + SHINGLE] - sums[starts]) * down[starts]), sizes - SHINGLE + 1
+
+
+def _groups(lines: list[str]) -> Iterator[list[str]]:
+    """The lines in groups of some hundred thousand characters."""
+    group, held = [], 0
+    for line in lines:
+        group.append(line)
+        held += len(line)
+        if held > GROUP_CHARACTERS:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
 
 
 def band_keys(lines: list[str], seed: int) -> np.ndarray:
@@ -74,7 +86,7 @@ def _bands(seed: int) -> Callable[[Column], Column]:
     @F.arrow_udf("array<long>")
     def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lines in batches:
-            found = band_keys(lines.to_pylist(), seed)
+            found = np.concatenate([band_keys(group, seed) for group in _groups(lines.to_pylist())] or [np.zeros((0, BANDS), np.int64)])
             yield pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * BANDS, pa.int32()), pa.array(found.ravel()))
 
     return keys
@@ -84,13 +96,13 @@ def _shared_groups(grouped: DataFrame) -> DataFrame:
     """Rows (``key``, ``id``) whose group has several lines; of groups with the same lines one is left."""
     members = grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("all")).filter("n > 1")
     chosen = members.groupBy("n", "least", "all").agg(F.min("key").alias("key")).select("key", "n")
-    return shared_join(grouped, chosen, ["key"], "id")
+    return grouped.join(chosen, "key")
 
 
 def line_links(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Links ``a``, ``b`` between the ids of similar lines (``id``, ``line``; all different)."""
-    groups = keep(_shared_groups(lines.select("id", F.explode(_bands(1)("line")).alias("key"))), "line-groups")
-    texts = groups.join(lines, "id")
+    """Links ``a``, ``b`` between the ids of similar lines (``id``, ``line``, ``bands`` of the line; all different)."""
+    groups = keep(_shared_groups(lines.select("id", F.explode("bands").alias("key"))), "line-groups")
+    texts = groups.join(lines.select("id", "line"), "id")
     crowded = texts.filter(F.col("n") > MOST_TOGETHER).select("id", "line", "key", F.explode(_bands(2)("line")).alias("second"))
     parts = texts.filter(F.col("n") <= MOST_TOGETHER).select("key", "id", "line").unionByName(crowded.select(F.xxhash64("key", "second").alias("key"), "id", "line"))
     together = parts.groupBy("key").agg(F.collect_list(F.struct("id", "line")).alias("members")).filter(F.size("members") > 1)
@@ -137,14 +149,15 @@ def fuzzy_lines(docs: DataFrame, similarity: float = 0.8, least_characters: int
     long = F.length("line") >= least_characters
     position = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line_no")
     different = lines.filter(long).groupBy("line").agg(F.min(position).alias("first"))
-    different = keep(different.select(F.xxhash64("line").alias("id"), "line", "first"), "different-lines")
-    found = connected_components(line_links(different.select("id", "line"), similarity)).withColumnRenamed("node", "id")
+    different = keep(different.select(F.xxhash64("line").alias("id"), "line", "first", _bands(1)("line").alias("bands")), "different-lines")
+    found = connected_components(line_links(different, similarity)).withColumnRenamed("node", "id")
     kinds = different.select("id", "first").join(found, "id", "left").select("id", "first", F.coalesce("component", "id").alias("kind"))
     kinds = keep(kinds, "line-kinds")
     firsts = kinds.groupBy("kind").agg(F.min("first").alias("first"))
-    named = shared_join(kinds.select("id", "kind"), firsts, ["kind"], "id").select("id", "kind", "first")
+    # Both sides of the next join come from a scan, so Spark can split the lines that recur most.
+    named = keep(kinds.select("id", "kind").join(firsts, "kind"), "named-lines")
     all_lines = lines.select("doc_id", "line_no", F.when(long, F.xxhash64("line")).alias("id"))
-    judged = shared_join(all_lines.filter("id is not null"), named, ["id"], "doc_id")
+    judged = all_lines.filter("id is not null").join(named, "id")
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("line_no") == F.col("first.line_no"))
     short = all_lines.filter("id is null").select("doc_id", "line_no", F.lit(None).cast("long").alias("kind"), F.lit(True).alias("kept"))
     return judged.select("doc_id", "line_no", "kind", is_first.alias("kept")).unionByName(short)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyrail.llm.components import connected_components
-from keyrail.llm.tables import keep, shared_join
+from keyrail.llm.tables import keep
 
 SEED = 42
 PIVOTS = np.random.default_rng(3).integers(0, 2**64, 16, np.uint64)
@@ -142,8 +142,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, most_bits: int = 4)
     roots = distinct.join(found, "fingerprint", "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     roots = keep(roots, "fingerprint-roots")
     firsts = roots.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = shared_join(roots.select("fingerprint", "component"), firsts, ["component"], "fingerprint").select("fingerprint", "component_id")
-    return shared_join(rows, named, ["fingerprint"], "doc_id").select("doc_id", "fingerprint", "component_id")
+    # Both sides of the last join come from a scan, so Spark can split a fingerprint with many copies.
+    named = keep(roots.select("fingerprint", "component").join(firsts, "component").select("fingerprint", "component_id"), "fingerprint-components")
+    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_representatives(docs: DataFrame) -> DataFrame:

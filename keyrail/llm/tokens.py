@@ -29,9 +29,13 @@ def _byte_values() -> np.ndarray:
     return values
 
 
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of the odd multiplier modulo 2**64, and their inverses."""
+    return _powers(1 << max(21, (size - 1).bit_length()))
+
+
 @lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the odd multiplier modulo 2**64 and their inverses."""
     inverse = pow(int(MULTIPLIER), -1, 2**64)
     return tuple(np.cumprod(np.full(size, x, np.uint64)) for x in (MULTIPLIER, np.uint64(inverse)))
 
@@ -65,6 +69,6 @@ def _hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     starts = np.flatnonzero(first & ~blank)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(ends) - 1, np.int64)
-    up, down = _powers(1 << max(21, (len(data) - 1).bit_length()))
+    up, down = powers(len(data))
     sums = np.add.reduceat(_byte_values()[data] * up[: len(data)], starts)
     return mixed(sums * down[starts]), np.diff(np.searchsorted(starts, ends))

@@ -11,6 +11,15 @@ from keyrail.llm.packing import Pattern, pack, token_pieces
 def best_two_fit(lengths: list[int], capacity: int) -> list[Pattern]:
     """Patterns for ``lengths[n]`` pieces of length n, for n up to ``capacity``.
 
+    Swaps fill bins well but use up short pieces early. Where that costs more
+    bins in the end than it saves, the plan without swaps is taken.
+    """
+    return min((fill(lengths, capacity, swap) for swap in (True, False)), key=lambda patterns: sum(times for times, _ in patterns))
+
+
+def fill(lengths: list[int], capacity: int, swap: bool) -> list[Pattern]:
+    """Fill bin after bin until no piece is left.
+
     A bin takes the largest piece that fits until none does. If a gap is left,
     its smallest piece goes back, and of all pairs of unpacked pieces the one
     that fills the wider gap most tightly takes its place, if it fills more. The
@@ -26,7 +35,7 @@ def best_two_fit(lengths: list[int], capacity: int) -> list[Pattern]:
             left[largest] -= 1
             gap -= largest
             largest = _largest(left, gap)
-        if gap and (pair := _best_pair(left, gap + members[-1], members[-1])):
+        if swap and gap and (pair := _best_pair(left, gap + members[-1], members[-1])):
             left[members.pop()] += 1
             members += pair
             left[pair] -= 1
