@@ -21,3 +21,11 @@ def parse_duration_micros(duration) -> int:
     if hasattr(duration, "total_seconds"):
         return round(duration.total_seconds() * 1_000_000)
     return round(float(duration) * 1_000_000)
+
+
+UNIT_MICROS = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def utc_unit(c, unit: str) -> Column:
+    """Start of the UTC minute, hour or day of a TIMESTAMP, whatever the session's time zone."""
+    return F.timestamp_micros(window_start_micros(epoch_micros(c), UNIT_MICROS[unit]))

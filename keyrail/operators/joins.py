@@ -223,14 +223,15 @@ def asof_next(left: DataFrame, right: DataFrame, bucket_us: int = 3600 * 1_000_0
     )
     # At equal timestamps a right record counts as "at or after" the left one,
     # so left rows sort before right rows of the same instant.
-    following = Window.partitionBy("key", "bucket").orderBy("us", "side", "partition", "offset").rowsBetween(
-        Window.currentRow, Window.unboundedFollowing
-    )
-    u = u.withColumn("_next", F.first(right_struct, ignorenulls=True).over(following))
+    # The rows are read backwards, so the nearest right record ahead is the last
+    # one seen and each row is visited once.
+    backwards = [F.desc(c) for c in ("us", "side", "partition", "offset")]
+    following = Window.partitionBy("key", "bucket").orderBy(*backwards).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    u = u.withColumn("_next", F.last(right_struct, ignorenulls=True).over(following))
     # One row per (key, bucket) holding records of either side: its earliest
     # right record (null if none), then the earliest of all later buckets.
     per_bucket = u.groupBy("key", "bucket").agg(F.min(right_struct).alias("_first"))
-    later = Window.partitionBy("key").orderBy("bucket").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("key").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
     suffix = per_bucket.select("key", "bucket", F.min("_first").over(later).alias("_later"))
     lefts = u.filter(F.col("side") == 0)
     resolved = (

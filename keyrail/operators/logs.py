@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyrail.functions.time import utc_unit
 from keyrail.operators import scans
 
 _ID = ["topic", "partition", "offset"]
@@ -151,7 +152,7 @@ def top_keys(distinct: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-SEQ_PATTERN = r"^[0-9]+$"
+SEQ_PATTERN = r"^[0-9]+\z"
 
 
 def sequence_gaps(distinct: DataFrame) -> DataFrame:
@@ -189,11 +190,8 @@ def sent_vs_landed(sent: DataFrame, landed: DataFrame) -> DataFrame:
     """Per send attempt: landed copies, status and the first landing position.
 
     A landed record matches an attempt when topic, key (null matches null),
-    value and timestamp = sent_at agree.  Landed records of topics no attempt
-    targets are removed by a semi join on the (small) set of attempted topics
-    before the main join.
+    value and timestamp = sent_at agree.
     """
-    landed = landed.join(sent.select("topic").distinct(), "topic", "left_semi")
     s = sent.select("send_id", "topic", "key", "value", "sent_at", F.col("partition").alias("requested_partition"))
     l = landed.select(
         F.col("topic").alias("l_topic"),
@@ -238,7 +236,7 @@ def throughput(distinct: DataFrame, unit: str = "minute") -> DataFrame:
     (topic, unit); the busiest partition is the one with most records, the
     lowest on a tie.
     """
-    t = F.date_trunc(unit, F.col("timestamp")).alias("period")
+    t = utc_unit("timestamp", unit).alias("period")
     per_part = distinct.groupBy("topic", t, "partition").agg(
         F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("b")
     )
@@ -260,6 +258,6 @@ def throughput(distinct: DataFrame, unit: str = "minute") -> DataFrame:
 def new_keys(distinct: DataFrame, unit: str = "hour") -> DataFrame:
     """Per topic and time unit, the keys whose first record falls in it (keyed-state growth)."""
     first = distinct.filter(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.min("timestamp").alias("first_seen"))
-    return first.groupBy("topic", F.date_trunc(unit, F.col("first_seen")).alias("period")).agg(
+    return first.groupBy("topic", utc_unit("first_seen", unit).alias("period")).agg(
         F.count(F.lit(1)).alias("new_keys")
     )

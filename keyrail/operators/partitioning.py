@@ -25,7 +25,7 @@ def repartition_by_key(records: DataFrame, partitions: int = 4) -> DataFrame:
     )
 
 
-def write_repartitioned(df: DataFrame, out_dir: str, files_per_partition: int = 8) -> None:
+def write_repartitioned(df: DataFrame, out_dir: str) -> None:
     """Write each new partition to its own folder, records in source order.
 
     A range partitioning on ``(new_partition, source_partition,
@@ -34,8 +34,7 @@ def write_repartitioned(df: DataFrame, out_dir: str, files_per_partition: int =
     folder's files by name yields the records in source order while the
     write stays parallel.
     """
-    n = max(1, files_per_partition) * max(1, df.select("new_partition").distinct().count())
-    ordered = df.repartitionByRange(n, "new_partition", "source_partition", "source_offset").sortWithinPartitions(
+    ordered = df.repartitionByRange("new_partition", "source_partition", "source_offset").sortWithinPartitions(
         "new_partition", "source_partition", "source_offset"
     )
     ordered.write.mode("errorifexists").partitionBy("new_partition").parquet(out_dir)

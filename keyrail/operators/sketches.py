@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyrail.functions.time import utc_unit
+
 _TOTAL = "__total__"
 
 
@@ -102,6 +104,6 @@ def distinct_keys_per_hour(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     Copies of a record do not change a distinct count, so no deduplication
     shuffle is needed; the sketches are merged after a partial aggregation.
     """
-    return records.groupBy("topic", F.date_trunc("hour", F.col("timestamp")).alias("hour")).agg(
+    return records.groupBy("topic", utc_unit("timestamp", "hour").alias("hour")).agg(
         F.approx_count_distinct("key", rsd).alias("approx_keys")
     )

@@ -133,12 +133,11 @@ def fold(
         F.col(key).alias("key"), F.col(value).alias("value"), "partition", "offset"
     )
     schema = f"key string, result {result_type}"
-    slices = max(1, d.sparkSession.sparkContext.defaultParallelism)
     if combine is None:
         # A non-associative fold is sequential per key: keys are range
         # partitioned whole and each task streams its keys' sorted rows
         # through the fold, holding one accumulator, never a whole group.
-        by_key = d.repartitionByRange(slices, "key").sortWithinPartitions("key", "partition", "offset")
+        by_key = d.repartitionByRange("key").sortWithinPartitions("key", "partition", "offset")
 
         def sequential(batches):
             cur, acc = None, _NO_SEED
@@ -159,7 +158,7 @@ def fold(
     # A range partitioning on (key, partition, offset) hands every task a
     # contiguous slice of the global order, splitting a hot key across tasks.
     # Each task folds its runs; runs of a key are then combined in order.
-    ordered = d.repartitionByRange(slices, "key", "partition", "offset").sortWithinPartitions("key", "partition", "offset")
+    ordered = d.repartitionByRange("key", "partition", "offset").sortWithinPartitions("key", "partition", "offset")
 
     def fold_runs(batches):
         cur, first, acc = None, None, _NO_SEED
@@ -176,7 +175,7 @@ def fold(
             yield pd.DataFrame([(cur[0], int(cur[1]), first, acc)], columns=["key", "partition", "first_offset", "result"])
 
     runs = ordered.mapInPandas(fold_runs, f"key string, partition int, first_offset bigint, result {result_type}")
-    by_key = runs.repartitionByRange(slices, "key").sortWithinPartitions("key", "partition", "first_offset")
+    by_key = runs.repartitionByRange("key").sortWithinPartitions("key", "partition", "first_offset")
 
     def combine_runs(batches):
         cur, acc = None, _NO_SEED
@@ -228,9 +227,7 @@ def fold_changes(
         )
 
     if combine is None:
-        by_key = d.repartitionByRange(
-            max(1, d.sparkSession.sparkContext.defaultParallelism), "key"
-        ).sortWithinPartitions("key", "partition", "offset")
+        by_key = d.repartitionByRange("key").sortWithinPartitions("key", "partition", "offset")
 
         def sequential(batches):
             cur, acc = None, _NO_SEED
@@ -265,9 +262,7 @@ def fold_changes(
     totals = chunked.groupBy("key", "partition", "_chunk").applyInPandas(chunk_total, chunk_schema)
     # Each chunk starts from the combined totals of the key's earlier chunks:
     # one sorted pass over the chunk table, carrying a single accumulator.
-    ordered_totals = totals.repartitionByRange(
-        max(1, d.sparkSession.sparkContext.defaultParallelism), "key"
-    ).sortWithinPartitions("key", "partition", "_chunk")
+    ordered_totals = totals.repartitionByRange("key").sortWithinPartitions("key", "partition", "_chunk")
 
     def carry(batches):
         cur, acc = None, _NO_SEED

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from keyrail.functions.binary import decode_int32_be
 from keyrail.sources.topics import TOPIC_IDENTITY, distinct_records, read_table
 
-# A registry lists at most this many (subject, schema id) pairs before the
-# lookup side is joined by shuffle instead of being broadcast.
-BROADCAST_REGISTRY_LIMIT = 100_000
-
 # DuckDB SQL stating the per-record schema-id check.
 CHECK_SCHEMA_IDS_SQL = """
 WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", value FROM avro_log),
@@ -48,15 +44,6 @@ def registered_versions(registry: DataFrame) -> DataFrame:
     return registry.groupBy("subject", "schema_id").agg(F.max("version").alias("version"))
 
 
-def _lookup_side(registry: DataFrame) -> DataFrame:
-    versions = registered_versions(registry)
-    # The registry is a small, fixed table; its size is checked before it is
-    # broadcast, and a shuffle join takes over beyond the limit.
-    if versions.limit(BROADCAST_REGISTRY_LIMIT + 1).count() <= BROADCAST_REGISTRY_LIMIT:
-        return F.broadcast(versions)
-    return versions
-
-
 def check_framed(records: DataFrame, registry: DataFrame, keep_record: bool = False) -> DataFrame:
     """One row per record: schema id, registered version, valid flag and first failure.
 
@@ -72,7 +59,7 @@ def check_framed(records: DataFrame, registry: DataFrame, keep_record: bool = Fa
             "subject": F.concat(F.col("topic"), F.lit("-value")),
         }
     )
-    j = framed.join(_lookup_side(registry), ["subject", "schema_id"], "left")
+    j = framed.join(registered_versions(registry), ["subject", "schema_id"], "left")
     reason = (
         F.when(v.isNull(), F.lit("null"))
         .when(n < 5, F.lit("short"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -169,49 +172,83 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def merged_state(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = _fs(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def _publish(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a small JSON file that appears whole or not at all."""
+    fs, draft = _fs(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    out = fs.create(draft)
+    out.write(bytearray(json.dumps(content).encode()))
+    out.close()
+    if not fs.rename(draft, _fs(spark, path)[1]):
+        raise OSError(f"could not publish {path}")
+
+
+def _published(spark: SparkSession, path: str) -> dict:
+    return json.loads(spark.read.text(path, wholetext=True).first()[0])
+
+
+def _manifest(spark: SparkSession, table_dir: str, before: int | None = None) -> dict | None:
+    """The newest manifest of a merged table, or the newest of the batches before ``before``."""
+    batches = [int(n[:-5]) for n in _names(spark, f"{table_dir}/manifests") if re.fullmatch(r"[0-9]+\.json", n)]
+    batches = [b for b in batches if before is None or b < before]
+    return _published(spark, f"{table_dir}/manifests/{max(batches)}.json") if batches else None
+
+
+def merged_state(spark: SparkSession, table_dir: str, before: int | None = None, buckets: list[str] | None = None) -> DataFrame | None:
     """The merged table's current rows (live rows and tombstones), or None before the first batch.
 
-    The table is append-only: ``bucket=<b>/batch=<id>`` folders hold each
-    batch's merged version of the buckets it touched.  The current rows are
-    those of the latest batch per bucket (a table of at most one row per
-    bucket, broadcast), with the latest record per id.
+    A batch writes new versions of the buckets it touches into a folder of its
+    own, and then a manifest that names the current folder of every bucket. Only
+    the folders that the newest manifest names are read. ``before`` and
+    ``buckets`` restrict that to earlier batches and to some buckets.
     """
-    if not _exists(spark, table_dir):
+    manifest = _manifest(spark, table_dir, before)
+    current = {b: v for b, v in manifest["current"].items() if buckets is None or b in buckets} if manifest else {}
+    if not current:
         return None
-    versions = spark.read.parquet(table_dir)
-    latest = versions.groupBy("bucket").agg(F.max("batch").alias("batch"))
-    current = versions.join(F.broadcast(latest), ["bucket", "batch"], "left_semi")
-    return _latest_rows(current)
+    paths = [f"{table_dir}/versions/{version}/bucket={bucket}" for bucket, version in current.items()]
+    schema = "id int, value string, partition int, offset bigint, deleted boolean"
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def _latest_rows(df: DataFrame) -> DataFrame:
-    return df.groupBy("bucket", "id").agg(
+    return df.groupBy("id").agg(
         F.max_by(F.struct("value", "partition", "offset", "deleted"), F.struct("partition", "offset")).alias("r")
-    ).select("id", "r.value", "r.partition", "r.offset", "r.deleted", "bucket")
+    ).select("id", "r.value", "r.partition", "r.offset", "r.deleted")
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str, buckets: int = MERGE_BUCKETS) -> None:
     """Fold one micro-batch of pet records into the stored table.
 
-    The table is bucketed by ``pmod(hash(id), buckets)``; a batch reads and
-    writes only the buckets its ids fall in, so the work per batch follows
-    the batch, not the table.  Each write appends a new version
-    (``batch=<id>``) of those buckets and never removes files.  Per id the
-    table keeps the latest record by (partition, offset), deletions included
-    as tombstones, so a later batch holding an older record cannot bring a
-    deleted id back.  Keeping the latest record is idempotent and
-    order-free, so a replayed batch id after a failure gives the same rows.
+    The table is bucketed by ``pmod(hash(id), buckets)``; the number is chosen
+    when the table is created, and later batches use the stored one.  A batch
+    reads and writes only the buckets its ids fall in.  Per id the table keeps
+    the latest record by (partition, offset), deletions included as tombstones,
+    so a later batch holding an older record cannot bring a deleted id back.
+
+    The batch counts once its manifest is there.  If it was cut off before, its
+    files are named nowhere, and the replay starts from the manifest of the
+    batch before.  The replay of a finished batch does nothing.
     """
-    bucket = F.pmod(F.hash(F.col("id")), F.lit(buckets))
-    update = latest_per_id(batch).select("id", "value", "partition", "offset", "deleted").withColumn("bucket", bucket)
-    state = merged_state(spark, table_dir)
+    if _exists(spark, f"{table_dir}/manifests/{batch_id}.json"):
+        return
+    manifest = _manifest(spark, table_dir, before=batch_id) or {"buckets": buckets, "current": {}}
+    bucket = F.pmod(F.hash(F.col("id")), F.lit(manifest["buckets"]))
+    update = latest_per_id(batch).select("id", "value", "partition", "offset", "deleted")
+    # At most one row per bucket.
+    touched = [str(r[0]) for r in update.select(bucket).distinct().collect()]
+    state = merged_state(spark, table_dir, before=batch_id, buckets=touched)
     if state is not None:
-        touched = update.select("bucket").distinct()
-        prev = state.join(F.broadcast(touched), "bucket", "left_semi")
-        update = prev.select(*update.columns).unionByName(update)
-    merged = _latest_rows(update).withColumn("batch", F.lit(batch_id).cast("bigint"))
-    merged.write.mode("append").partitionBy("bucket", "batch").parquet(table_dir)
+        update = state.select(*update.columns).unionByName(update)
+    version = f"{batch_id}-{uuid.uuid4().hex}"
+    if touched:
+        _latest_rows(update).withColumn("bucket", bucket).write.partitionBy("bucket").parquet(f"{table_dir}/versions/{version}")
+    current = manifest["current"] | {b: version for b in touched}
+    _publish(spark, f"{table_dir}/manifests/{batch_id}.json", {"buckets": manifest["buckets"], "current": current})
 
 
 def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -273,17 +310,27 @@ def start_window_changes(
     return _start(out, out_dir, checkpoint, once)
 
 
-def stream_from_position(spark: SparkSession, stream: DataFrame, folder: str, start, file_glob: str | None = None) -> DataFrame:
+def stream_from_position(
+    spark: SparkSession, stream: DataFrame, folder: str, start, file_glob: str | None = None, ends_file: str | None = None
+) -> DataFrame:
     """A topic-folder stream starting at ``earliest``, ``latest`` or per-partition offsets.
 
-    ``latest`` takes the highest offset per partition present when the query
-    is built (a small aggregate over the folder) and passes only records
-    beyond it; partitions not yet present start at their first record.
+    ``latest`` passes only records beyond the highest offset that each partition
+    has at the first start; partitions not yet present start at their first
+    record. These offsets are stored in ``ends_file``, which belongs beside the
+    query's checkpoint. A restart reads them again, so records that arrive while
+    the job is stopped are not lost.
     """
     if start != "latest":
         return records_from_position(stream, start)
-    reader = spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read
-    ends = reader.parquet(folder).groupBy("topic", "partition").agg(F.max("offset").alias("_end"))
+    if not ends_file:
+        raise ValueError("a start at latest needs ends_file, a path beside the checkpoint")
+    if not _exists(spark, ends_file):
+        reader = spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read
+        # One row per topic partition.
+        found = reader.parquet(folder).groupBy("topic", "partition").agg(F.max("offset").alias("end")).collect()
+        _publish(spark, ends_file, {"ends": [[r["topic"], r["partition"], r["end"]] for r in found]})
+    ends = spark.createDataFrame([tuple(x) for x in _published(spark, ends_file)["ends"]], "topic string, partition int, _end bigint")
     return stream.join(ends, ["topic", "partition"], "left").filter(
         F.col("_end").isNull() | (F.col("offset") > F.col("_end"))
     ).drop("_end")
@@ -292,7 +339,7 @@ def stream_from_position(spark: SparkSession, stream: DataFrame, folder: str, st
 def start_validate_pets(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = True, allow_extra: bool = False) -> StreamingQuery:
     """Validate a pets record stream: valid records under ``valid=true``, rejects with reasons under ``valid=false``."""
     s = distinct_stream(stream, ("partition", "offset"))
-    return _start(validate_pets(s, allow_extra=allow_extra), out_dir, checkpoint, once, ["valid"])
+    return _start(validate_pets(s, allow_extra=allow_extra, keep_record=True), out_dir, checkpoint, once, ["valid"])
 
 
 def start_check_schema_ids(

@@ -29,13 +29,18 @@ def test_positions(spark):
     assert got == [(0, 0), (0, 1), (1, 5)]
 
 
-def test_stream_from_latest_reads_only_new(spark):
+def test_start_at_latest_survives_a_restart(spark):
     run = run_dir(spark, "latest")
     records(spark, [("a", "old", 0, 0, 0), ("a", "old2", 1, 0, 1)]).write.parquet(f"{run}/in")
-    stream = jobs.stream_from_position(spark, jobs.topic_stream(spark, f"{run}/in"), f"{run}/in", "latest")
+
+    def start():
+        stream = jobs.stream_from_position(spark, jobs.topic_stream(spark, f"{run}/in"), f"{run}/in", "latest", ends_file=f"{run}/ends.json")
+        return stream.writeStream.format("parquet").option("checkpointLocation", f"{run}/ck").trigger(availableNow=True).start(f"{run}/out")
+
+    start().awaitTermination()
+    # These arrive while the job is stopped.
     records(spark, [("a", "new", 2, 0, 2), ("b", "new", 2, 3, 0)]).write.mode("append").parquet(f"{run}/in")
-    q = stream.writeStream.format("parquet").option("checkpointLocation", f"{run}/ck").trigger(availableNow=True).start(f"{run}/out")
-    q.awaitTermination()
+    start().awaitTermination()
     assert sorted(r.value for r in spark.read.parquet(f"{run}/out").collect()) == ["new", "new"]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -274,3 +275,29 @@ def test_case_variants_and_line_ingest_streams(spark, small_dir):
     exp = ingest.ingest_console_text(spark, small_dir)
     cols = ["file", "line_no", "accepted", "key", "value"]
     assert _rows(got, cols) == _rows(exp, cols)
+
+
+def test_merge_replays_a_batch_that_was_cut_off(spark, monkeypatch):
+    from tests.records import at
+
+    run = run_dir(spark, "merge-crash")
+    schema = "key bigint, value string, topic string, partition int, offset bigint, timestamp timestamp"
+
+    # Made-up pet records for the test.
+    def batch(ids, offset):
+        return spark.createDataFrame([(i, f'{{"nombre":"n{i}"}}', "shelter.pets", 0, offset + i, at(i)) for i in ids], schema)
+
+    jobs.merge_batch(spark, batch(range(40), 0), 0, f"{run}/t", buckets=4)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the manifest")
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            jobs.merge_batch(spark, batch([40], 100), 1, f"{run}/t")
+    assert jobs.read_merged(spark, f"{run}/t").count() == 40
+    jobs.merge_batch(spark, batch([40], 100), 1, f"{run}/t")
+    assert jobs.read_merged(spark, f"{run}/t").count() == 41
+    files = jobs.merged_state(spark, f"{run}/t").inputFiles()
+    assert len({f.split("bucket=")[1].split("/")[0] for f in files}) == len({f.rsplit("/", 1)[0] for f in files}) == 4
