@@ -14,6 +14,7 @@ from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,20 @@ SEPARATORS = re.compile(r"[\x1c-\x1f]")
 CLOSING = (".", ",")
 
 
+class Letters(dict):
+    """How the tokenizer's model spells each letter; None for one that normalisation turns into something else."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: str) -> str | None:
+        plain = self.tokenizer.normalizer.normalize_str(letter)
+        single = len(plain) == 1 and plain.isalpha()
+        self[letter] = spelled = self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)[0][0] if single else None
+        return spelled
+
+
 class WordEncoder(dict):
     """Token ids of texts as little-endian 32-bit bytes. Words between blanks are encoded once and remembered."""
 
@@ -44,15 +59,15 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
+        self.model, self.letters = self.tokenizer.model, Letters(self.tokenizer)
         self.remembered = remembered
 
     def __missing__(self, word: str) -> bytes:
         if word[-1:] in CLOSING and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha():
-            # One pre-token that normalisation only lowers.
-            ids = array("I", [token.id for token in self.model.tokenize(word.lower())]).tobytes()
+        elif word.isalpha() and is_normalized("NFC", word) and None not in (spelled := [self.letters[c] for c in word]):
+            # One pre-token, which normalisation changes letter by letter.
+            ids = array("I", [token.id for token in self.model.tokenize("".join(spelled))]).tobytes()
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self[word] = ids
