@@ -35,9 +35,13 @@ _SIDE_COLS = ("key", "value", "partition", "offset", "timestamp")
 
 
 def _side(df: DataFrame, prefix: str) -> DataFrame:
-    d = df.filter(F.col("key").isNotNull() & F.col("value").isNotNull()).select(*_SIDE_COLS)
-    return d.select(*[F.col(c).alias(f"{prefix}_{c}") for c in _SIDE_COLS]).withColumn(
-        f"{prefix}_us", F.unix_micros(F.col(f"{prefix}_timestamp"))
+    """Records that can join, with their time ``us``, their arrival ``at`` and whether they are ``fresh``."""
+    arrived = "arrived_at" if "arrived_at" in df.columns else "timestamp"
+    return df.filter(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
+        *[F.col(c).alias(f"{prefix}_{c}") for c in _SIDE_COLS],
+        F.unix_micros("timestamp").alias(f"{prefix}_us"),
+        F.unix_micros(arrived).alias(f"{prefix}_at"),
+        (F.col("fresh") if "fresh" in df.columns else F.lit(True)).alias(f"{prefix}_fresh"),
     )
 
 
@@ -78,15 +82,15 @@ def _tagged(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     null_i, null_l, null_s = F.lit(None).cast("int"), F.lit(None).cast("bigint"), F.lit(None).cast("string")
     p = pairs.select(
         F.lit("P").alias("kind"), F.col("l_key").alias("key"), "l_value", "r_value",
-        "l_partition", "l_offset", "r_partition", "r_offset", "l_us", "r_us",
+        "l_partition", "l_offset", "r_partition", "r_offset", "l_at", "r_at",
     )
     l = left.select(
         F.lit("L").alias("kind"), F.col("l_key").alias("key"), "l_value", null_s.alias("r_value"),
-        "l_partition", "l_offset", null_i.alias("r_partition"), null_l.alias("r_offset"), "l_us", null_l.alias("r_us"),
+        "l_partition", "l_offset", null_i.alias("r_partition"), null_l.alias("r_offset"), "l_at", null_l.alias("r_at"),
     )
     r = right.select(
         F.lit("R").alias("kind"), F.col("r_key").alias("key"), null_s.alias("l_value"), "r_value",
-        null_i.alias("l_partition"), null_l.alias("l_offset"), "r_partition", "r_offset", null_l.alias("l_us"), "r_us",
+        null_i.alias("l_partition"), null_l.alias("l_offset"), "r_partition", "r_offset", null_l.alias("l_at"), "r_at",
     )
     return p.unionByName(l).unionByName(r)
 
@@ -168,8 +172,10 @@ def band_join(left: DataFrame, right: DataFrame, width_us: int, how: str = "inne
 def band_join_changes(left: DataFrame, right: DataFrame, width_us: int) -> DataFrame:
     """The three changelogs of an eager band join, as one frame with a ``route`` column.
 
-    Arrival order across the two inputs is ascending ``(timestamp, side with
-    left first, partition, offset)``.  Routes:
+    Arrival order across the two inputs is ascending ``(arrived_at, side with
+    left first, partition, offset)``; without a column ``arrived_at`` the
+    timestamp takes its place.  Where the inputs have a boolean column
+    ``fresh``, only changes that fresh records cause are returned.  Routes:
 
     * ``inner``: every pair;
     * ``left``: every pair, plus ``(l, null)`` for each left record with no
@@ -178,11 +184,10 @@ def band_join_changes(left: DataFrame, right: DataFrame, width_us: int) -> DataF
       no partner earlier in arrival order.
     """
     l, r = _side(left, "l"), _side(right, "r")
-    pairs = band_pairs_of(l, r, width_us)
-    # A right partner arrived before l only when its timestamp is strictly lower
-    # (at equal timestamps the left side arrives first), and a left partner
-    # arrived before r when its timestamp is lower or equal.
-    flagged = _rows(_flagged(_tagged(pairs, l, r), F.col("r_us") < F.col("l_us"), F.col("l_us") <= F.col("r_us")))
+    pairs = band_pairs_of(l, r, width_us).filter("l_fresh or r_fresh")
+    tagged = _tagged(pairs, l.filter("l_fresh"), r.filter("r_fresh"))
+    # At equal arrival times the left side comes first.
+    flagged = _rows(_flagged(tagged, F.col("r_at") < F.col("l_at"), F.col("l_at") <= F.col("r_at")))
     kind = F.col("kind")
     routes = (
         F.when(kind == "P", F.array(F.lit("inner"), F.lit("left"), F.lit("outer")))

@@ -64,7 +64,8 @@ def classify_retention(
     Stream time is computed over all records of the frame (null keys and
     values advance it); only records with a key and value are returned.
     """
-    records = df.select("key", "value", "partition", "offset", "timestamp", *(["_chunk"] if "_chunk" in df.columns else []))
+    extra = [c for c in ("_chunk", "arrived_at") if c in df.columns]
+    records = df.select("key", "value", "partition", "offset", "timestamp", *extra)
     timed = add_stream_time(records, chunk_width=chunk_width)
     timed = add_window(timed.filter(F.col("key").isNotNull() & F.col("value").isNotNull()), size_us)
     closes = F.timestamp_micros(F.unix_micros(F.col("window_start")) + F.lit(retention_us))
@@ -99,15 +100,14 @@ def window_changes(
 ) -> DataFrame:
     """One row per accepted record: its window's value so far, itself included."""
     acc = classify_retention(df, size_us, retention_us).filter(~F.col("dropped"))
-    w = Window.partitionBy("key", "window_start").orderBy("partition", "offset").rowsBetween(Window.unboundedPreceding, 0)
-    return acc.select(
-        "partition",
-        "offset",
-        "key",
-        "window_start",
-        "window_end",
-        F.array_join(F.collect_list("value").over(w), sep).alias("value"),
-    )
+    return value_changes(acc, sep)
+
+
+def value_changes(accepted: DataFrame, sep: str = " ", order=("partition", "offset"), *extra: str) -> DataFrame:
+    """Each accepted record with its window's values up to it in ``order``, and the columns ``extra``."""
+    w = Window.partitionBy("key", "window_start").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    value = F.array_join(F.collect_list("value").over(w), sep).alias("value")
+    return accepted.select("partition", "offset", "key", "window_start", "window_end", value, *extra)
 
 
 def window_counts(df: DataFrame, size_us: int = DEFAULT_WINDOW_US) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
@@ -13,15 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keyrail.functions.binary import encode_int32_be, encode_int64_be, encode_windowed_key, int32_or_fail
+from keyrail.functions.binary import encode_int32_be, encode_int64_be, int32_or_fail
 from keyrail.functions.json import lenient_fields
 from keyrail.operators import transforms
 from keyrail.plans.ingest import split_lines
 from keyrail.plans.pets import latest_per_id, validate_pets
 from keyrail.plans.schemas import check_framed
 from keyrail.sources.topics import records_from_position
-from keyrail.streaming.joins import band_join_changes_stream
-from keyrail.streaming.windows import window_changes_stream
+from keyrail.streaming.joins import join_batch
+from keyrail.streaming.manifests import exists, newest, publish, published
+from keyrail.streaming.windows import window_batch
 
 RECORD_SCHEMA = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
 PET_RECORD_SCHEMA = "key bigint, value string, topic string, partition int, offset bigint, timestamp timestamp"
@@ -161,43 +160,6 @@ def start_key_aggregates(
 MERGE_BUCKETS = 64
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _names(spark: SparkSession, folder: str) -> list[str]:
-    fs, p = _fs(spark, folder)
-    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
-
-
-def _publish(spark: SparkSession, path: str, content: dict) -> None:
-    """Write a small JSON file that appears whole or not at all."""
-    fs, draft = _fs(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    out = fs.create(draft)
-    out.write(bytearray(json.dumps(content).encode()))
-    out.close()
-    if not fs.rename(draft, _fs(spark, path)[1]):
-        raise OSError(f"could not publish {path}")
-
-
-def _published(spark: SparkSession, path: str) -> dict:
-    return json.loads(spark.read.text(path, wholetext=True).first()[0])
-
-
-def _manifest(spark: SparkSession, table_dir: str, before: int | None = None) -> dict | None:
-    """The newest manifest of a merged table, or the newest of the batches before ``before``."""
-    batches = [int(n[:-5]) for n in _names(spark, f"{table_dir}/manifests") if re.fullmatch(r"[0-9]+\.json", n)]
-    batches = [b for b in batches if before is None or b < before]
-    return _published(spark, f"{table_dir}/manifests/{max(batches)}.json") if batches else None
-
-
 def merged_state(spark: SparkSession, table_dir: str, before: int | None = None, buckets: list[str] | None = None) -> DataFrame | None:
     """The merged table's current rows (live rows and tombstones), or None before the first batch.
 
@@ -206,7 +168,7 @@ def merged_state(spark: SparkSession, table_dir: str, before: int | None = None,
     the folders that the newest manifest names are read. ``before`` and
     ``buckets`` restrict that to earlier batches and to some buckets.
     """
-    manifest = _manifest(spark, table_dir, before)
+    manifest = newest(spark, table_dir, before)
     current = {b: v for b, v in manifest["current"].items() if buckets is None or b in buckets} if manifest else {}
     if not current:
         return None
@@ -234,9 +196,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir:
     files are named nowhere, and the replay starts from the manifest of the
     batch before.  The replay of a finished batch does nothing.
     """
-    if _exists(spark, f"{table_dir}/manifests/{batch_id}.json"):
+    if exists(spark, f"{table_dir}/manifests/{batch_id}.json"):
         return
-    manifest = _manifest(spark, table_dir, before=batch_id) or {"buckets": buckets, "current": {}}
+    manifest = newest(spark, table_dir, before=batch_id) or {"buckets": buckets, "current": {}}
     bucket = F.pmod(F.hash(F.col("id")), F.lit(manifest["buckets"]))
     update = latest_per_id(batch).select("id", "value", "partition", "offset", "deleted")
     # At most one row per bucket.
@@ -248,7 +210,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir:
     if touched:
         _latest_rows(update).withColumn("bucket", bucket).write.partitionBy("bucket").parquet(f"{table_dir}/versions/{version}")
     current = manifest["current"] | {b: version for b in touched}
-    _publish(spark, f"{table_dir}/manifests/{batch_id}.json", {"buckets": manifest["buckets"], "current": current})
+    publish(spark, f"{table_dir}/manifests/{batch_id}.json", {"buckets": manifest["buckets"], "current": current})
 
 
 def read_merged(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -269,6 +231,10 @@ def start_merge(stream: DataFrame, table_dir: str, checkpoint: str, once: bool =
     def run(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, batch, batch_id, table_dir)
 
+    return _start_batches(stream, run, checkpoint, once)
+
+
+def _start_batches(stream: DataFrame, run: Callable[[DataFrame, int], None], checkpoint: str, once: bool) -> StreamingQuery:
     w = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
     return w.start()
@@ -283,10 +249,12 @@ def start_join_changes(
     checkpoint: str,
     once: bool = True,
 ) -> StreamingQuery:
-    """Publish the eager inner, left and outer join changelogs, one folder per route."""
-    left = distinct_stream(stream.filter(F.col("topic") == left_topic))
-    right = distinct_stream(stream.filter(F.col("topic") == right_topic))
-    return _start(band_join_changes_stream(left, right, width_us), out_dir, checkpoint, once, ["route"])
+    """Publish the eager inner, left and outer join changelogs, one folder per route (``joins.read_join_changes``)."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        join_batch(batch.sparkSession, batch, batch_id, out_dir, left_topic, right_topic, width_us)
+
+    return _start_batches(stream, run, checkpoint, once)
 
 
 def start_window_changes(
@@ -298,16 +266,12 @@ def start_window_changes(
     retention_us: int = 24 * 3600 * 1_000_000,
     once: bool = True,
 ) -> StreamingQuery:
-    """Publish the window changelog keyed by key bytes plus the 8-byte window start in ms."""
-    s = distinct_stream(stream.filter(F.col("topic") == topic), ("partition", "offset"))
-    ch = window_changes_stream(s, size_us, retention_us)
-    out = ch.select(
-        "partition",
-        "offset",
-        encode_windowed_key("key", "window_start").alias("key_bytes"),
-        F.encode(F.col("value"), "UTF-8").alias("value_bytes"),
-    )
-    return _start(out, out_dir, checkpoint, once)
+    """Publish one topic's window changelog (``windows.read_window_changes``)."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        window_batch(batch.sparkSession, batch, batch_id, out_dir, size_us, retention_us)
+
+    return _start_batches(stream.filter(F.col("topic") == topic), run, checkpoint, once)
 
 
 def stream_from_position(
@@ -325,12 +289,12 @@ def stream_from_position(
         return records_from_position(stream, start)
     if not ends_file:
         raise ValueError("a start at latest needs ends_file, a path beside the checkpoint")
-    if not _exists(spark, ends_file):
+    if not exists(spark, ends_file):
         reader = spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read
         # One row per topic partition.
         found = reader.parquet(folder).groupBy("topic", "partition").agg(F.max("offset").alias("end")).collect()
-        _publish(spark, ends_file, {"ends": [[r["topic"], r["partition"], r["end"]] for r in found]})
-    ends = spark.createDataFrame([tuple(x) for x in _published(spark, ends_file)["ends"]], "topic string, partition int, _end bigint")
+        publish(spark, ends_file, {"ends": [[r["topic"], r["partition"], r["end"]] for r in found]})
+    ends = spark.createDataFrame([tuple(x) for x in published(spark, ends_file)["ends"]], "topic string, partition int, _end bigint")
     return stream.join(ends, ["topic", "partition"], "left").filter(
         F.col("_end").isNull() | (F.col("offset") > F.col("_end"))
     ).drop("_end")

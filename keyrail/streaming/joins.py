@@ -1,92 +1,44 @@
-"""The eager band-join changelog as a stateful streaming query.
-
-Both inputs are tagged with their side and unioned, then grouped by key
-into ``applyInPandasWithState``.  Per key, the state holds the records of
-each side that can still be partnered: a record at time ``t`` can only pair
-with records in ``[t - w, t + w]``, so once the key has seen time ``T`` every
-stored record older than ``T - w`` is evicted.  Records are processed in
-arrival order ``(timestamp, side with left first, partition, offset)``:
-
-* every pair with a stored partner is emitted on routes inner, left, outer;
-* a left record with no earlier partner is emitted at once as
-  ``(l, null)`` on routes left and outer, a right record as ``(null, r)`` on
-  route outer, and never retracted.
-
-For records that arrive in timestamp order this equals the batch changelog
-of ``keyrail.operators.joins.band_join_changes`` for any split into
-micro-batches.
+"""The eager band-join changelog, maintained batch by batch.
+
+Each batch joins its records with all that came before, by key and time bucket
+as in ``keyrail.operators.joins``. Records of any age can still find partners,
+and a hot key is spread over its time buckets. A record without an earlier
+partner is written with a null side at once, and that row is never retracted.
+For batches in arrival order the rows equal those of the batch job, however the
+records are split.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-OUT_SCHEMA = (
-    "route string, key string, value string, left_partition int, left_offset bigint, "
-    "right_partition int, right_offset bigint"
-)
-STATE_SCHEMA = "buffer string, max_us bigint"
-_COLS = ["route", "key", "value", "left_partition", "left_offset", "right_partition", "right_offset"]
+from keyrail.operators.joins import band_join_changes
+from keyrail.streaming.history import BatchHistory, is_done, read_changes
 
+CHANGES_SCHEMA = (
+    "key string, value string, left_partition int, left_offset bigint, right_partition int, right_offset bigint, route string"
+)
+_RECORD = ("key", "value", "topic", "partition", "offset", "timestamp")
 
-def _text(v) -> str:
-    return "null" if v is None else v
-
-
-def _changes(width_us: int):
-    def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            raw, max_us = state.get
-            buffer = json.loads(raw)
-        else:
-            buffer, max_us = {"l": [], "r": []}, None
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["us", "side", "partition", "offset"])
-        out = []
-        k = key[0]
-        for us, side, p, o, v in zip(pdf["us"], pdf["side"], pdf["partition"], pdf["offset"], pdf["value"]):
-            us, p, o = int(us), int(p), int(o)
-            mine, other = ("l", "r") if side == 0 else ("r", "l")
-            partners = [x for x in buffer[other] if abs(x[0] - us) <= width_us]
-            for x in partners:
-                lv, lp, lo, rv, rp, ro = (v, p, o, x[3], x[1], x[2]) if mine == "l" else (x[3], x[1], x[2], v, p, o)
-                text = f"left={_text(lv)}, right={_text(rv)}"
-                out += [(route, k, text, lp, lo, rp, ro) for route in ("inner", "left", "outer")]
-            if not partners:
-                if mine == "l":
-                    text = f"left={_text(v)}, right=null"
-                    out += [(route, k, text, p, o, None, None) for route in ("left", "outer")]
-                else:
-                    out.append(("outer", k, f"left=null, right={_text(v)}", None, None, p, o))
-            buffer[mine].append([us, p, o, v])
-            max_us = us if max_us is None else max(max_us, us)
-        horizon = max_us - width_us
-        buffer = {s: [x for x in recs if x[0] >= horizon] for s, recs in buffer.items()}
-        state.update((json.dumps(buffer), max_us))
-        frame = pd.DataFrame(out, columns=_COLS)
-        for c in ("left_partition", "right_partition"):
-            frame[c] = frame[c].astype("Int32")
-        for c in ("left_offset", "right_offset"):
-            frame[c] = frame[c].astype("Int64")
-        yield frame
-
-    return run
 
+def join_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str, left_topic: str, right_topic: str, width_us: int) -> None:
+    """Publish the join changes that one batch brings; a finished batch is not done again.
 
-def band_join_changes_stream(left: DataFrame, right: DataFrame, width_us: int) -> DataFrame:
-    """Eager inner/left/outer changelog of two record streams, routed by ``route``."""
+    ``arrived_at``, where the records have it, orders them; otherwise their timestamp does.
+    """
+    if is_done(spark, folder, batch_id):
+        return
+    history = BatchHistory(spark, folder, batch_id, "timestamp")
+    arrived = "arrived_at" if "arrived_at" in batch.columns else "timestamp"
+    records = batch.filter(F.col("topic").isin(left_topic, right_topic) & F.col("key").isNotNull() & F.col("value").isNotNull())
+    known = history.add(records.select(*_RECORD, F.col(arrived).alias("arrived_at")), ("topic", "partition", "offset"), width_us)
+    left, right = (known.filter(F.col("topic") == topic) for topic in (left_topic, right_topic))
+    history.commit(band_join_changes(left, right, width_us), ["route"])
 
-    def side(df: DataFrame, tag: int) -> DataFrame:
-        return df.filter(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
-            "key", "value", "partition", "offset", F.unix_micros("timestamp").alias("us"), F.lit(tag).alias("side")
-        )
 
-    both = side(left, 0).unionByName(side(right, 1))
-    return both.groupBy("key").applyInPandasWithState(
-        _changes(width_us), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def read_join_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The published changes: ``route``, ``key``, ``value`` and the positions of both records."""
+    return read_changes(spark, folder, CHANGES_SCHEMA).select(
+        "route", "key", "value", "left_partition", "left_offset", "right_partition", "right_offset"
     )

@@ -1,64 +1,57 @@
-"""The tumbling-window reduce changelog as a stateful streaming query.
+"""The changelog of the tumbling-window reduction, maintained batch by batch.
 
-State is kept per ``(key, window_start)``: the values accepted so far, in
-arrival order.  Retention follows Spark's event-time watermark, defined as
-the highest timestamp seen minus the retention: a record is dropped once the
-watermark has reached its window's start (``stream time >= window_start +
-retention``), and a window's state is removed by an event-time timeout at
-that moment.  Spark's watermark is global and advances between
-micro-batches, whereas the batch job (``keyrail.operators.windows``) uses the
-exact per-partition stream time; both agree on records that arrive in order.
+Lateness is judged by each partition's own stream time, the highest timestamp
+it has shown so far. These clocks are carried from batch to batch, so a
+partition that runs ahead takes no records from the others. Hours that every
+partition seen so far has left behind are dropped from the kept state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from keyrail.functions.time import window_start_micros
-
-OUT_SCHEMA = "partition int, offset bigint, key string, window_start timestamp, window_end timestamp, value string"
-STATE_SCHEMA = "value string"
-
-
-def _changes(size_us: int, sep: str):
-    def run(group, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        key, start = group
-        start_ms = int(pd.Timestamp(start).value // 1_000_000)
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if start_ms <= state.getCurrentWatermarkMs():
-            # The window's retention has passed: drop its late records.
-            for _ in batches:
-                pass
-            return
-        value = state.get[0] if state.exists else None
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["partition", "offset"])
-        rows = []
-        end = pd.Timestamp(start) + pd.Timedelta(microseconds=size_us)
-        for p, o, v in zip(pdf["partition"], pdf["offset"], pdf["value"]):
-            value = v if value is None else f"{value}{sep}{v}"
-            rows.append((int(p), int(o), key, start, end, value))
-        state.update((value,))
-        state.setTimeoutTimestamp(start_ms)
-        yield pd.DataFrame(rows, columns=["partition", "offset", "key", "window_start", "window_end", "value"])
-
-    return run
-
 
-def window_changes_stream(
-    stream: DataFrame, size_us: int = 20_000_000, retention_us: int = 24 * 3600 * 1_000_000, sep: str = " "
-) -> DataFrame:
-    """One row per accepted record: its window's space-joined values so far."""
-    s = stream.withWatermark("timestamp", f"{retention_us // 1_000_000} seconds")
-    s = s.filter(F.col("key").isNotNull() & F.col("value").isNotNull()).withColumn(
-        "window_start", F.timestamp_micros(window_start_micros(F.unix_micros("timestamp"), size_us))
+from keyrail.operators import windows
+from keyrail.streaming.history import HOUR_US, BatchHistory, is_done, read_changes
+
+CHANGES_SCHEMA = "partition int, offset bigint, key string, window_start timestamp, window_end timestamp, value string"
+
+
+def window_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    folder: str,
+    size_us: int = windows.DEFAULT_WINDOW_US,
+    retention_us: int = windows.DEFAULT_RETENTION_US,
+    sep: str = " ",
+) -> None:
+    """Publish one topic's window changes that a batch brings; a finished batch is not done again.
+
+    ``arrived_at``, where the records have it, orders a window's values; otherwise their timestamp does.
+    """
+    if is_done(spark, folder, batch_id):
+        return
+    history = BatchHistory(spark, folder, batch_id, "window_start")
+    clocks = history.manifest.get("clocks", {})
+    arrived = "arrived_at" if "arrived_at" in batch.columns else "timestamp"
+    records = batch.withColumn("arrived_at", F.col(arrived)).dropDuplicates(["partition", "offset"])
+    before = spark.createDataFrame([(int(p), us) for p, us in clocks.items()], "partition int, clock bigint")
+    timed = windows.classify_retention(records, size_us, retention_us).join(before, "partition", "left")
+    past = F.coalesce(F.col("clock") >= F.unix_micros("window_start") + F.lit(retention_us), F.lit(False))
+    accepted = timed.filter(~F.col("dropped") & ~past).select(
+        "key", "value", "partition", "offset", "arrived_at", "window_start", "window_end"
     )
-    return s.select("key", "window_start", "value", "partition", "offset", "timestamp").groupBy(
-        "key", "window_start"
-    ).applyInPandasWithState(_changes(size_us, sep), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    known = history.add(accepted, ("partition", "offset"))
+    changes = windows.value_changes(known, sep, ("arrived_at", "partition", "offset"), "fresh").filter("fresh").drop("fresh")
+    # One row per topic partition.
+    for row in records.groupBy("partition").agg(F.max(F.unix_micros("timestamp")).alias("clock")).collect():
+        clocks[str(row["partition"])] = max(row["clock"], clocks.get(str(row["partition"]), row["clock"]))
+    slowest = min(clocks.values(), default=0)
+    history.current = {h: v for h, v in history.current.items() if (int(h) + 1) * HOUR_US + retention_us > slowest}
+    history.commit(changes, clocks=clocks)
+
+
+def read_window_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The published changes, one row per accepted record."""
+    return read_changes(spark, folder, CHANGES_SCHEMA)

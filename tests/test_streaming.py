@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 
 from keyrail.operators import aggregates, transforms
 from keyrail.plans import pets as pet_jobs
+from keyrail.plans import streams
 from keyrail.session import run_dir
 from keyrail.sources.topics import read_table
 from keyrail.streaming import jobs
+from keyrail.streaming.joins import read_join_changes
+from keyrail.streaming.manifests import newest
+from keyrail.streaming.windows import read_window_changes, window_batch
+from tests.compare import assert_same
 
 
 def _stage(spark, df, folder, pieces):
@@ -107,64 +112,49 @@ def test_merge_upserts_any_split_and_restart(spark, small_dir):
     assert _rows(got, cols) == _rows(exp, cols)
 
 
-def test_join_changelog_stream_matches_batch(spark, small_dir):
-    from keyrail.operators.joins import band_join_changes
-    from keyrail.streaming.joins import band_join_changes_stream
-
-    run = run_dir(spark, "stream-join")
-    src = read_table(spark, small_dir, "topic_log").filter(F.col("topic").isin("shelter.checkins", "shelter.checkouts"))
-    distinct = src.distinct()
-    # Feed both topics in timestamp order, three files, so records arrive on time.
-    ordered = distinct.withColumn("_piece", F.ntile(3).over(Window.orderBy("timestamp", "topic", "partition", "offset")))
-    for i in (1, 2, 3):
-        ordered.filter(F.col("_piece") == i).drop("_piece").coalesce(1).write.mode("append").parquet(f"{run}/in")
-    stream = jobs.topic_stream(spark, f"{run}/in", max_files_per_trigger=1)
-    left = stream.filter("topic = 'shelter.checkins'")
-    right = stream.filter("topic = 'shelter.checkouts'")
-    q = band_join_changes_stream(left, right, 300 * 1_000_000).writeStream.format("parquet").option(
-        "checkpointLocation", f"{run}/ck"
-    ).trigger(availableNow=True).start(f"{run}/out")
-    q.awaitTermination()
-    got = spark.read.parquet(f"{run}/out")
-    exp = band_join_changes(distinct.filter("topic = 'shelter.checkins'"), distinct.filter("topic = 'shelter.checkouts'"), 300 * 1_000_000)
-    cols = ["route", "key", "value", "left_partition", "left_offset", "right_partition", "right_offset"]
-    assert _rows(got, cols) == _rows(exp, cols)
+def _fed_in_arrival_order(spark, tables_dir, topics, folder, start):
+    """Run a job on four files in arrival order, stopped after the second; redelivered copies come in later files too."""
+    position = ["topic", "partition", "offset"]
+    log = read_table(spark, tables_dir, "topic_log").filter(F.col("topic").isin(*topics)).distinct()
+    arrivals = read_table(spark, tables_dir, "arrivals").distinct()
+    order = Window.orderBy(F.coalesce("arrived_at", "timestamp"), "topic", "partition", "offset")
+    pieces = log.join(arrivals, position, "left").withColumn("piece", F.ntile(4).over(order)).drop("arrived_at").cache()
+    for run in ((1, 2), (3, 4)):
+        for i in run:
+            again = (F.col("piece") < i) & (F.col("offset") % 7 == i)
+            pieces.filter((F.col("piece") == i) | again).drop("piece").coalesce(1).write.mode("append").parquet(folder)
+        start(streams.arrived_records(spark, tables_dir, jobs.topic_stream(spark, folder, max_files_per_trigger=1))).awaitTermination()
 
 
-def test_window_changelog_stream_late_example(spark):
-    from tests.records import records
+def test_join_changelog_keeps_late_partners(spark, small_dir):
+    run = run_dir(spark, "stream-join")
+    topics = ("shelter.checkins", "shelter.checkouts")
+    _fed_in_arrival_order(
+        spark, small_dir, topics, f"{run}/in", lambda s: jobs.start_join_changes(s, *topics, 300 * 1_000_000, f"{run}/out", f"{run}/ck")
+    )
+    assert_same(read_join_changes(spark, f"{run}/out"), streams.ARRIVED_JOIN_CHANGES_SQL, small_dir)
 
-    from keyrail.streaming.windows import window_changes_stream
 
+def test_window_changelog_goes_by_each_partitions_clock(spark, small_dir):
     run = run_dir(spark, "stream-window")
-    # One record per micro-batch, in offset order, the last one past retention.
-    rows = [("1", "a", 1), ("2", "x", 86399), ("1", "b", 2), ("2", "y", 86400), ("1", "c", 3)]
-    for i, r in enumerate(rows):
-        records(spark, [(r[0], r[1], r[2], 0, i)]).coalesce(1).write.mode("append").parquet(f"{run}/in")
-    stream = jobs.topic_stream(spark, f"{run}/in", max_files_per_trigger=1)
-    q = window_changes_stream(stream).writeStream.format("parquet").option("checkpointLocation", f"{run}/ck").trigger(
-        availableNow=True
-    ).start(f"{run}/out")
-    q.awaitTermination()
-    got = sorted((r.offset, r.key, r.value) for r in spark.read.parquet(f"{run}/out").collect())
-    assert got == [(0, "1", "a"), (1, "2", "x"), (2, "1", "a b"), (3, "2", "y")]
+    _fed_in_arrival_order(
+        spark, small_dir, ["shelter.names"], f"{run}/in", lambda s: jobs.start_window_changes(s, "shelter.names", f"{run}/out", f"{run}/ck")
+    )
+    assert_same(read_window_changes(spark, f"{run}/out"), streams.ARRIVED_WINDOW_CHANGES_SQL, small_dir)
 
 
-def test_window_changes_job_publishes_windowed_keys(spark, small_dir):
-    from keyrail.functions.binary import decode_windowed_key
-    from keyrail.operators.windows import window_changes
+def test_window_batches_carry_clocks_and_drop_past_hours(spark):
+    from tests.records import records
 
-    run = run_dir(spark, "stream-window-job")
-    src = read_table(spark, small_dir, "topic_log").filter("topic = 'shelter.names'")
-    src.write.parquet(f"{run}/in")
-    jobs.start_window_changes(jobs.topic_stream(spark, f"{run}/in"), "shelter.names", f"{run}/out", f"{run}/ck").awaitTermination()
-    out = spark.read.parquet(f"{run}/out")
-    key, start, _ = decode_windowed_key("key_bytes", 20_000)
-    got = out.select("partition", "offset", key.alias("key"), start.alias("window_start"), F.decode("value_bytes", "UTF-8").alias("value"))
-    # One micro-batch: Spark's watermark has not moved yet, so nothing is dropped.
-    exp = window_changes(src.distinct(), retention_us=10**15)
-    cols = ["partition", "offset", "key", "window_start", "value"]
-    assert _rows(got, cols) == _rows(exp, cols)
+    folder = run_dir(spark, "window-batches")
+    # Partition 1 runs two days ahead and must not close the windows of partition 0.
+    rows = [("1", "a", 1, 0, 0), ("9", "z", 200000, 1, 0), ("1", "b", 2, 0, 1), ("2", "y", 86400, 0, 2), ("1", "c", 3, 0, 3), (None, None, 200000, 0, 4)]
+    for i, row in enumerate(rows):
+        window_batch(spark, records(spark, [row]), i, folder)
+        window_batch(spark, records(spark, [row]), i, folder)
+    got = sorted((r.partition, r.offset, r.key, r.value) for r in read_window_changes(spark, folder).collect())
+    assert got == [(0, 0, "1", "a"), (0, 1, "1", "a b"), (0, 2, "2", "y"), (1, 0, "9", "z")]
+    assert len(newest(spark, folder, before=5)["current"]) == 3 and len(newest(spark, folder)["current"]) == 1
 
 
 def test_validation_and_schema_check_streams(spark, small_dir):
@@ -293,7 +283,7 @@ def test_merge_replays_a_batch_that_was_cut_off(spark, monkeypatch):
         raise RuntimeError("stopped before the manifest")
 
     with monkeypatch.context() as m:
-        m.setattr(jobs, "_publish", stop)
+        m.setattr(jobs, "publish", stop)
         with pytest.raises(RuntimeError):
             jobs.merge_batch(spark, batch([40], 100), 1, f"{run}/t")
     assert jobs.read_merged(spark, f"{run}/t").count() == 40
