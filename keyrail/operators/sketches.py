@@ -55,12 +55,12 @@ def _partial(k: int):
 
 
 def _merge_level(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        topic = pdf["topic"].iloc[0]
+    def run(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        topic, part = group
         total = int(pdf.loc[pdf["is_total"], "n"].sum())
         s = _shrink(pdf.loc[~pdf["is_total"]].groupby("key")["n"].sum(), k)
-        rows = [(topic, key, int(c), False) for key, c in s.items()] + [(topic, None, total, True)]
-        return pd.DataFrame(rows, columns=["topic", "key", "n", "is_total"])
+        rows = [(topic, key, int(c), False, part) for key, c in s.items()] + [(topic, None, total, True, part)]
+        return pd.DataFrame(rows, columns=["topic", "key", "n", "is_total", "_part"])
 
     return run
 
@@ -76,12 +76,12 @@ def _merge(k: int, phi: float, eps: float):
     return run
 
 
-def heavy_hitters(records: DataFrame, phi: float = 0.01, eps: float = 0.001, merge_fanin: int = 64) -> DataFrame:
+def heavy_hitters(records: DataFrame, phi: float = 0.01, eps: float = 0.001, merge_fanin: int = 64, levels: int = 3) -> DataFrame:
     """Keys holding at least ``phi`` of their topic's records, with undercounted counts.
 
-    Task summaries are merged in a tree: groups of ``merge_fanin`` tasks per
-    topic first, then the topic, so no merge holds more than about
-    ``merge_fanin * k`` counters of one level.
+    Task summaries are merged in a tree of ``levels`` levels below the topic,
+    ``merge_fanin`` at a time. So up to ``merge_fanin ** (levels + 1)`` tasks,
+    no merge holds more than about ``merge_fanin * k`` counters.
     """
     if not 0 < eps <= phi <= 1:
         raise ValueError("need 0 < eps <= phi <= 1")
@@ -90,10 +90,10 @@ def heavy_hitters(records: DataFrame, phi: float = 0.01, eps: float = 0.001, mer
     partial = records.select("topic", "key", F.spark_partition_id().alias("_part")).mapInPandas(
         _partial(k), summary + ", _part int"
     )
-    level = partial.groupBy("topic", F.floor(F.col("_part") / F.lit(merge_fanin)).alias("_g")).applyInPandas(
-        _merge_level(k), summary
-    )
-    return level.groupBy("topic").applyInPandas(
+    for _ in range(levels):
+        group = F.floor(F.col("_part") / F.lit(merge_fanin)).cast("int").alias("_part")
+        partial = partial.groupBy("topic", group).applyInPandas(_merge_level(k), summary + ", _part int")
+    return partial.groupBy("topic").applyInPandas(
         _merge(k, phi, eps), "topic string, key string, approx_records bigint"
     )
 

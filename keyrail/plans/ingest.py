@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyrail.sources.topics import read_table
@@ -38,15 +38,21 @@ def split_lines(lines: DataFrame, sep: str = ":", line_col: str = "line") -> Dat
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Captured text files as ``file, line_no, line`` rows.
 
-    Each file is read whole and split at line feeds in its task, so line
-    numbers need no global ordering; carriage returns stay in the line.
+    Large files are read in several splits. A line's number is its place in its
+    split plus the lines of the file's earlier splits. Only line feeds end a
+    line; carriage returns stay in it.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("text")
+    split = ["file", "start"]
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("line"),
     )
-    body = F.when(F.col("text").endswith("\n"), F.expr("substring(text, 1, length(text) - 1)")).otherwise(F.col("text"))
-    lines = files.select("file", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy(*split).agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    splits = splits.select(*split, "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(splits, split).select("file", (F.col("id") - F.col("first") + F.col("before") + 1).alias("line_no"), "line")
 
 
 def ingest_console_text(spark: SparkSession, tables_dir: str, sep: str = ":") -> DataFrame:

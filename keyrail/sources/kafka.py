@@ -33,8 +33,27 @@ def _starting(topics: Sequence[str], start) -> str:
     return json.dumps({t: {str(int(p)): int(o) for p, o in parts.items()} for t, parts in start.items()})
 
 
-def read_stream(spark: SparkSession, servers: str, topics: Sequence[str], start="earliest", options: Mapping | None = None) -> DataFrame:
-    """A record stream of one or more topics, with text key and value."""
+def incoming(df: DataFrame, binary: bool = False) -> DataFrame:
+    """The record columns of the connector's frame; key and value as text, or as they are with ``binary``."""
+    kind = "binary" if binary else "string"
+    return df.select(F.col("key").cast(kind), F.col("value").cast(kind), "topic", "partition", "offset", "timestamp")
+
+
+def outgoing(df: DataFrame, topic: str | None = None) -> DataFrame:
+    """What the connector writes: key and value as text or bytes, the row's topic unless ``topic`` is set, and its partition.
+
+    A null ``partition`` leaves the choice to the producer; so does a frame without that column.
+    """
+    types = dict(df.dtypes)
+    payload = [F.col(c).cast("binary" if types[c] == "binary" else "string").alias(c) for c in ("key", "value")]
+    routing = [c for c in ("topic", "partition") if c in df.columns and (c == "partition" or topic is None)]
+    return df.select(*payload, *routing)
+
+
+def read_stream(
+    spark: SparkSession, servers: str, topics: Sequence[str], start="earliest", options: Mapping | None = None, binary: bool = False
+) -> DataFrame:
+    """A record stream of one or more topics; ``binary`` keeps key and value as bytes."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
@@ -43,21 +62,13 @@ def read_stream(spark: SparkSession, servers: str, topics: Sequence[str], start=
     )
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    df = reader.load()
-    return df.select(
-        F.col("key").cast("string"), F.col("value").cast("string"), "topic", "partition", "offset", "timestamp"
-    )
+    return incoming(reader.load(), binary)
 
 
 def write_stream(df: DataFrame, servers: str, checkpoint: str, topic: str | None = None, acks: str = "all") -> StreamingQuery:
     """Append a record stream to a topic (or to each row's ``topic`` column), fully acknowledged."""
-    out = df.select(
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
-        *([F.col("topic")] if topic is None and "topic" in df.columns else []),
-    )
     w = (
-        out.writeStream.format("kafka")
+        outgoing(df, topic).writeStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("kafka.acks", acks)
         .option("checkpointLocation", checkpoint)

@@ -66,6 +66,29 @@ def test_scale_conf_sizes_partitions():
     assert small["spark.sql.shuffle.partitions"] == "16"
 
 
+def test_kafka_columns_keep_bytes_and_partition(spark):
+    df = spark.sql("select cast('k' as binary) key, X'00FF' value, 't' topic, 3 partition, 5L offset, timestamp'2024-01-01' timestamp")
+    assert dict(kafka.incoming(df).dtypes)["value"] == "string"
+    assert kafka.incoming(df, binary=True).first()["value"] == b"\x00\xff"
+    assert tuple(kafka.outgoing(df).first()) == (b"k", b"\x00\xff", "t", 3)
+    assert kafka.outgoing(df.withColumn("value", F.lit(7)), "other").dtypes == [("key", "binary"), ("value", "string"), ("partition", "int")]
+
+
+def test_read_text_files_in_splits(spark, tmp_path):
+    from keyrail.plans.ingest import read_text_files
+
+    lines = [f"line {i}" * (i % 5) + "\r" * (i % 2) for i in range(3000)]
+    (tmp_path / "a.txt").write_bytes("\n".join(lines).encode())
+    (tmp_path / "b.txt").write_bytes(b"one\n\ntwo\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        got = sorted((r.file[-5:], r.line_no, r.line) for r in read_text_files(spark, str(tmp_path)).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [("a.txt", i + 1, x) for i, x in enumerate(lines)] + [("b.txt", 1, "one"), ("b.txt", 2, ""), ("b.txt", 3, "two")]
+
+
 def test_read_text_files_numbers_lines(spark):
     import os
 
