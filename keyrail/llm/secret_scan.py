@@ -24,7 +24,8 @@ from keyrail.llm.tables import keep
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-LONG_TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+#: At least 20 characters with the padding. "=" belongs to a token only at its end; elsewhere it parts a name from its value.
+LONG_TOKEN = r"(?=[A-Za-z0-9+/_=-]{20})(?:[A-Za-z0-9+/_-]++=++(?![A-Za-z0-9+/_-])|[A-Za-z0-9+/_-]{20,})"
 LEAST_VALUE = 8
 #: Kinds of span, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
