@@ -35,6 +35,7 @@ LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ
 ENCODINGS = {
     "hex": (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", DIGITS + "abcdef"),
     "lower": (r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$", DIGITS + LOWER),
+    "upper hex": (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", DIGITS + "ABCDEF"),
     "upper": (r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", DIGITS + UPPER),
     "base64": (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[0-9A-Za-z+/]+=*$", UPPER + LOWER + DIGITS + "+/"),
     "base64url": (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[0-9A-Za-z_-]+=*$", UPPER + LOWER + DIGITS + "-_"),
@@ -143,7 +144,7 @@ def discard_limits(docs: DataFrame, rate: float = 0.05) -> dict[str, float]:
 
     ``rate`` bounds the expected share of random tokens among the discarded
     ones. All texts count. The driver receives one number per class: there are
-    five encodings, and one length class per power of two.
+    six encodings, and one length class per power of two.
     """
     tokens = _candidates(docs.select(F.coalesce("text", F.lit("")).alias("text"))).select(F.explode("tested.test").alias("test")).filter("test is not null")
     step = F.floor(-F.log10(F.greatest("test.p", F.lit(1e-30))) * STEPS).alias("step")
