@@ -134,21 +134,20 @@ def similar_pairs(ids: list[int], lines: list[str], similarity: float) -> list[t
     return links
 
 
-def fuzzy_lines(docs: DataFrame, similarity: float = 0.8, least_characters: int = 20) -> DataFrame:
+def fuzzy_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Every line of every text: ``doc_id``, ``line_no`` (from 0), ``kind`` and ``kept``.
 
     Lines end at line feeds. Two lines are similar if their character shingles
     have a Jaccard similarity of ``similarity`` or more, or if they are equal.
     ``kind`` is the same for all lines that similar ones connect; only the first
-    of them, by ``doc_id`` and ``line_no``, is kept. Lines under
-    ``least_characters`` characters are kept and have no kind; so are the empty
-    lines of null and empty texts. Rows without a ``doc_id`` come last. Rows that
-    repeat a ``doc_id`` and line number are kept alike.
+    of them, by ``doc_id`` and ``line_no``, is kept. Empty lines are kept and have
+    no kind, also those of null and empty texts. Rows without a ``doc_id`` come
+    last. Rows that repeat a ``doc_id`` and line number are kept alike.
     """
     lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
-    long = F.length("line") >= least_characters
+    filled = F.col("line") != ""
     position = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line_no")
-    different = lines.filter(long).groupBy("line").agg(F.min(position).alias("first"))
+    different = lines.filter(filled).groupBy("line").agg(F.min(position).alias("first"))
     different = keep(different.select(F.xxhash64("line").alias("id"), "line", "first", _bands(1)("line").alias("bands")), "different-lines")
     found = connected_components(line_links(different, similarity)).withColumnRenamed("node", "id")
     kinds = different.select("id", "first").join(found, "id", "left").select("id", "first", F.coalesce("component", "id").alias("kind"))
@@ -156,11 +155,11 @@ def fuzzy_lines(docs: DataFrame, similarity: float = 0.8, least_characters: int
     firsts = kinds.groupBy("kind").agg(F.min("first").alias("first"))
     # Both sides of the next join come from a scan, so Spark can split the lines that recur most.
     named = keep(kinds.select("id", "kind").join(firsts, "kind"), "named-lines")
-    all_lines = lines.select("doc_id", "line_no", F.when(long, F.xxhash64("line")).alias("id"))
+    all_lines = lines.select("doc_id", "line_no", F.when(filled, F.xxhash64("line")).alias("id"))
     judged = all_lines.filter("id is not null").join(named, "id")
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("line_no") == F.col("first.line_no"))
-    short = all_lines.filter("id is null").select("doc_id", "line_no", F.lit(None).cast("long").alias("kind"), F.lit(True).alias("kept"))
-    return judged.select("doc_id", "line_no", "kind", is_first.alias("kept")).unionByName(short)
+    empty = all_lines.filter("id is null").select("doc_id", "line_no", F.lit(None).cast("long").alias("kind"), F.lit(True).alias("kept"))
+    return judged.select("doc_id", "line_no", "kind", is_first.alias("kept")).unionByName(empty)
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
