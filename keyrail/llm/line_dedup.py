@@ -20,8 +20,8 @@ from keyrail.llm.components import connected_components
 from keyrail.llm.tables import keep
 from keyrail.llm.tokens import MULTIPLIER, mixed, powers
 
-#: Characters in a shingle; long enough that unrelated lines share next to none.
-SHINGLE = 8
+#: Characters in a shingle; few, as each changed character costs a line so many of its shingles.
+SHINGLE = 4
 #: Lines with a similarity of 0.8 share at least one of 8 bands of 3 bins with a probability of 0.997.
 BANDS, BAND_BINS = 8, 3
 BINS = BANDS * BAND_BINS
