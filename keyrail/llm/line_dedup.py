@@ -10,14 +10,16 @@ stays.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from keyrail.llm.components import connected_components
-from keyrail.llm.tables import keep
+from keyrail.llm.tables import keep, shared_join
 from keyrail.llm.tokens import MULTIPLIER, mixed, powers
 
 #: Characters in a shingle; few, as each changed character costs a line so many of its shingles.
@@ -26,8 +28,10 @@ SHINGLE = 4
 BANDS, BAND_BINS = 8, 3
 BINS = BANDS * BAND_BINS
 EMPTY = np.uint64(2**64 - 1)
-#: Groups of more lines are split by the bands of a second signature.
+#: About so many lines are brought together in one task; larger groups are linked without that.
 MOST_TOGETHER = 5_000
+#: So many lines in turn stand for a large group, and what they leave is split again so often.
+TURNS, SPLITS = 6, 3
 GROUP_CHARACTERS = 500_000
 
 
@@ -102,9 +106,15 @@ def _shared_groups(grouped: DataFrame) -> DataFrame:
 def line_links(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Links ``a``, ``b`` between the ids of similar lines (``id``, ``line``, ``bands`` of the line; all different)."""
     groups = keep(_shared_groups(lines.select("id", F.explode("bands").alias("key"))), "line-groups")
-    texts = groups.join(lines.select("id", "line"), "id")
-    crowded = texts.filter(F.col("n") > MOST_TOGETHER).select("id", "line", "key", F.explode(_bands(2)("line")).alias("second"))
-    parts = texts.filter(F.col("n") <= MOST_TOGETHER).select("key", "id", "line").unionByName(crowded.select(F.xxhash64("key", "second").alias("key"), "id", "line"))
+    texts = groups.join(lines.select("id", "line"), "id").select("key", "id", "line", "n")
+    links = _links_together(texts.filter(F.col("n") <= MOST_TOGETHER), similarity)
+    if groups.filter(F.col("n") > MOST_TOGETHER).isEmpty():
+        return links
+    return links.unionByName(_crowded_links(texts.filter(F.col("n") > MOST_TOGETHER), similarity, SPLITS))
+
+
+def _links_together(parts: DataFrame, similarity: float) -> DataFrame:
+    """Links within each ``key``, whose lines are brought together."""
     together = parts.groupBy("key").agg(F.collect_list(F.struct("id", "line")).alias("members")).filter(F.size("members") > 1)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,10 +125,84 @@ def line_links(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     return together.select("members").mapInArrow(link, "a long, b long")
 
 
+def _crowded_links(rows: DataFrame, similarity: float, splits: int) -> DataFrame:
+    """Links that join what similar lines reach within large groups (``key``, ``id``, ``line``, size ``n``).
+
+    One line stands for its group, and the lines similar to it are linked to it.
+    Some of these then stand for the group in turn, which soon reaches nearly all
+    lines of one template. The lines left over form a smaller group. They may
+    still be similar to a linked line, so they meet those in blocks. Only lines
+    whose similarity to each that stood for the group is under
+    2 * ``similarity`` - 1 need not: by the triangle inequality of the Jaccard
+    distance they are similar to none of the linked lines.
+    """
+    if not splits:
+        return _links_together(_blocks(rows, _half_blocks("n")), similarity)
+    rest, linked, links = keep(rows.withColumn("nearest", F.lit(0.0)), "crowded-lines"), None, []
+    for turn in range(TURNS):
+        # Ids are hashes, so the least one after a change of bits is a random line.
+        salt = F.xxhash64(F.lit(turn))
+        pool = rest if linked is None else linked
+        chosen = pool.groupBy("key").agg(F.min(F.col("id").bitwiseXOR(salt)).alias("id")).select("key", F.col("id").bitwiseXOR(salt).alias("id"))
+        models = pool.join(chosen, ["key", "id"]).select("key", F.col("id").alias("model_id"), F.col("line").alias("model"))
+        compared = keep(shared_join(rest, models, ["key"], "id").withColumn("now", _resemblance("line", "model")).drop("model"), "compared-lines")
+        reached = compared.filter(F.col("now") >= similarity)
+        links.append(reached.select(F.col("model_id").alias("a"), F.col("id").alias("b")))
+        linked = reached.select("key", "id", "line") if linked is None else linked.unionByName(reached.select("key", "id", "line"))
+        rest = compared.filter(F.col("now") < similarity).select("key", "id", "line", "n", F.greatest("nearest", "now").alias("nearest"))
+        if rest.isEmpty():
+            return reduce(DataFrame.unionByName, links)
+    near = rest.filter(F.col("nearest") >= 2 * similarity - 1 - 1e-9)
+    links.append(_links_together(_facing_blocks(linked, near), similarity))
+    left = keep(shared_join(rest.select("key", "id", "line"), rest.groupBy("key").agg(F.count("*").alias("n")), ["key"], "id"), "left-lines")
+    links.append(_links_together(left.filter(F.col("n") <= MOST_TOGETHER), similarity))
+    crowded = left.filter(F.col("n") > MOST_TOGETHER)
+    if not crowded.isEmpty():
+        links.append(_crowded_links(crowded, similarity, splits - 1))
+    return reduce(DataFrame.unionByName, links)
+
+
+def _half_blocks(size: str) -> Column:
+    """Number of blocks of which two can be brought together."""
+    return F.ceil(F.col(size) * 2 / MOST_TOGETHER).cast("int")
+
+
+def _blocks(rows: DataFrame, blocks: Column) -> DataFrame:
+    """The rows dealt into blocks and repeated, so that any two blocks of a ``key`` meet under a new one."""
+    dealt = rows.withColumn("own", F.pmod("id", blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return dealt.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "id", "line")
+
+
+def _facing_blocks(some: DataFrame, others: DataFrame) -> DataFrame:
+    """The same for two tables, where each block of one meets each of the other."""
+    sizes = [rows.groupBy("key").agg(F.count("*").alias(n)).select("key", _half_blocks(n).alias(n)) for rows, n in ((some, "n_some"), (others, "n_others"))]
+    sizes = sizes[0].join(sizes[1], "key")
+
+    def dealt(rows: DataFrame, own: str, facing: str) -> DataFrame:
+        rows = shared_join(rows.select("key", "id", "line"), sizes, ["key"], "id")
+        return rows.withColumn(own, F.pmod("id", F.col(own))).withColumn(facing, F.explode(F.sequence(F.lit(0), F.col(facing) - 1)))
+
+    both = dealt(some, "n_some", "n_others").unionByName(dealt(others, "n_others", "n_some"))
+    return both.select(F.xxhash64("key", F.col("n_some").cast("int"), F.col("n_others").cast("int")).alias("key"), "id", "line")
+
+
+def _shingle_sets(lines: list[str]) -> list[frozenset[int]]:
+    hashes, counts = shingles_of(lines)
+    return [frozenset(part.tolist()) for part in np.split(hashes, np.cumsum(counts)[:-1])]
+
+
+@F.arrow_udf(DoubleType())
+def _resemblance(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Jaccard similarity of the shingles of two lines; the second ones recur."""
+    for lines, models in batches:
+        sets = {model: _shingle_sets([model])[0] for model in set(models.to_pylist())}
+        own = (found for group in _groups(lines.to_pylist()) for found in _shingle_sets(group))
+        yield pa.array([len(a & sets[m]) / len(a | sets[m]) for a, m in zip(own, models.to_pylist(), strict=True)], pa.float64())
+
+
 def similar_pairs(ids: list[int], lines: list[str], similarity: float) -> list[tuple[int, int]]:
     """Links that join what similar lines reach within a group; a line already reached is not compared again."""
-    hashes, counts = shingles_of(lines)
-    sets = [frozenset(part.tolist()) for part in np.split(hashes, np.cumsum(counts)[:-1])]
+    sets = _shingle_sets(lines)
     links, left, waiting = [], list(range(len(ids))), []
     while left or waiting:
         one = waiting.pop() if waiting else left.pop()
