@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyrail.llm import best_fit, byte_bpe, exact_dedup, line_dedup, ngram_model, secret_scan, simhash, toxicity, two_fit
+from keyrail.llm import best_fit, byte_bpe, exact_dedup, line_dedup, ngram_model, personal_data, ranked_search, secret_scan, simhash, toxicity, two_fit
+from keyrail.llm.spans import listed
 from keyrail.llm.tables import crc_remainder, documents, identified_text
 
 
@@ -88,3 +89,20 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = toxicity.toxicity_score(toxicity.learn_stems(docs, labels))
     scored = docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item."""
+    return ranked_search.search(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and places of the personal data in every document."""
+    found = personal_data.find_personal_data(documents(spark, tables_dir)).select("row.doc_id", "spans")
+    known = F.filter("spans", lambda x: x["kind"].isin(*personal_data.CERTAIN))
+    return found.select(
+        "doc_id",
+        *((F.size("spans") - F.size(F.array_remove(F.transform("spans", lambda x: x["kind"]), kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.CERTAIN),
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
