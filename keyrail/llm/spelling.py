@@ -1,13 +1,13 @@
 """Spelling variants: words one edit apart, found by walking a trie of all words, and the form each one stands for.
 
-The trie is a table of edges (node, letter); a node is named by the letters that
-lead to it. A state of the walk is a word, how many of its letters are used, and
-the node reached. Each word walks along itself for the first half of its
-letters. From there on it may at any point take another letter than its own, or
-one more. After that edit it must go on by its own letters, and where it ends on
-a whole word, the two are near. The same walk over the reversed words finds the
-edits in the first half. So no state ever branches near the root, where nearly
-every letter leads on.
+The trie is a table of edges; a node is named by the letters that lead to it. A
+state of the walk is a word, how many of its letters are used, and the node
+reached. Each word walks along itself for the first half of its letters. From
+there on it may at any point take another letter than its own, or one more. After
+that edit it must go on by its own letters, and where it ends on a whole word,
+the two are near. The same walk over the reversed words finds the edits in the
+first half. So no state ever branches near the root, where nearly every letter
+leads on.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyrail.llm.tables import keep, shared_join
+from keyrail.llm.tables import keep
 
 #: Runs of letters of the western European alphabets.
 RUNS = r"[A-Za-zÀ-ÿ]+"
@@ -34,18 +34,22 @@ def _walk(words: DataFrame, shortest: int, longest: int) -> DataFrame:
     """Pairs ``word``, ``near`` where ``near`` has one letter replaced or added in the second half of ``word``."""
     depths = F.explode(F.sequence(F.lit(shortest // 2), F.length("word"))).alias("used")
     steps = words.select("word", depths).withColumn("node", F.expr("left(word, used)"))
-    trie = keep(steps.select("node", F.expr("substr(word, used + 1, 1)").alias("letter")).distinct(), "word-trie")
-    own = F.expr("substr(word, used + 1, 1)")
-    branched = shared_join(steps.filter("used >= length(word) div 2"), trie.filter("letter <> ''"), ["node"], "word")
-    # The letter taken replaces the word's own one, or comes before it.
-    taken = F.when((own == "") | (own == F.col("letter")), F.array("used")).otherwise(F.array("used", F.col("used") + 1))
-    states = branched.select("word", F.concat("node", "letter").alias("node"), F.explode(taken).alias("used"))
-    nodes, stride = trie.select("node").distinct(), 1
-    # Each level of the walk follows twice as many edges as the one before.
-    while stride <= longest:
-        states = states.select("word", F.expr(f"concat(node, substr(word, used + 1, {stride}))").alias("node"), (F.col("used") + stride).alias("used"))
-        states, stride = states.join(nodes, "node", "left_semi"), 2 * stride
-    return states.select("word", F.col("node").alias("near")).join(words.select(F.col("word").alias("near")), "near", "left_semi")
+    # An edge is known by its letter and the two that follow; fewer follow only where a word ends.
+    edges = steps.select("node", F.expr("substr(word, used + 1, 1)").alias("letter"), F.expr("substr(word, used + 2, 2)").alias("then"))
+    edges = edges.filter("letter <> ''").distinct()
+    # The letter taken comes before the word's own next one (skipped 0) or replaces it (skipped 1).
+    skipped = F.explode(F.expr("if(used < length(word), array(0, 1), array(0))")).alias("skipped")
+    states = steps.filter("used >= length(word) div 2").select("word", "node", "used", skipped)
+    states = states.withColumn("then", F.expr("substr(word, used + skipped + 1, 2)")).join(edges, ["node", "then"])
+    states = states.filter("skipped = 0 or letter <> substr(word, used + 1, 1)")
+    states = states.select("word", F.concat("node", "letter", "then").alias("node"), F.expr("used + skipped + 2").alias("used"))
+    nodes, reach = steps.select("node"), 8
+    # Each level of the walk follows more edges than the one before; the last one must end on a word.
+    while reach < longest - longest // 2:
+        states = states.select("word", F.expr(f"concat(node, substr(word, used + 1, {reach}))").alias("node"), (F.col("used") + reach).alias("used"))
+        states, reach = states.join(nodes, "node", "left_semi"), 4 * reach
+    ended = states.select("word", F.expr("concat(node, substr(word, used + 1))").alias("near"))
+    return ended.join(words.select(F.col("word").alias("near")), "near", "left_semi").select("word", "near")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -55,8 +59,10 @@ def near_words(words: DataFrame) -> DataFrame:
         return words.select("word", F.col("word").alias("near"))
     forward = _walk(words.select("word"), *sizes)
     backward = _walk(words.select(F.reverse("word").alias("word")), *sizes).select(F.reverse("word").alias("word"), F.reverse("near").alias("near"))
-    found = forward.unionByName(backward)
-    return found.unionByName(found.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
+    found = forward.unionByName(backward).distinct()
+    # Replaced letters are found from both words, added ones from the shorter.
+    added = found.filter(F.length("near") > F.length("word"))
+    return found.unionByName(added.select(F.col("near").alias("word"), F.col("word").alias("near")))
 
 
 def spelling_variants(words: DataFrame, least_length: int = 6, least_count: int = 5, times: int = 5) -> DataFrame:
