@@ -9,12 +9,13 @@ stays.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -22,10 +23,13 @@ from keyrail.llm.components import connected_components
 from keyrail.llm.tables import keep, shared_join
 from keyrail.llm.tokens import MULTIPLIER, mixed, powers
 
-#: Characters in a shingle; few, as each changed character costs a line so many of its shingles.
-SHINGLE = 4
-#: Lines with a similarity of 0.8 share at least one of 8 bands of 3 bins with a probability of 0.997.
-BANDS, BAND_BINS = 8, 3
+#: Characters in a shingle of lines under 160 characters and of lines of 128 or more. Each changed character costs a
+#: line so many of its shingles, which short lines can't afford; long lines share many short shingles by chance.
+#: Lines whose length lies in both ranges are compared either way, so lines of similar length always have a way in common.
+SHINGLES = (4, 8)
+MOST_SHORT, LEAST_LONG = 159, 128
+#: Lines with a similarity of 0.8 share at least one of 10 bands of 4 bins with a probability of 0.995.
+BANDS, BAND_BINS = 10, 4
 BINS = BANDS * BAND_BINS
 EMPTY = np.uint64(2**64 - 1)
 #: About so many lines are brought together in one task; larger groups are linked without that.
@@ -35,9 +39,9 @@ TURNS, SPLITS = 6, 3
 GROUP_CHARACTERS = 500_000
 
 
-def shingles_of(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def shingles_of(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all character shingles of the lines, and the number of each line's. A shorter line is one shingle."""
-    padded = [line if len(line) >= SHINGLE else line.ljust(SHINGLE, "\0") for line in lines]
+    padded = [line if len(line) >= size else line.ljust(size, "\0") for line in lines]
     sizes = np.array([len(line) for line in padded], np.int64)
     codes = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     up, down = powers(len(codes) + 1)
@@ -45,10 +49,10 @@ def shingles_of(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * up[: len(codes)])])
     inside = np.ones(len(codes), bool)
     ends = np.cumsum(sizes)
-    for k in range(1, SHINGLE):
+    for k in range(1, size):
         inside[ends - k] = False
     starts = np.flatnonzero(inside)
-    return mixed((sums[starts + SHINGLE] - sums[starts]) * down[starts]), sizes - SHINGLE + 1
+    return mixed((sums[starts + size] - sums[starts]) * down[starts]), sizes - size + 1
 
 
 def _groups(lines: list[str]) -> Iterator[list[str]]:
@@ -64,48 +68,63 @@ def _groups(lines: list[str]) -> Iterator[list[str]]:
         yield group
 
 
-def band_keys(lines: list[str], seed: int) -> np.ndarray:
-    """One key per line and band; lines that agree in a band's bins have the same key there."""
-    hashes, counts = shingles_of(lines)
-    hashes = mixed(hashes + np.uint64(seed))
+def band_keys(lines: list[str], way: int) -> np.ndarray:
+    """One key per line and band; lines that agree in a band's bins have the same key there. Its last bit is the ``way`` of comparison."""
+    hashes, counts = shingles_of(lines, SHINGLES[way])
     bins = np.full(len(lines) * BINS, EMPTY)
     cells = np.repeat(np.arange(len(lines)), counts) * BINS + ((hashes >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32)).astype(np.int64)
     np.minimum.at(bins, cells, hashes & np.uint64(0xFFFFFFFF))
     bins = bins.reshape(-1, BINS)
     # An empty bin takes the value of the next one that has any, marked by the distance.
-    filled = bins.copy()
-    for step in range(1, BINS):
-        empty = filled == EMPTY
-        if not empty.any():
-            break
-        moved = np.roll(bins, -step, axis=1)
-        filled[empty] = np.where(moved == EMPTY, EMPTY, moved + np.uint64(step << 32))[empty]
+    place = np.where(bins == EMPTY, 2 * BINS, np.arange(BINS))
+    turned = np.concatenate([place, place + BINS], axis=1)
+    source = np.minimum.accumulate(turned[:, ::-1], axis=1)[:, :BINS - 1 : -1]
+    filled = np.take_along_axis(bins, source % BINS, axis=1) + ((source - np.arange(BINS)).astype(np.uint64) << np.uint64(32))
     bands, keys = filled.reshape(-1, BANDS, BAND_BINS), np.arange(BANDS, dtype=np.uint64)
     for k in range(BAND_BINS):
         keys = mixed(keys * MULTIPLIER + bands[:, :, k])
-    return keys.view(np.int64)
+    return (keys & ~np.uint64(1) | np.uint64(way)).view(np.int64)
 
 
-def _bands(seed: int) -> Callable[[Column], Column]:
-    @F.arrow_udf("array<long>")
-    def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lines in batches:
-            found = np.concatenate([band_keys(group, seed) for group in _groups(lines.to_pylist())] or [np.zeros((0, BANDS), np.int64)])
-            yield pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * BANDS, pa.int32()), pa.array(found.ravel()))
+def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of all lines (``id``, ``line``), one row each."""
+    for batch in batches:
+        ids, lengths = batch["id"].to_numpy(), pc.utf8_length(batch["line"]).to_numpy()
+        for way, chosen in enumerate((lengths <= MOST_SHORT, lengths >= LEAST_LONG)):
+            lines, at = batch["line"].filter(pa.array(chosen)).to_pylist(), 0
+            for group in _groups(lines):
+                keys = band_keys(group, way)
+                own = ids[chosen][at : at + len(group)]
+                at += len(group)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(own, BANDS))], ["key", "id"])
 
-    return keys
+
+def _way(key: Column) -> Column:
+    return key.bitwiseAND(1).cast("int")
+
+
+def _new_key(key: str, *parts: Column) -> Column:
+    """A key for a part of a group; lines are compared there in the same way."""
+    return F.xxhash64(key, *parts).bitwiseAND(-2).bitwiseOR(_way(F.col(key)).cast("long"))
 
 
 def _shared_groups(grouped: DataFrame) -> DataFrame:
-    """Rows (``key``, ``id``) whose group has several lines; of groups with the same lines one is left."""
-    members = grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("all")).filter("n > 1")
-    chosen = members.groupBy("n", "least", "all").agg(F.min("key").alias("key")).select("key", "n")
-    return grouped.join(chosen, "key")
+    """Rows (``key``, ``id``, group size ``n``) whose group has several lines; of groups with the same lines one is left."""
+    group = Window.partitionBy("key")
+    members = grouped.select("key", "id", *(f.over(group).alias(c) for c, f in (("n", F.count("*")), ("least", F.min("id")), ("all", F.bit_xor(F.xxhash64("id"))))))
+    members = keep(members.filter("n > 1"), "line-groups")
+    chosen = members.filter("id = least").groupBy("n", "least", "all").agg(F.min("key").alias("key")).select("key")
+    return members.select("key", "id", "n").join(chosen, "key", "left_semi")
 
 
 def line_links(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Links ``a``, ``b`` between the ids of similar lines (``id``, ``line``, ``bands`` of the line; all different)."""
-    groups = keep(_shared_groups(lines.select("id", F.explode("bands").alias("key"))), "line-groups")
+    """Links ``a``, ``b`` between the ids of similar lines (``id``, ``line``; all different)."""
+    return group_links(lines.select("id", "line").mapInArrow(_banded, "key long, id long"), lines, similarity)
+
+
+def group_links(grouped: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Links between similar lines that share a group (``key``, ``id``)."""
+    groups = keep(_shared_groups(grouped), "line-groups")
     texts = groups.join(lines.select("id", "line"), "id").select("key", "id", "line", "n")
     links = _links_together(texts.filter(F.col("n") <= MOST_TOGETHER), similarity)
     if groups.filter(F.col("n") > MOST_TOGETHER).isEmpty():
@@ -116,13 +135,15 @@ def line_links(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
 def _links_together(parts: DataFrame, similarity: float) -> DataFrame:
     """Links within each ``key``, whose lines are brought together."""
     together = parts.groupBy("key").agg(F.collect_list(F.struct("id", "line")).alias("members")).filter(F.size("members") > 1)
+    together = together.select(_way(F.col("key")).alias("way"), "members")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [pair for members in batch["members"] for pair in similar_pairs(members.values.field("id").to_pylist(), members.values.field("line").to_pylist(), similarity)]
+            groups = ((members.values.field("id").to_pylist(), members.values.field("line").to_pylist(), way) for members, way in zip(batch["members"], batch["way"].to_pylist()))
+            pairs = [pair for ids, lines, way in groups for pair in similar_pairs(ids, lines, similarity, SHINGLES[way])]
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    return together.select("members").mapInArrow(link, "a long, b long")
+    return together.mapInArrow(link, "a long, b long")
 
 
 def _crowded_links(rows: DataFrame, similarity: float, splits: int) -> DataFrame:
@@ -145,7 +166,7 @@ def _crowded_links(rows: DataFrame, similarity: float, splits: int) -> DataFrame
         pool = rest if linked is None else linked
         chosen = pool.groupBy("key").agg(F.min(F.col("id").bitwiseXOR(salt)).alias("id")).select("key", F.col("id").bitwiseXOR(salt).alias("id"))
         models = pool.join(chosen, ["key", "id"]).select("key", F.col("id").alias("model_id"), F.col("line").alias("model"))
-        compared = keep(shared_join(rest, models, ["key"], "id").withColumn("now", _resemblance("line", "model")).drop("model"), "compared-lines")
+        compared = keep(shared_join(rest, models, ["key"], "id").withColumn("now", _resemblance("line", "model", _way(F.col("key")))).drop("model"), "compared-lines")
         reached = compared.filter(F.col("now") >= similarity)
         links.append(reached.select(F.col("model_id").alias("a"), F.col("id").alias("b")))
         linked = reached.select("key", "id", "line") if linked is None else linked.unionByName(reached.select("key", "id", "line"))
@@ -170,7 +191,7 @@ def _half_blocks(size: str) -> Column:
 def _blocks(rows: DataFrame, blocks: Column) -> DataFrame:
     """The rows dealt into blocks and repeated, so that any two blocks of a ``key`` meet under a new one."""
     dealt = rows.withColumn("own", F.pmod("id", blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return dealt.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "id", "line")
+    return dealt.select(_new_key("key", F.least("own", "other"), F.greatest("own", "other")).alias("key"), "id", "line")
 
 
 def _facing_blocks(some: DataFrame, others: DataFrame) -> DataFrame:
@@ -183,26 +204,27 @@ def _facing_blocks(some: DataFrame, others: DataFrame) -> DataFrame:
         return rows.withColumn(own, F.pmod("id", F.col(own))).withColumn(facing, F.explode(F.sequence(F.lit(0), F.col(facing) - 1)))
 
     both = dealt(some, "n_some", "n_others").unionByName(dealt(others, "n_others", "n_some"))
-    return both.select(F.xxhash64("key", F.col("n_some").cast("int"), F.col("n_others").cast("int")).alias("key"), "id", "line")
+    return both.select(_new_key("key", F.col("n_some").cast("int"), F.col("n_others").cast("int")).alias("key"), "id", "line")
 
 
-def _shingle_sets(lines: list[str]) -> list[frozenset[int]]:
-    hashes, counts = shingles_of(lines)
+def _shingle_sets(lines: list[str], size: int) -> list[frozenset[int]]:
+    hashes, counts = shingles_of(lines, size)
     return [frozenset(part.tolist()) for part in np.split(hashes, np.cumsum(counts)[:-1])]
 
 
 @F.arrow_udf(DoubleType())
-def _resemblance(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _resemblance(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Jaccard similarity of the shingles of two lines; the second ones recur."""
-    for lines, models in batches:
-        sets = {model: _shingle_sets([model])[0] for model in set(models.to_pylist())}
-        own = (found for group in _groups(lines.to_pylist()) for found in _shingle_sets(group))
-        yield pa.array([len(a & sets[m]) / len(a | sets[m]) for a, m in zip(own, models.to_pylist(), strict=True)], pa.float64())
+    for lines, models, ways in batches:
+        recurring = list(zip(models.to_pylist(), ways.to_pylist()))
+        sets = {(model, way): _shingle_sets([model], SHINGLES[way])[0] for model, way in set(recurring)}
+        own = (_shingle_sets([line], SHINGLES[way])[0] for line, (_, way) in zip(lines.to_pylist(), recurring))
+        yield pa.array([len(a & sets[m]) / len(a | sets[m]) for a, m in zip(own, recurring, strict=True)], pa.float64())
 
 
-def similar_pairs(ids: list[int], lines: list[str], similarity: float) -> list[tuple[int, int]]:
+def similar_pairs(ids: list[int], lines: list[str], similarity: float, size: int) -> list[tuple[int, int]]:
     """Links that join what similar lines reach within a group; a line already reached is not compared again."""
-    sets = _shingle_sets(lines)
+    sets = _shingle_sets(lines, size)
     links, left, waiting = [], list(range(len(ids))), []
     while left or waiting:
         one = waiting.pop() if waiting else left.pop()
@@ -222,7 +244,8 @@ def fuzzy_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Every line of every text: ``doc_id``, ``line_no`` (from 0), ``kind`` and ``kept``.
 
     Lines end at line feeds. Two lines are similar if their character shingles
-    have a Jaccard similarity of ``similarity`` or more, or if they are equal.
+    have a Jaccard similarity of ``similarity`` or more, or if they are equal;
+    long lines are compared by longer shingles (``SHINGLES``).
     ``kind`` is the same for all lines that similar ones connect; only the first
     of them, by ``doc_id`` and ``line_no``, is kept. Empty lines are kept and have
     no kind, also those of null and empty texts. Rows without a ``doc_id`` come
@@ -232,7 +255,7 @@ def fuzzy_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     filled = F.col("line") != ""
     position = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line_no")
     different = lines.filter(filled).groupBy("line").agg(F.min(position).alias("first"))
-    different = keep(different.select(F.xxhash64("line").alias("id"), "line", "first", _bands(1)("line").alias("bands")), "different-lines")
+    different = keep(different.select(F.xxhash64("line").alias("id"), "line", "first"), "different-lines")
     found = connected_components(line_links(different, similarity)).withColumnRenamed("node", "id")
     kinds = different.select("id", "first").join(found, "id", "left").select("id", "first", F.coalesce("component", "id").alias("kind"))
     kinds = keep(kinds, "line-kinds")

@@ -31,7 +31,7 @@ from keyrail.llm.tokens import MULTIPLIER, mixed, word_hashes
 #: Stands for the end of a text and for what precedes its first word.
 END = np.uint64(1)
 #: Words in a block; bytes of text for each segment of the filter.
-BLOCK_WORDS, SEGMENT_BYTES = 4_000_000, 32 << 20
+BLOCK_WORDS, SEGMENT_BYTES = 1_500_000, 32 << 20
 BITS, PROBES = 12, 8
 #: Contexts are grouped by the binary logarithm of their count.
 CONTEXTS = 40
@@ -63,9 +63,16 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return mixed(before * MULTIPLIER + words)
 
 
-def _cuts(hashes: np.ndarray, segments: int) -> np.ndarray:
-    """Where each segment begins in sorted hashes: segments are equal ranges of the upper 32 bits."""
-    return np.searchsorted((hashes >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32), np.arange(segments + 1))
+def _by_segment(words: np.ndarray, pairs: np.ndarray, segments: int) -> Iterator[tuple[int, slice, slice]]:
+    """Where each segment's share of sorted words and pairs lies: segments are equal ranges of the upper 32 bits.
+
+    Only segments with a share are listed, so the work doesn't grow with their number.
+    """
+    owners = [(hashes >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32) for hashes in (words, pairs)]
+    present = np.union1d(*owners)
+    cuts = [np.searchsorted(own, present, side).tolist() for own in owners for side in ("left", "right")]
+    for segment, a, b, c, d in zip(present.tolist(), *cuts):
+        yield segment, slice(a, b), slice(c, d)
 
 
 def _low(hashes: np.ndarray) -> np.ndarray:
@@ -110,12 +117,8 @@ def train(docs: DataFrame, segments: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, words in _blocks(batches):
             (w, n), (p, m) = np.unique(words, return_counts=True), np.unique(_pairs(words), return_counts=True)
-            a, b = _cuts(w, segments), _cuts(p, segments)
-            rows = (
-                (s, w[a[s] : a[s + 1]].tobytes(), n[a[s] : a[s + 1]].astype("<u4").tobytes(), _low(p[b[s] : b[s + 1]]).tobytes(), m[b[s] : b[s + 1]].astype("<u4").tobytes())
-                for s in range(segments)
-            )
-            yield _record(counted, [r for r in rows if r[1] or r[3]])
+            rows = [(s, w[a].tobytes(), n[a].astype("<u4").tobytes(), _low(p[b]).tobytes(), m[b].astype("<u4").tobytes()) for s, a, b in _by_segment(w, p, segments)]
+            yield _record(counted, rows)
 
     def merge(table: pa.Table) -> pa.Table:
         def summed(keys: str, counts: str, kind: str) -> tuple[np.ndarray, np.ndarray]:
@@ -209,9 +212,7 @@ def _answers(blocks: DataFrame, model: DataFrame, segments: int) -> DataFrame:
             for block, stored, places in zip(*(batch[c].to_pylist() for c in ("block", "words", "places"))):
                 words, sequence = _sequence(stored, places)
                 pairs, words = np.unique(_pairs(words[sequence])), np.sort(words)
-                a, b = _cuts(words, segments), _cuts(pairs, segments)
-                rows = ((s, block, words[a[s] : a[s + 1]].tobytes(), _low(pairs[b[s] : b[s + 1]]).tobytes()) for s in range(segments))
-                yield _record(asked, [r for r in rows if r[2] or r[3]])
+                yield _record(asked, [(s, block, words[a].tobytes(), _low(pairs[b]).tobytes()) for s, a, b in _by_segment(words, pairs, segments)])
 
     def answer(questions: pa.Table, own: pa.Table) -> pa.Table:
         known = own.num_rows > 0

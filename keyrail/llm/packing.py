@@ -27,15 +27,15 @@ from keyrail.llm.tables import keep
 #: (number of sequences, lengths in each of them)
 Pattern = tuple[int, list[int]]
 END = np.array([0], "<u4").tobytes()
-#: Bound of the table that may be sent to every task; a larger one is joined by a shuffle.
-MOST_BROADCAST_ROWS = 1_000_000
-
 
 #: Control characters at which Python splits words and the tokenizer does not.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
-#: A mark after a letter is encoded by itself, so a word keeps its ids with or without it.
+#: A mark after a letter is encoded by itself, so a word keeps its ids with or without it. Not so after a letter that
+#: normalisation turns into a letter and a mark: the marks belong together then.
 CLOSING = (".", ",")
+#: Characters of the longest words that are worth remembering.
+LONGEST_REMEMBERED = 40
 
 
 class Letters(dict):
@@ -55,7 +55,7 @@ class Letters(dict):
 class WordEncoder(dict):
     """Token ids of texts as little-endian 32-bit bytes. Words between blanks are encoded once and remembered."""
 
-    def __init__(self, definition: str, remembered: int = 700_000):
+    def __init__(self, definition: str, remembered: int = 400_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
@@ -63,14 +63,15 @@ class WordEncoder(dict):
         self.remembered = remembered
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in CLOSING and word[-2:-1].isalpha():
+        if word[-1:] in CLOSING and word[-2:-1].isalpha() and self.letters[word[-2]] is not None:
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isalpha() and is_normalized("NFC", word) and None not in (spelled := [self.letters[c] for c in word]):
             # One pre-token, which normalisation changes letter by letter.
             ids = array("I", [token.id for token in self.model.tokenize("".join(spelled))]).tobytes()
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        self[word] = ids
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -128,8 +129,6 @@ def pack(pieces: DataFrame, capacity: int, plan: Callable[[list[int], int], list
     place = _placing(plan(list(lengths), capacity), lengths)
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    if counts.count() <= MOST_BROADCAST_ROWS:
-        firsts = F.broadcast(firsts)
     ranked = pieces.join(firsts, ["length", "part"]).withColumn("placed", place("length", F.col("before") + F.col("place")))
     return ranked.select("doc_id", "piece", "start", "length", "ids", F.col("placed.sequence_id").alias("sequence_id"), F.col("placed.offset").alias("offset"))
 
