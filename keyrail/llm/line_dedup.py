@@ -132,6 +132,21 @@ def group_links(grouped: DataFrame, lines: DataFrame, similarity: float) -> Data
     return links.unionByName(_crowded_links(texts.filter(F.col("n") > MOST_TOGETHER), similarity, SPLITS))
 
 
+def _with_sets(sizes: list[int], ids: pa.Array, lines: pa.Array, shingle: int) -> Iterator[tuple[list[int], list[frozenset[int]]]]:
+    """Ids and shingle sets of each group in turn; the sets of some hundred thousand characters are made at once."""
+    ends = np.cumsum([0, *sizes])
+    characters = np.concatenate([[0], np.cumsum(pc.utf8_length(lines).to_numpy())])[ends]
+    first = 0
+    while first < len(sizes):
+        last = max(first + 1, int(np.searchsorted(characters, characters[first] + GROUP_CHARACTERS)))
+        last = min(last, len(sizes))
+        start, end = int(ends[first]), int(ends[last])
+        own, sets = ids[start:end].to_pylist(), _shingle_sets(lines[start:end].to_pylist(), shingle)
+        for a, b in zip((ends[first:last] - start).tolist(), (ends[first + 1 : last + 1] - start).tolist()):
+            yield own[a:b], sets[a:b]
+        first = last
+
+
 def _links_together(parts: DataFrame, similarity: float) -> DataFrame:
     """Links within each ``key``, whose lines are brought together."""
     together = parts.groupBy("key").agg(F.collect_list(F.struct("id", "line")).alias("members")).filter(F.size("members") > 1)
@@ -139,9 +154,11 @@ def _links_together(parts: DataFrame, similarity: float) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = ((members.values.field("id").to_pylist(), members.values.field("line").to_pylist(), way) for members, way in zip(batch["members"], batch["way"].to_pylist()))
-            pairs = [pair for ids, lines, way in groups for pair in similar_pairs(ids, lines, similarity, SHINGLES[way])]
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
+            for way, size in enumerate(SHINGLES):
+                members = batch["members"].filter(pc.equal(batch["way"], way))
+                ids, lines = (members.flatten().field(i) for i in (0, 1))
+                pairs = [pair for group in _with_sets(members.value_lengths().to_pylist(), ids, lines, size) for pair in similar_pairs(*group, similarity)]
+                yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     return together.mapInArrow(link, "a long, b long")
 
@@ -209,7 +226,8 @@ def _facing_blocks(some: DataFrame, others: DataFrame) -> DataFrame:
 
 def _shingle_sets(lines: list[str], size: int) -> list[frozenset[int]]:
     hashes, counts = shingles_of(lines, size)
-    return [frozenset(part.tolist()) for part in np.split(hashes, np.cumsum(counts)[:-1])]
+    hashes, ends = hashes.tolist(), np.cumsum(counts).tolist()
+    return [frozenset(hashes[a:b]) for a, b in zip([0, *ends], ends)]
 
 
 @F.arrow_udf(DoubleType())
@@ -222,9 +240,8 @@ def _resemblance(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iter
         yield pa.array([len(a & sets[m]) / len(a | sets[m]) for a, m in zip(own, recurring, strict=True)], pa.float64())
 
 
-def similar_pairs(ids: list[int], lines: list[str], similarity: float, size: int) -> list[tuple[int, int]]:
-    """Links that join what similar lines reach within a group; a line already reached is not compared again."""
-    sets = _shingle_sets(lines, size)
+def similar_pairs(ids: list[int], sets: list[frozenset[int]], similarity: float) -> list[tuple[int, int]]:
+    """Links that join what lines with similar shingle sets reach within a group; a line already reached is not compared again."""
     links, left, waiting = [], list(range(len(ids))), []
     while left or waiting:
         one = waiting.pop() if waiting else left.pop()
