@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 SEED = 0x9747B28C
 M = 0x5BD1E995
@@ -48,13 +49,17 @@ def partition_for(key: str, partitions: int) -> int:
     return (murmur2(key.encode("utf-8")) & 0x7FFFFFFF) % partitions
 
 
-def key_partition(key, partitions: int) -> Column:
-    """Column: the default-partitioner partition of a text key (null for a null key)."""
+@F.pandas_udf(IntegerType())
+def _hashes(keys: pd.Series) -> pd.Series:
+    table = {k: murmur2(k.encode("utf-8")) & 0x7FFFFFFF for k in keys.dropna().unique()}
+    return keys.map(table).astype("Int32")
+
 
-    @F.pandas_udf("int")
-    def pick(keys: pd.Series) -> pd.Series:
-        uniq = keys.dropna().unique()
-        table = {k: partition_for(k, partitions) for k in uniq}
-        return keys.map(table).astype("Int32")
+def key_hash(key) -> Column:
+    """Column: the non-negative hash of a text key (null for a null key)."""
+    return _hashes(F.col(key) if isinstance(key, str) else key)
 
-    return pick(F.col(key) if isinstance(key, str) else key)
+
+def key_partition(key, partitions: int) -> Column:
+    """Column: the default-partitioner partition of a text key (null for a null key)."""
+    return key_hash(key) % partitions

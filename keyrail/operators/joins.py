@@ -255,3 +255,42 @@ def asof_next(left: DataFrame, right: DataFrame, bucket_us: int = 3600 * 1_000_0
         F.col("_next.o").alias("right_offset"),
         F.timestamp_micros(F.col("_next.us")).alias("right_timestamp"),
     )
+
+
+def asof_state(events: DataFrame, history: DataFrame, bucket_us: int = 3600 * 1_000_000) -> DataFrame:
+    """Each event with the last ``state`` that its key had reached by then (as-of join, backward).
+
+    ``events`` has ``key`` and ``timestamp``; ``history`` has ``key``,
+    ``timestamp``, ``partition``, ``offset`` and ``state``, and "last" orders by
+    these three.  A state of the same instant counts.  ``state`` must be a
+    struct, so that one made of nulls is told from none.  Events and states
+    without a key never meet.
+
+    Time is cut into buckets per key.  Inside a bucket one window finds the
+    states; an event with none earlier in its bucket takes the last state of the
+    buckets before, from a table with one row per key and bucket.  So a hot key is
+    split, and what the window over buckets holds follows the time span.
+    """
+    columns = events.columns
+    states = history.filter("key is not null").select(
+        "key", F.unix_micros("timestamp").alias("us"), F.lit(0).alias("side"), "partition", "offset", "state", F.lit(None).cast(events.schema).alias("event")
+    )
+    none = F.lit(None)
+    asked = events.filter("key is not null").select(
+        "key",
+        F.unix_micros("timestamp").alias("us"),
+        F.lit(1).alias("side"),
+        none.cast(history.schema["partition"].dataType).alias("partition"),
+        none.cast(history.schema["offset"].dataType).alias("offset"),
+        none.cast(history.schema["state"].dataType).alias("state"),
+        F.struct(*columns).alias("event"),
+    )
+    both = states.unionByName(asked).withColumn("bucket", F.floor(F.col("us") / F.lit(bucket_us)))
+    so_far = Window.partitionBy("key", "bucket").orderBy("us", "side", "partition", "offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = both.withColumn("state", F.last("state", ignorenulls=True).over(so_far))
+    latest = F.max_by("state", F.when(F.col("state").isNotNull(), F.struct("us", "partition", "offset")))
+    buckets = both.groupBy("key", "bucket").agg(latest.alias("state"))
+    earlier = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.select("key", "bucket", F.last("state", ignorenulls=True).over(earlier).alias("carried"))
+    found = seen.filter("side = 1").join(carried, ["key", "bucket"]).select("event.*", F.coalesce("state", "carried").alias("state"))
+    return found.unionByName(events.filter("key is null").withColumn("state", none.cast(history.schema["state"].dataType)))

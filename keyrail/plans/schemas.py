@@ -1,16 +1,22 @@
-"""Schema-id checks of framed binary records against the registry's subjects.
+"""Framed binary records: checks of their schema ids, and reading and writing their bodies.
 
 A framed record value is byte 0 (magic, must be 0), a 4-byte big-endian
-schema id, then the encoded body, which is never inspected.  The id must be
-registered under the topic's value subject ``<topic>-value``.
+schema id, then the encoded body.  The id must be registered under the
+topic's value subject ``<topic>-value``.  The checks never open the body;
+``decode_framed`` reads it by its own registered schema.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyrail.functions.binary import decode_int32_be
+from keyrail.functions.binary import decode_int32_be, encode_int32_be
+from keyrail.functions.framed import decode_body, encode_record
+from keyrail.session import run_dir
+from keyrail.sources.publish import publish_split
 from keyrail.sources.topics import TOPIC_IDENTITY, distinct_records, read_table
 
 # DuckDB SQL stating the per-record schema-id check.
@@ -39,17 +45,17 @@ SCHEMA_ID_USAGE_SQL = "SELECT topic, schema_id, coalesce(reason, 'admitted') AS
     "CAST(count(*) AS BIGINT) AS records FROM (" + CHECK_SCHEMA_IDS_SQL + ") GROUP BY ALL"
 
 
-def registered_versions(registry: DataFrame) -> DataFrame:
-    """Highest version per (subject, schema id)."""
-    return registry.groupBy("subject", "schema_id").agg(F.max("version").alias("version"))
+#: Columns that decoded records show, whatever schema they were written by.
+SHELTER_FIELDS = {"id": "int", "nombre": "string", "edad": "int", "tamano": "string", "telefono": "string", "mascotas": "int"}
 
 
-def check_framed(records: DataFrame, registry: DataFrame, keep_record: bool = False) -> DataFrame:
-    """One row per record: schema id, registered version, valid flag and first failure.
+def registered_versions(registry: DataFrame) -> DataFrame:
+    """Highest version and its schema per (subject, schema id)."""
+    return registry.groupBy("subject", "schema_id").agg(F.max("version").alias("version"), F.max_by("schema", "version").alias("schema"))
 
-    ``keep_record`` also keeps the record's key and framed value, so admitted
-    records can be passed on to consumers unchanged.
-    """
+
+def _checked(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """The records with their registered schema and the first failure that shows without the body (``reason``)."""
     v = F.col("value")
     n = F.octet_length(v)
     framed = records.withColumns(
@@ -66,7 +72,16 @@ def check_framed(records: DataFrame, registry: DataFrame, keep_record: bool = Fa
         .when(~F.col("_magic_ok"), F.lit("magic"))
         .when(F.col("version").isNull(), F.lit("unregistered"))
     )
-    return j.withColumn("reason", reason).select(
+    return j.withColumn("reason", reason)
+
+
+def check_framed(records: DataFrame, registry: DataFrame, keep_record: bool = False) -> DataFrame:
+    """One row per record: schema id, registered version, valid flag and first failure.
+
+    ``keep_record`` also keeps the record's key and framed value, so admitted
+    records can be passed on to consumers unchanged.
+    """
+    return _checked(records, registry).select(
         *(["key", "value"] if keep_record else []),
         "topic",
         "partition",
@@ -79,6 +94,44 @@ def check_framed(records: DataFrame, registry: DataFrame, keep_record: bool = Fa
     )
 
 
+def decode_framed(records: DataFrame, registry: DataFrame, fields: Mapping[str, str] = SHELTER_FIELDS) -> DataFrame:
+    """Typed rows of framed records, each read by the schema that its id names.
+
+    ``reason`` is the first failure: ``null``, ``short``, ``magic``,
+    ``unregistered``, or ``body`` where the bytes don't fit the schema.  Such
+    rows keep their framed ``value`` and have none of ``fields``; the others
+    have fields where their schema has them, and no ``value``.
+    """
+    checked = _checked(records, registry)
+    body = F.when(F.col("reason").isNull(), F.expr("substring(value, 6)"))
+    read = checked.withColumn("read", decode_body(fields)(body, F.col("schema")))
+    reason = F.coalesce("reason", F.when(~F.col("read.fits"), "body"))
+    return read.withColumn("reason", reason).select(
+        "key",
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        "schema_id",
+        "reason",
+        *[F.col("read")[name].alias(name) for name in fields],
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+    )
+
+
+def encode_framed(schema_id: int, schema: str, values: Mapping[str, Column]) -> Column:
+    """A framed value: byte 0, the schema id and the record's body."""
+    return F.concat(F.lit(b"\x00"), encode_int32_be(F.lit(schema_id)), encode_record(schema, values))
+
+
+def registered_schema(registry: DataFrame, subject: str, version: int) -> tuple[int, str]:
+    """Id and text of one registered schema; the driver receives that row alone."""
+    found = registry.filter((F.col("subject") == subject) & (F.col("version") == version)).first()
+    if found is None:
+        raise LookupError(f"version {version} of {subject} is not registered")
+    return found["schema_id"], found["schema"]
+
+
 def _records(spark, tables_dir):
     return distinct_records(read_table(spark, tables_dir, "avro_log"), TOPIC_IDENTITY)
 
@@ -95,3 +148,16 @@ def schema_id_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.groupBy("topic", "schema_id", F.coalesce(F.col("reason"), F.lit("admitted")).alias("reason")).agg(
         F.max("version").alias("version"), F.count(F.lit(1)).alias("records")
     )
+
+
+def decode_framed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the framed records as typed rows; those that can't be read are set aside with their reason and bytes.
+
+    Both are written below the shared folder, as ``decoded=true`` and
+    ``decoded=false``, and read back from there.
+    """
+    rows = decode_framed(_records(spark, tables_dir), read_table(spark, tables_dir, "schema_registry"))
+    loaded = run_dir(spark, "framed-records")
+    publish_split(rows.withColumn("decoded", F.col("reason").isNull()), "decoded", loaded)
+    columns = ["topic", "partition", "offset", "key", "schema_id", "reason", *SHELTER_FIELDS]
+    return spark.read.schema(rows.schema).parquet(loaded).select(*columns)

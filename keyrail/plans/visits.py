@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyrail.functions.json import PET_VALUE_COLUMNS, json_object_map, lenient_fields_from
 from keyrail.functions.time import parse_duration_micros
 from keyrail.operators import joins
-from keyrail.sources.topics import read_topic
+from keyrail.operators.joins import asof_state
+from keyrail.sources.topics import RECORD_IDENTITY, distinct_records, read_table, read_topic, read_topics
 
 CHECKINS = "shelter.checkins"
 CHECKOUTS = "shelter.checkouts"
@@ -117,8 +119,8 @@ def join_visits_to_topics(
 ) -> DataFrame:
     """Inner, left and outer join changelogs, routed by a ``route`` column.
 
-    ``keyrail.sources.sinks.write_routes`` publishes each route to its own
-    topic folder in one pass.
+    ``keyrail.sources.publish.publish`` with ``route_col="route"`` writes each
+    route to its own topic folder in one pass.
     """
     l, r = _sides(spark, tables_dir, left_topic, right_topic)
     return joins.band_join_changes(l, r, parse_duration_micros(width_s))
@@ -182,3 +184,35 @@ SELECT key, lp AS left_partition, lo AS left_offset, lt AS checkin_time,
        CAST(floor((n.us - epoch_us(lt)) / 1000) AS BIGINT) AS stay_ms
 FROM m
 """
+
+
+def pet_states(records: DataFrame) -> DataFrame:
+    """The history of the pets table: per record its ``state``, the pet's data or ``deleted``.
+
+    Values that are neither null nor JSON objects change nothing and are left out.
+    """
+    parsed = records.withColumn("_members", json_object_map("value")).filter("value is null or _members is not null")
+    fields = [c.alias(n) for n, c in lenient_fields_from(F.col("_members")).items()]
+    return parsed.select("key", "timestamp", "partition", "offset", F.struct(F.col("value").isNull().alias("deleted"), *fields).alias("state"))
+
+
+def enrich_visits(visits: DataFrame, pets: DataFrame) -> DataFrame:
+    """Each visit with its pet's data as it stood at the visit's time.
+
+    The pet's id is the number at the end of the visit's key.  ``found`` is
+    false, and the pet's columns are null, where there is no such number or the
+    pet was unknown or deleted then.
+    """
+    pet_id = F.regexp_extract("key", r"-([0-9]+)\z", 1).try_cast("bigint")
+    named = visits.select(pet_id.alias("key"), "timestamp", F.struct("topic", "partition", "offset", "key").alias("visit"))
+    known = asof_state(named, pet_states(pets))
+    found = F.coalesce(~F.col("state.deleted"), F.lit(False))
+    shown = [F.when(found, F.col("state")[name]).alias(name) for name, _ in PET_VALUE_COLUMNS]
+    return known.select("visit.*", "timestamp", F.col("key").alias("pet_id"), found.alias("found"), *shown)
+
+
+def enrich_visits_with_pets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All check-ins and check-outs with the data that the pets topic had for them at that moment."""
+    visits = read_topics(spark, tables_dir, [CHECKINS, CHECKOUTS], columns=["key", "timestamp"])
+    pets = distinct_records(read_table(spark, tables_dir, "pet_log").select(*_COLS), RECORD_IDENTITY)
+    return enrich_visits(visits, pets)

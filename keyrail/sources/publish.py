@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyrail.operators.numbering import numbered
 from keyrail.operators.transforms import route_column
 
 
@@ -45,10 +46,7 @@ def sequence_records(
 
 def assign_offsets(records: DataFrame, partition_col: str = "partition", order_col: str = "send_id", start: int = 0) -> DataFrame:
     """Give records consecutive offsets within their partition, in ``order_col`` order."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(partition_col).orderBy(order_col)
-    return records.withColumn("offset", (F.row_number().over(w) - 1 + F.lit(start)).cast("bigint"))
+    return numbered(records, [partition_col], [order_col], "offset").withColumn("offset", F.col("offset") + F.lit(start))
 
 
 def publish(records: DataFrame, topic_dir: str, route_col: str | None = None) -> None:
