@@ -11,6 +11,7 @@ from keyrail.plans.windowed import NAMES_TOPIC
 from keyrail.session import run_dir
 from keyrail.sources.topics import read_table
 from keyrail.streaming import jobs
+from keyrail.streaming.counts import read_count_changes
 from keyrail.streaming.joins import read_join_changes
 from keyrail.streaming.windows import read_window_changes
 
@@ -54,6 +55,15 @@ SELECT partition, "offset", key, window_start, window_start + INTERVAL 20 SECOND
 FROM t WHERE key IS NOT NULL AND value IS NOT NULL AND stream_time < window_start + INTERVAL 24 HOUR
 """
 
+# DuckDB SQL stating both running counts in arrival order.
+ARRIVED_COUNT_CHANGES_SQL = _ARRIVED_SQL + """
+SELECT partition, "offset", key,
+  CAST(sum(length(value) + length(regexp_replace(value, '[^\\x{10000}-\\x{10FFFF}]', '', 'g'))) OVER w AS BIGINT) AS char_count,
+  CAST(count(*) OVER w AS BIGINT) AS record_count
+FROM r WHERE topic = 'shelter.names' AND key IS NOT NULL AND value IS NOT NULL
+WINDOW w AS (PARTITION BY key ORDER BY arrived, partition, "offset" ROWS UNBOUNDED PRECEDING)
+"""
+
 
 def arrived_records(spark: SparkSession, tables_dir: str, stream: DataFrame | None = None) -> DataFrame:
     """The topic log as a stream, each record with its ``arrived_at`` (its timestamp where that is unknown)."""
@@ -77,6 +87,13 @@ def join_changes_stream(
     return read_join_changes(spark, f"{run}/topics")
 
 
+def agg_changes_stream(spark: SparkSession, tables_dir: str, topic: str = NAMES_TOPIC) -> DataFrame:
+    """Run the streaming counts per key to the end of the log and read both changelogs."""
+    run = run_dir(spark, "count-changes")
+    jobs.start_count_changes(arrived_records(spark, tables_dir), topic, f"{run}/topics", f"{run}/checkpoint").awaitTermination()
+    return read_count_changes(spark, f"{run}/topics")
+
+
 def window_changes_stream(
     spark: SparkSession, tables_dir: str, size_s: float = 20, retention_s: float = 24 * 3600, topic: str = NAMES_TOPIC
 ) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyrail.operators import transforms
-from keyrail.sources.topics import read_topic, read_topics, records_from_position
+from keyrail.session import run_dir
+from keyrail.sources.topics import read_topic, records_from_position
+from keyrail.streaming import jobs
+from keyrail.streaming.history import read_changes
 
 NAMES_TOPIC = "shelter.names"
 VISIT_TOPICS = ("shelter.checkins", "shelter.checkouts")
@@ -61,40 +64,43 @@ def _names(spark, tables_dir, topic):
     return read_topic(spark, tables_dir, topic, columns=_RECORD)
 
 
+def _published(spark: SparkSession, tables_dir: str, topic: str, transform: Callable[[DataFrame], DataFrame], route_col: str | None = None) -> DataFrame:
+    """Run a topic job over the log as a stream, to its end, and read the topic that it wrote below the shared folder."""
+    run = run_dir(spark, "topic")
+    # A stream opens a single file only by a pattern.
+    stream = jobs.topic_stream(spark, f"{tables_dir}/topic_log.parquet*")
+    jobs.start_transform(stream, topic, transform, f"{run}/topic", f"{run}/checkpoint", route_col=route_col).awaitTermination()
+    written = transform(spark.createDataFrame([], jobs.RECORD_SCHEMA))
+    return read_changes(spark, f"{run}/topic", written.schema).select(*written.columns)
+
+
 def copy_topic(spark: SparkSession, tables_dir: str, topic: str = NAMES_TOPIC, target: str | None = None) -> DataFrame:
     """Every distinct record of the source topic, unchanged, under the target topic name."""
-    target = target or f"{topic}-copy"
-    return _names(spark, tables_dir, topic).select(
-        "key", "value", F.lit(target).alias("topic"), "partition", F.col("offset").alias("source_offset"), "timestamp"
-    )
+    return _published(spark, tables_dir, topic, lambda records: jobs.copied(records, target or f"{topic}-copy"))
 
 
 def filter_values_to_topic(spark: SparkSession, tables_dir: str, topic: str = NAMES_TOPIC, prefix: str = "a") -> DataFrame:
     """Records whose value starts with ``prefix`` (exact characters, case-sensitive)."""
-    return transforms.filter_value_prefix(_names(spark, tables_dir, topic), prefix).select(*_RECORD)
+    return _published(spark, tables_dir, topic, lambda records: transforms.filter_value_prefix(records, prefix).select(*_RECORD))
 
 
 def upper_values_to_topic(spark: SparkSession, tables_dir: str, topic: str = NAMES_TOPIC) -> DataFrame:
     """Each record with its value upper-cased by full Unicode case mapping."""
-    return transforms.upper_values(_names(spark, tables_dir, topic)).select(
-        "key", "value", "partition", "offset", "timestamp"
-    )
+    return _published(spark, tables_dir, topic, lambda records: transforms.upper_values(records).select(*_RECORD))
 
 
 def case_variants_to_topic(spark: SparkSession, tables_dir: str, topic: str = NAMES_TOPIC) -> DataFrame:
     """Each record twice: seq 0 upper-cased and seq 1 lower-cased value."""
-    return transforms.case_variants(_names(spark, tables_dir, topic)).select(
-        "key", "value", "partition", "offset", "seq", "timestamp"
-    )
+    columns = ["key", "value", "partition", "offset", "seq", "timestamp"]
+    return _published(spark, tables_dir, topic, lambda records: transforms.case_variants(records).select(*columns))
 
 
 def branch_keys_to_topics(
     spark: SparkSession, tables_dir: str, topic: str = NAMES_TOPIC, prefixes: Sequence[str] = ("a", "b")
 ) -> DataFrame:
-    """Each record routed to the first key prefix it starts with, else ``other``."""
-    return transforms.branch_by_key_prefix(_names(spark, tables_dir, topic), prefixes).select(
-        "branch", "key", "value", "partition", "offset", "timestamp"
-    )
+    """Each record routed to the first key prefix it starts with, else ``other``; one folder per branch."""
+    columns = ["branch", *_RECORD]
+    return _published(spark, tables_dir, topic, lambda records: transforms.branch_by_key_prefix(records, prefixes).select(*columns), "branch")
 
 
 def read_topic_from_position(
@@ -106,8 +112,10 @@ def read_topic_from_position(
 
 def consume_two_topics(spark: SparkSession, tables_dir: str, topics: Sequence[str] = VISIT_TOPICS) -> DataFrame:
     """One printed line per distinct record of the subscribed topics."""
-    df = read_topics(spark, tables_dir, topics)
-    return transforms.describe_records(df).select("topic", "partition", "offset", "line")
+    run = run_dir(spark, "lines")
+    stream = jobs.topic_stream(spark, f"{tables_dir}/topic_log.parquet*")
+    jobs.start_subscribe(stream, topics, f"{run}/lines", f"{run}/checkpoint").awaitTermination()
+    return read_changes(spark, f"{run}/lines", "topic string, partition int, offset bigint, line string")
 
 
 def source_stream(spark: SparkSession, tables_dir: str, topic: str = NAMES_TOPIC) -> DataFrame:

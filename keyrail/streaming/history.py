@@ -3,9 +3,10 @@
 Jobs whose records can meet partners of any age cannot bound their state by a
 watermark. They keep the records in the shared folder instead. A batch opens
 only the hours that its own records touch, derives its changes from them with
-the operators of the batch jobs, and writes those hours anew. Then its manifest
+the operators of the batch jobs, and adds its own records to those hours. An hour
+that has many files by then is written anew as one. Then the batch's manifest
 makes records and changes count together, so a restart neither loses nor
-repeats a row. Versions that are no longer named stay in storage.
+repeats a row. Files that are no longer named stay in storage.
 """
 
 from __future__ import annotations
@@ -15,10 +16,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyrail.streaming import manifests
 
 HOUR_US = 3600 * 1_000_000
+#: So many batches add to an hour before its records are merged.
+MOST_PARTS = 12
 
 
 class BatchHistory:
@@ -27,11 +31,11 @@ class BatchHistory:
     def __init__(self, spark: SparkSession, folder: str, batch_id: int, time_col: str):
         self.spark, self.folder, self.batch_id, self.time_col = spark, folder, batch_id, time_col
         self.manifest = manifests.newest(spark, folder, before=batch_id) or {"current": {}}
-        self.current: dict[str, str] = dict(self.manifest["current"])
+        self.current: dict[str, list[str]] = dict(self.manifest["current"])
         self.version = f"{batch_id}-{uuid.uuid4().hex}"
 
     def _read(self, hours: Sequence[int], schema) -> DataFrame:
-        paths = [f"{self.folder}/records/{self.current[str(h)]}/hour={h}" for h in hours if str(h) in self.current]
+        paths = [f"{self.folder}/records/{version}/hour={h}" for h in hours for version in self.current.get(str(h), [])]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def add(self, records: DataFrame, identity: Sequence[str], reach_us: int = 0) -> DataFrame:
@@ -45,11 +49,16 @@ class BatchHistory:
         hours = sorted(r[0] for r in records.select(hour).distinct().collect())
         fresh = records.dropDuplicates(list(identity)).withColumn("batch", F.lit(self.batch_id).cast("bigint"))
         known = self._read(hours, fresh.schema)
-        rows = known.unionByName(fresh.join(known.select(*identity), list(identity), "left_anti"))
+        rows = fresh.join(known.select(*identity), list(identity), "left_anti")
+        full = [h for h in hours if len(self.current.get(str(h), [])) >= MOST_PARTS]
+        if full:
+            rows = rows.unionByName(self._read(full, fresh.schema))
         if hours:
             # Large hours are split over several tasks and small ones share a task.
             rows.withColumn("hour", hour).hint("rebalance", "hour").write.partitionBy("hour").parquet(f"{self.folder}/records/{self.version}")
-            self.current |= {str(h): self.version for h in hours}
+            # An hour that copies alone touched has no new files.
+            for h in manifests.values(self.spark, f"{self.folder}/records/{self.version}", "hour"):
+                self.current[h] = [*([] if int(h) in full else self.current.get(h, [])), self.version]
         reach = -(-reach_us // HOUR_US)
         near = sorted({h + k for h in hours for k in range(-reach, reach + 1)})
         return self._read(near, fresh.schema).withColumn("fresh", F.col("batch") == self.batch_id).drop("batch")
@@ -65,7 +74,7 @@ def is_done(spark: SparkSession, folder: str, batch_id: int) -> bool:
     return manifests.exists(spark, f"{folder}/manifests/{batch_id}.json")
 
 
-def read_changes(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_changes(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
     """All changes that finished batches published below ``folder``."""
     if not manifests.batches(spark, folder):
         return spark.createDataFrame([], schema)

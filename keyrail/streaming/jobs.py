@@ -18,6 +18,9 @@ from keyrail.plans.ingest import split_lines
 from keyrail.plans.pets import latest_per_id, validate_pets
 from keyrail.plans.schemas import check_framed
 from keyrail.sources.topics import records_from_position
+from keyrail.streaming.counts import count_batch
+from keyrail.streaming.history import is_done
+from keyrail.streaming.intake import Intake
 from keyrail.streaming.joins import join_batch
 from keyrail.streaming.manifests import exists, newest, publish, published
 from keyrail.streaming.windows import window_batch
@@ -59,24 +62,46 @@ def distinct_stream(stream: DataFrame, identity: Sequence[str] = ("topic", "part
     return stream.dropDuplicates(list(identity))
 
 
+def _start_records(
+    stream: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    out_dir: str,
+    checkpoint: str,
+    once: bool,
+    partition_by: Sequence[str] = (),
+) -> StreamingQuery:
+    """Publish what ``transform`` makes of each record that was not there before (``history.read_changes``)."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if not is_done(spark, out_dir, batch_id):
+            intake = Intake(spark, out_dir, batch_id)
+            intake.commit(batch, transform(intake.fresh(batch)), partition_by)
+
+    return _start_batches(stream, run, checkpoint, once)
+
+
+def copied(records: DataFrame, target: str) -> DataFrame:
+    """The records unchanged under the topic name ``target``, with the offsets they came from."""
+    return records.select("key", "value", F.lit(target).alias("topic"), "partition", F.col("offset").alias("source_offset"), "timestamp")
+
+
 def start_copy(
     stream: DataFrame, topic: str, target: str, out_dir: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
     """Copy every distinct record of ``topic`` unchanged into the target topic folder."""
-    s = distinct_stream(stream.filter(F.col("topic") == topic))
-    out = s.select(
-        "key", "value", F.lit(target).alias("topic"), "partition", F.col("offset").alias("source_offset"), "timestamp"
-    )
-    return _start(out, out_dir, checkpoint, once)
+    return start_transform(stream, topic, lambda records: copied(records, target), out_dir, checkpoint, once)
 
 
 def start_subscribe(
     stream: DataFrame, topics: Sequence[str], out_dir: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
     """Print every distinct record of the subscribed topics as a line, with its metadata."""
-    s = distinct_stream(stream.filter(F.col("topic").isin(list(topics))))
-    out = transforms.describe_records(s).select("topic", "partition", "offset", "line")
-    return _start(out, out_dir, checkpoint, once)
+
+    def lines(records: DataFrame) -> DataFrame:
+        return transforms.describe_records(records).select("topic", "partition", "offset", "line")
+
+    return _start_records(stream.filter(F.col("topic").isin(list(topics))), lines, out_dir, checkpoint, once)
 
 
 def start_transform(
@@ -93,9 +118,7 @@ def start_transform(
     With ``route_col`` the output is split into one folder per route value,
     so one read of the source feeds every branch.
     """
-    s = distinct_stream(stream.filter(F.col("topic") == topic))
-    out = transform(s)
-    return _start(out, out_dir, checkpoint, once, [route_col] if route_col else ())
+    return _start_records(stream.filter(F.col("topic") == topic), transform, out_dir, checkpoint, once, [route_col] if route_col else ())
 
 
 # --- Keyed aggregate changelog -------------------------------------------------
@@ -257,6 +280,15 @@ def start_join_changes(
     return _start_batches(stream, run, checkpoint, once)
 
 
+def start_count_changes(stream: DataFrame, topic: str, out_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Publish the changelogs of each key's character count and record count (``counts.read_count_changes``)."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        count_batch(batch.sparkSession, batch, batch_id, out_dir)
+
+    return _start_batches(stream.filter(F.col("topic") == topic), run, checkpoint, once)
+
+
 def start_window_changes(
     stream: DataFrame,
     topic: str,

@@ -39,6 +39,13 @@ def published(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(path, wholetext=True).first()[0])
 
 
+def values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of the column that a written table below ``folder`` is partitioned by."""
+    fs, p = _fs(spark, folder)
+    names = [f.getPath().getName() for f in fs.listStatus(p)]
+    return sorted(n.removeprefix(f"{column}=") for n in names if n.startswith(f"{column}="))
+
+
 def batches(spark: SparkSession, folder: str) -> list[int]:
     """The batches that have a manifest, in order."""
     fs, p = _fs(spark, f"{folder}/manifests")

@@ -2,8 +2,8 @@
 
 Lateness is judged by each partition's own stream time, the highest timestamp
 it has shown so far. These clocks are carried from batch to batch, so a
-partition that runs ahead takes no records from the others. Hours that every
-partition seen so far has left behind are dropped from the kept state.
+partition that runs ahead takes no records from the others. Kept hours stay, as a
+partition that appears late may still bring their records.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyrail.operators import windows
-from keyrail.streaming.history import HOUR_US, BatchHistory, is_done, read_changes
+from keyrail.streaming.history import BatchHistory, is_done, read_changes
 
 CHANGES_SCHEMA = "partition int, offset bigint, key string, window_start timestamp, window_end timestamp, value string"
 
@@ -47,8 +47,6 @@ def window_batch(
     # One row per topic partition.
     for row in records.groupBy("partition").agg(F.max(F.unix_micros("timestamp")).alias("clock")).collect():
         clocks[str(row["partition"])] = max(row["clock"], clocks.get(str(row["partition"]), row["clock"]))
-    slowest = min(clocks.values(), default=0)
-    history.current = {h: v for h, v in history.current.items() if (int(h) + 1) * HOUR_US + retention_us > slowest}
     history.commit(changes, clocks=clocks)
 
 

@@ -43,5 +43,5 @@ def test_topic_filter_and_pruning_reach_scan(spark, small_dir):
     plan = _plan(audits.key_partition_spread(spark, small_dir))
     schemas = [line.split("ReadSchema: ")[1] for line in plan.split("\n") if "ReadSchema: " in line]
     assert schemas and all("value" not in rs and "timestamp" not in rs for rs in schemas)
-    plan = _plan(topics.copy_topic(spark, small_dir))
+    plan = _plan(topics.source_stream(spark, small_dir))
     assert "EqualTo(topic,shelter.names)" in plan

@@ -11,11 +11,15 @@ from keyrail.plans import pets as pet_jobs
 from keyrail.plans import streams
 from keyrail.session import run_dir
 from keyrail.sources.topics import read_table
-from keyrail.streaming import jobs
+from keyrail.streaming import history, intake, jobs
+from keyrail.streaming.counts import read_count_changes
+from keyrail.streaming.history import BatchHistory, read_changes
+from keyrail.streaming.intake import Intake
 from keyrail.streaming.joins import read_join_changes
 from keyrail.streaming.manifests import newest
 from keyrail.streaming.windows import read_window_changes, window_batch
 from tests.compare import assert_same
+from tests.records import records
 
 
 def _stage(spark, df, folder, pieces):
@@ -42,7 +46,7 @@ def test_copy_resumes_without_loss_or_repeats(spark, small_dir):
     first.limit(5).write.mode("append").parquet(f"{run}/in")  # redelivered copies
     q = jobs.start_copy(jobs.topic_stream(spark, f"{run}/in"), "shelter.names", "copy", f"{run}/out", f"{run}/ck")
     q.awaitTermination()
-    out = spark.read.parquet(f"{run}/out")
+    out = read_changes(spark, f"{run}/out", jobs.copied(src, "copy").schema)
     cols = ["key", "value", "partition", "source_offset", "timestamp"]
     exp = names.distinct().withColumnRenamed("offset", "source_offset")
     assert _rows(out, cols) == _rows(exp, cols)
@@ -55,7 +59,7 @@ def test_subscribe_and_branch_match_batch(spark, small_dir):
     topics = ["shelter.checkins", "shelter.checkouts"]
     jobs.start_subscribe(jobs.topic_stream(spark, f"{run}/in", max_files_per_trigger=1), topics, f"{run}/sub", f"{run}/ck1").awaitTermination()
     exp = transforms.describe_records(src.filter(F.col("topic").isin(topics)).distinct())
-    assert _rows(spark.read.parquet(f"{run}/sub"), ["topic", "partition", "offset", "line"]) == _rows(exp, ["topic", "partition", "offset", "line"])
+    assert _rows(read_changes(spark, f"{run}/sub", "topic string, partition int, offset bigint, line string"), ["topic", "partition", "offset", "line"]) == _rows(exp, ["topic", "partition", "offset", "line"])
     jobs.start_transform(
         jobs.topic_stream(spark, f"{run}/in", max_files_per_trigger=1),
         "shelter.names",
@@ -66,7 +70,7 @@ def test_subscribe_and_branch_match_batch(spark, small_dir):
     ).awaitTermination()
     exp = transforms.branch_by_key_prefix(src.filter("topic = 'shelter.names'").distinct())
     cols = ["branch", "key", "value", "partition", "offset"]
-    assert _rows(spark.read.parquet(f"{run}/br"), cols) == _rows(exp, cols)
+    assert _rows(read_changes(spark, f"{run}/br", exp.select(*cols).schema), cols) == _rows(exp, cols)
 
 
 def test_aggregate_changelog_matches_batch(spark, small_dir):
@@ -135,6 +139,36 @@ def test_join_changelog_keeps_late_partners(spark, small_dir):
     assert_same(read_join_changes(spark, f"{run}/out"), streams.ARRIVED_JOIN_CHANGES_SQL, small_dir)
 
 
+def test_count_changelog_in_arrival_order(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(intake, "MOST_PARTS", 2)  # kept tables are merged during the test
+    run = run_dir(spark, "stream-counts")
+    _fed_in_arrival_order(spark, small_dir, ["shelter.names"], f"{run}/in", lambda s: jobs.start_count_changes(s, "shelter.names", f"{run}/out", f"{run}/ck"))
+    assert_same(read_count_changes(spark, f"{run}/out"), streams.ARRIVED_COUNT_CHANGES_SQL, small_dir)
+
+
+def test_intake_tells_every_offset(spark):
+    folder, schema = run_dir(spark, "intake"), "topic string, partition int, offset bigint"
+    batches = [[0, 1, 8, 32768, 32769, 70000], [0, 2, 8, 9, 32768, 65536], [*range(12), 32767, 32769, 65536, 70000]]
+    taken = []
+    for i, offsets in enumerate(batches):
+        batch = spark.createDataFrame([("t", p, o) for o in offsets for p in (0, 1) if p == 0 or o % 2 == 0] * 2, schema)
+        own = Intake(spark, folder, i)
+        taken += [(r.partition, r.offset) for r in own.fresh(batch).collect()]
+        own.commit(batch, own.fresh(batch))
+    assert sorted(taken) == sorted({(p, o) for offsets in batches for o in offsets for p in (0, 1) if p == 0 or o % 2 == 0})
+
+
+def test_hours_grow_by_new_records_until_merged(spark, monkeypatch):
+    monkeypatch.setattr(history, "MOST_PARTS", 2)
+    folder = run_dir(spark, "history")
+    for i in range(4):
+        batch = BatchHistory(spark, folder, i, "timestamp")
+        kept = batch.add(records(spark, [("k", "v", j, 0, j) for j in range(max(0, i - 1), i + 1)]), ["partition", "offset"])
+        assert sorted((r.offset, r.fresh) for r in kept.collect()) == [(j, j == i) for j in range(i + 1)]
+        batch.commit(kept)
+        assert len(next(iter(newest(spark, folder)["current"].values()))) == [1, 2, 1, 2][i]
+
+
 def test_window_changelog_goes_by_each_partitions_clock(spark, small_dir):
     run = run_dir(spark, "stream-window")
     _fed_in_arrival_order(
@@ -143,18 +177,18 @@ def test_window_changelog_goes_by_each_partitions_clock(spark, small_dir):
     assert_same(read_window_changes(spark, f"{run}/out"), streams.ARRIVED_WINDOW_CHANGES_SQL, small_dir)
 
 
-def test_window_batches_carry_clocks_and_drop_past_hours(spark):
+def test_window_batches_carry_clocks_and_keep_past_hours(spark):
     from tests.records import records
 
     folder = run_dir(spark, "window-batches")
     # Partition 1 runs two days ahead and must not close the windows of partition 0.
-    rows = [("1", "a", 1, 0, 0), ("9", "z", 200000, 1, 0), ("1", "b", 2, 0, 1), ("2", "y", 86400, 0, 2), ("1", "c", 3, 0, 3), (None, None, 200000, 0, 4)]
+    rows = [("1", "a", 1, 0, 0), ("9", "z", 200000, 1, 0), ("1", "b", 2, 0, 1), ("2", "y", 86400, 0, 2), ("1", "c", 3, 0, 3), (None, None, 200000, 0, 4), ("1", "d", 5, 2, 0)]
     for i, row in enumerate(rows):
         window_batch(spark, records(spark, [row]), i, folder)
         window_batch(spark, records(spark, [row]), i, folder)
     got = sorted((r.partition, r.offset, r.key, r.value) for r in read_window_changes(spark, folder).collect())
-    assert got == [(0, 0, "1", "a"), (0, 1, "1", "a b"), (0, 2, "2", "y"), (1, 0, "9", "z")]
-    assert len(newest(spark, folder, before=5)["current"]) == 3 and len(newest(spark, folder)["current"]) == 1
+    # Partition 2 appears last; by its own clock it is not late.
+    assert got == [(0, 0, "1", "a"), (0, 1, "1", "a b"), (0, 2, "2", "y"), (1, 0, "9", "z"), (2, 0, "1", "a b d")]
 
 
 def test_validation_and_schema_check_streams(spark, small_dir):
@@ -256,7 +290,7 @@ def test_case_variants_and_line_ingest_streams(spark, small_dir):
     ).awaitTermination()
     exp = transforms.case_variants(src.filter("topic = 'shelter.names'").distinct())
     cols = ["key", "value", "partition", "offset", "seq"]
-    assert _rows(spark.read.parquet(f"{run}/cv"), cols) == _rows(exp, cols)
+    assert _rows(read_changes(spark, f"{run}/cv", exp.select(*cols).schema), cols) == _rows(exp, cols)
 
     read_table(spark, small_dir, "console_lines").write.parquet(f"{run}/lines")
     lines = spark.readStream.schema("file string, line_no bigint, line string").parquet(f"{run}/lines")
