@@ -4,10 +4,15 @@ Known forms are assignments to a password-like name, access key ids and long
 hexadecimal strings. Beside them, any long token of letters and digits may be a
 secret if it looks random. Its characters suggest an encoding; three tests ask
 whether it could be a uniform draw from that encoding's alphabet: a chi-squared
-test of the character counts, a runs test and a test of serial correlation.
-Tokens that are shown not to be random are discarded. Short and long tokens are
-judged apart: within each class of encoding and length, the Benjamini-Hochberg
-rule bounds the share of random tokens among those discarded.
+test of how many digits, common and rare letters it has, a runs test of digits,
+capital and small letters, which names keep together, and a test of serial
+correlation, as vowels and consonants alternate in words.
+
+Names in programs, file names and parts of addresses are long tokens too. To know
+how random such ordinary tokens look, each text gives some: names glued together
+from its own words and a number. They set the limit from which a token is taken
+for a secret, so that ordinary ones make up a small share of what is reported.
+Short and long tokens are judged apart, by encoding and length.
 
 Everything is built from Spark's own functions.
 """
@@ -19,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyrail.llm.tables import keep
+from keyrail.llm.spans import bound, matches, overlaps, replaced
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{12,}"
@@ -30,39 +35,21 @@ LEAST_VALUE = 8
 #: Kinds of span, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 
-LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
-#: Encodings by the characters that a token must have and may have only. The first that fits is taken.
+#: Encodings by the characters that a token must have and may have only; the first that fits is taken. Each with the
+#: sizes of three parts of its alphabet (digits and signs, letters common in words, other letters) and its vowels.
+COMMON = "[aehilnorstAEHILNORST]"
 ENCODINGS = {
-    "hex": (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", DIGITS + "abcdef"),
-    "lower": (r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$", DIGITS + LOWER),
-    "upper hex": (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", DIGITS + "ABCDEF"),
-    "upper": (r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", DIGITS + UPPER),
-    "base64": (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[0-9A-Za-z+/]+=*$", UPPER + LOWER + DIGITS + "+/"),
-    "base64url": (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[0-9A-Za-z_-]+=*$", UPPER + LOWER + DIGITS + "-_"),
+    "hex": (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", (10, 2, 4), 2),
+    "lower": (r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$", (10, 10, 16), 5),
+    "upper hex": (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", (10, 2, 4), 2),
+    "upper": (r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", (10, 10, 16), 5),
+    "base64": (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[0-9A-Za-z+/]+=*$", (12, 20, 32), 10),
+    "base64url": (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[0-9A-Za-z_-]+=*$", (12, 20, 32), 10),
 }
-#: p-values are counted in steps of a hundredth of a decimal order.
-STEPS = 100
-
-
-def _matches(rows: DataFrame, name: str, pattern: str) -> DataFrame:
-    """Adds ``name``: text, start and end of each leftmost match, in code points.
-
-    The texts between the matches give the positions, as Spark returns matches
-    without them.
-    """
-    rows = rows.withColumn(name, F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
-    between = F.when(F.size(name) > 0, F.split("text", pattern, -1))
-    none = F.array().cast("array<struct<token:string,start:int,end:int>>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-
-    def step(so_far: Column, pair: Column) -> Column:
-        first = so_far["at"] + F.length(pair["gap"])
-        last = first + F.length(pair["token"])
-        span = F.struct(pair["token"].alias("token"), first.alias("start"), last.alias("end"))
-        return F.struct(last.alias("at"), F.concat(so_far["found"], F.array(span)).alias("found"))
-
-    pairs = F.zip_with(F.slice(between, 1, F.size(name)), F.col(name), lambda gap, token: F.struct(gap.alias("gap"), token.alias("token")))
-    return rows.withColumn(name, F.when(F.size(name) > 0, F.aggregate(pairs, start, step, lambda end: end["found"])).otherwise(none))
+#: p-values are counted in so many steps between 0 and 1. A class with fewer ordinary tokens goes by the least p-value.
+STEPS, LEAST_ORDINARY, LEAST_P = 50, 40, 0.05
+#: Tokens of 32 characters and more are one class, as glued names don't get much longer.
+LONGEST_CLASS = 5
 
 
 def upper_tail(z: Column) -> Column:
@@ -70,101 +57,106 @@ def upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
+def _runs_p(runs: Column, n: Column, shares: list[float], more: bool) -> Column:
+    """Probability of so many ``runs`` of equal classes, or ``more`` (else fewer), among ``n`` independent characters."""
+    change = 1 - sum(x * x for x in shares)
+    twice = sum(x * (1 - x) ** 2 for x in shares) - change**2
+    variance = (n - 1) * (change * (1 - change)) + 2 * (n - 2) * twice
+    return upper_tail((runs - 1 - (n - 1) * change) * (1 if more else -1) / F.sqrt(variance))
+
+
 def _tested(token: Column) -> Column:
     """Class and p-value of a token; null where its characters suggest no encoding."""
     result = F.lit(None).cast("struct<class:string,p:double>")
-    for name, (form, alphabet) in reversed(ENCODINGS.items()):
-        result = F.when(token.rlike(form), _battery(name, F.rtrim(token, F.lit("=")), alphabet)).otherwise(result)
+    for name, (form, sizes, vowels) in reversed(ENCODINGS.items()):
+        result = F.when(token.rlike(form), _battery(name, F.rtrim(token, F.lit("=")), sizes, vowels)).otherwise(result)
     return result
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _battery(name: str, token: Column, alphabet: str) -> Column:
-    codes = F.filter(F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c) - 1), lambda c: c >= 0)
-    return bound(codes, lambda found: _tests(name, found, len(alphabet)))
-
-
-def _tests(name: str, codes: Column, k: int) -> Column:
-    n = F.size(codes).cast("double")
-    ordered = F.array_sort(codes)
-    # In sorted order the code at place i came i - (place of its first copy) times before; squares of counts follow.
-    repeats = F.aggregate(
-        ordered,
-        F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("run"), F.lit(0.0).alias("squares")),
-        lambda s, c: F.struct(
-            c.alias("last"),
-            F.when(c == s["last"], s["run"] + 1).otherwise(1.0).alias("run"),
-            (s["squares"] + F.when(c == s["last"], 2 * s["run"] + 1).otherwise(1.0)).alias("squares"),
-        ),
-        lambda s: s["squares"],
-    )
-    chi = (repeats * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
-    middle, variance, half = (k - 1) / 2, (k * k - 1) / 12, k // 2
-    walk = F.aggregate(
-        codes,
-        F.struct(F.lit(None).cast("int").alias("last"), F.lit(0.0).alias("high"), F.lit(1.0).alias("runs"), F.lit(0.0).alias("serial")),
-        lambda s, c: F.struct(
-            c.alias("last"),
-            (s["high"] + F.when(c >= half, 1.0).otherwise(0.0)).alias("high"),
-            (s["runs"] + F.when((c >= half) != (s["last"] >= half), 1.0).otherwise(0.0)).alias("runs"),
-            (s["serial"] + F.coalesce((c - middle) * (s["last"] - middle), F.lit(0.0))).alias("serial"),
-        ),
-    )
-
-    def result(seen: Column) -> Column:
-        mean = 2 * seen["high"] * (n - seen["high"]) / n + 1
-        spread = F.sqrt(F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1e-9)))
-        runs, serial = F.abs((seen["runs"] - mean) / spread), F.abs(seen["serial"] / variance / F.sqrt(n - 1))
-        least = F.least(upper_tail(chi), 2 * upper_tail(runs), 2 * upper_tail(serial))
-        name_and_length = F.concat(F.lit(f"{name}:"), F.floor(F.log2(n)).cast("string"))
-        return F.struct(name_and_length.alias("class"), F.least(F.lit(1.0), 3 * least).alias("p"))
-
-    return bound(walk, result)
+def _battery(name: str, token: Column, sizes: tuple[int, int, int], vowels: int) -> Column:
+    def length(pattern: str, put: str = "") -> Column:
+        return F.length(F.regexp_replace(token, pattern, put)).cast("double")
+
+    n, total = F.length(token).cast("double"), sum(sizes)
+    letters, rare = length("[^A-Za-z]"), length(f"[^A-Za-z]|{COMMON}")
+    chi = sum((count - n * (size / total)) ** 2 / (n * (size / total)) for count, size in zip((n - letters, letters - rare, rare), sizes))
+    cases = 2 if name.startswith("base64") else 1
+    kinds = _runs_p(length("[A-Z]+|[a-z]+|[^A-Za-z]+", "x"), n, [sizes[0] / total, *[(1 - sizes[0] / total) / cases] * cases], more=False)
+    serial = _runs_p(length("[aeiouAEIOU]+|[^aeiouAEIOU]+", "x"), n, [vowels / total, 1 - vowels / total], more=True)
+    # With three counts, the chi-squared tail is a plain exponential.
+    least = F.least(F.exp(-chi / 2), kinds, serial)
+    size = F.least(F.floor(F.log2(n)), F.lit(LONGEST_CLASS)).cast("string")
+    return F.struct(F.concat(F.lit(f"{name}:"), size).alias("class"), F.least(F.lit(1.0), 3 * least).alias("p"))
+
+
+def _ordinary(text: Column) -> Column:
+    """Ordinary long tokens: words from all over a text glued to names with a number inside, as programs and files have them."""
+
+    def glued(words: Column) -> Column:
+        def name(style: Callable[[Column], Column], salt: int) -> Column:
+            def picked(i: Column) -> Column:
+                place = F.pmod(F.hash(F.size(words), i, F.lit(salt)), F.size(words)) + 1
+                return style(F.regexp_replace(F.element_at(words, place), "[^A-Za-z]", ""))
+
+            head, tail = (F.array_join(F.transform(F.sequence(F.lit(a), F.lit(b)), picked), "") for a, b in ((1, 2), (3, 8)))
+            number = F.left(F.abs(F.hash(F.size(words), F.lit(salt))).cast("string"), F.pmod(F.size(words), F.lit(8)) + 1)
+            return F.left(F.concat(head, number, tail), F.pmod(F.size(words) + salt, F.lit(24)) + 20)
+
+        return F.array(name(F.initcap, 1), name(F.lower, 2), name(F.upper, 3), name(F.initcap, 4))
+
+    return F.filter(bound(F.split(text, r"\s+"), glued), lambda token: F.length(token) >= 20)
 
 
 def _scanned(docs: DataFrame) -> DataFrame:
     """``row`` (the input row), its text, and the matches of each form."""
     rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     for name, pattern in (("assign", ASSIGN), ("access", ACCESS), ("hex", HEX)):
-        rows = _matches(rows, name, pattern)
+        rows = matches(rows, name, pattern)
     return rows.withColumn("assign", F.filter("assign", lambda x: F.length(F.regexp_extract(x["token"], ASSIGN, 2)) >= LEAST_VALUE))
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
-    rows = _matches(docs, "long_tokens", LONG_TOKEN)
+    rows = matches(docs, "long_tokens", LONG_TOKEN)
     return rows.withColumn("tested", F.transform("long_tokens", lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), _tested(x["token"]).alias("test"))))
 
 
-def discard_limits(docs: DataFrame, rate: float = 0.05) -> dict[str, float]:
-    """Per class of encoding and length the p-value up to which tokens are discarded as not random.
+def random_limits(docs: DataFrame, rate: float = 0.05) -> dict[str, float]:
+    """Per class of encoding and length the p-value from which a token is taken for random.
 
-    ``rate`` bounds the expected share of random tokens among the discarded
-    ones. All texts count. The driver receives one number per class: there are
-    six encodings, and one length class per power of two.
+    ``rate`` bounds the expected share of ordinary tokens among those taken. All
+    texts count. The driver receives one number per class and step: there are
+    six encodings, and two classes of length.
     """
-    tokens = _candidates(docs.select(F.coalesce("text", F.lit("")).alias("text"))).select(F.explode("tested.test").alias("test")).filter("test is not null")
-    step = F.floor(-F.log10(F.greatest("test.p", F.lit(1e-30))) * STEPS).alias("step")
-    counts = keep(tokens.groupBy(F.col("test.class").alias("class"), step).agg(F.count("*").alias("n")), "token-classes")
-    totals = counts.groupBy("class").agg(F.sum("n").alias("total"))
-    smaller = counts.alias("a").join(counts.alias("b"), F.expr("a.class = b.class and b.step >= a.step")).groupBy("a.class", "a.step").agg(F.sum("b.n").alias("rank"))
-    # The largest p-value that stays below rank / total * rate; a step's upper end stands for its p-values.
-    below = smaller.join(totals, "class").filter(F.pow(F.lit(10.0), -F.col("step") / STEPS) <= F.col("rank") / F.col("total") * rate)
-    return {r["class"]: 10.0 ** (-r["step"] / STEPS) for r in below.groupBy("class").agg(F.min("step").alias("step")).collect()}
+    rows = _candidates(docs.select(F.coalesce("text", F.lit("")).alias("text")))
+    own = F.transform("tested", lambda x: F.struct(F.lit(False).alias("ordinary"), x["test"].alias("test")))
+    glued = F.transform(_ordinary(F.col("text")), lambda x: F.struct(F.lit(True).alias("ordinary"), _tested(x).alias("test")))
+    tokens = rows.select(F.explode(F.concat(own, glued)).alias("token")).filter("token.test is not null")
+    step = F.floor(F.col("token.test.p") * STEPS).cast("int").alias("step")
+    counts: dict[str, dict[tuple[bool, int], int]] = {}
+    for row in tokens.groupBy("token.test.class", "token.ordinary", step).agg(F.count("*").alias("n")).collect():
+        counts.setdefault(row["class"], {})[row["ordinary"], row["step"]] = row["n"]
+    return {name: limit for name, found in counts.items() if (limit := _limit(found, rate)) is not None}
+
+
+def _limit(counts: dict[tuple[bool, int], int], rate: float) -> float | None:
+    """The least p-value at which few enough ordinary tokens are expected; None where too few of these are known."""
+    own, ordinary = ([sum(n for (k, step), n in counts.items() if k == kind and step >= least) for least in range(STEPS + 2)] for kind in (False, True))
+    if ordinary[0] < LEAST_ORDINARY:
+        return None
+    # Even if all of the class's tokens were ordinary, no more would look as random. Without any, the rate itself decides.
+    fitting = (step for step in range(STEPS + 2) if ordinary[step] * max(own[0], 1) <= rate * ordinary[0] * (own[step] if own[0] else 1))
+    return max(LEAST_P, next(fitting) / STEPS)
 
 
 def find_secrets(docs: DataFrame, limits: dict[str, float] | None = None) -> DataFrame:
     """``row`` (the whole input row as a struct) and its ``spans``: kind, start and end, sorted.
 
     Positions count code points; the end is exclusive. ``limits`` come from
-    ``discard_limits`` and are learned from ``docs`` where not given. Null and
+    ``random_limits`` and are learned from ``docs`` where not given. Null and
     empty texts have no spans. Random tokens that overlap a known form are not
     listed again.
     """
-    limits = discard_limits(docs) if limits is None else limits
+    limits = random_limits(docs) if limits is None else limits
     rows = _candidates(_scanned(docs))
 
     def of_kind(order: int) -> Callable[[Column], Column]:
@@ -173,9 +165,8 @@ def find_secrets(docs: DataFrame, limits: dict[str, float] | None = None) -> Dat
     rows = rows.withColumn("known", F.concat(*(F.transform(kind, of_kind(i)) for i, kind in enumerate(KINDS[:3]))))
 
     def looks_random(x: Column) -> Column:
-        discarded = F.coalesce(*(F.when((x["test"]["class"] == name) & (x["test"]["p"] <= p), True) for name, p in limits.items()), F.lit(False))
-        overlaps = F.exists("known", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
-        return x["test"].isNotNull() & ~discarded & ~overlaps
+        limit = F.coalesce(*(F.when(x["test"]["class"] == name, F.lit(p)) for name, p in limits.items()), F.lit(LEAST_P))
+        return x["test"].isNotNull() & (x["test"]["p"] >= limit) & ~overlaps(F.col("known"), x)
 
     def named(x: Column) -> Column:
         return F.struct(F.element_at(F.array(*map(F.lit, KINDS)), x["order"] + 1).alias("kind"), x["start"].alias("start"), x["end"].alias("end"))
@@ -184,21 +175,8 @@ def find_secrets(docs: DataFrame, limits: dict[str, float] | None = None) -> Dat
     return rows.select("row", F.transform(F.array_sort(F.concat("known", random)), named).alias("spans"))
 
 
-def listed(spans: Column) -> Column:
-    """Spans as text: kind:start:end, joined by commas."""
-    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
-
-
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The input rows, each secret in ``text`` replaced by ``mark``; overlapping spans become one mark."""
     found = find_secrets(docs)
-    text, columns = F.col("row.text"), [F.col("row")[c].alias(c) for c in docs.columns if c != "text"]
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def step(so_far: Column, x: Column) -> Column:
-        gap = F.substring(text, so_far["at"] + 1, F.greatest(F.lit(0), x["start"] - so_far["at"]))
-        new = F.when(x["start"] >= so_far["at"], F.concat(so_far["out"], gap, F.lit(mark))).otherwise(so_far["out"])
-        return F.struct(new.alias("out"), F.greatest(so_far["at"], x["end"]).alias("at"))
-
-    redacted = F.aggregate("spans", start, step, lambda end: F.concat(end["out"], F.substring(text, end["at"] + 1, F.length(text))))
-    return found.select(*columns, F.when(F.size("spans") > 0, redacted).otherwise(text).alias("text")).select(docs.columns)
+    text = replaced(F.col("row.text"), F.col("spans"), lambda x: F.lit(mark)).alias("text")
+    return found.select(*(text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

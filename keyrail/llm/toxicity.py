@@ -5,7 +5,8 @@ reported speech or other. Three small transducers then read the symbols of a
 clause: reported speech and negation discount the insults and threats that
 follow, a named target strengthens an insult and completes a threat. They are
 composed into one machine. Its weights are summed over the matched clauses of a
-text, so a lone word counts by its context.
+text. An insult without a target counts for a part only: it takes clear evidence
+to call a text toxic by one such word, and none is enough where it is quoted or negated.
 
 Insults are learned from labelled texts: word beginnings that mark toxic texts
 far more often than chance allows. So the lexicon follows the language of the
@@ -77,7 +78,7 @@ def compose(first: Transducer, second: Transducer, symbols: str) -> Transducer:
     return Transducer({(numbers[s], x): (numbers[t], o, w) for (s, x), (t, o, w) in arcs.items()})
 
 
-def clause_grammar(reported: float = 0.5, negated: float = 0.5, targeted: float = 1.5, reach: int = 3) -> Transducer:
+def clause_grammar(reported: float = 0.5, negated: float = 0.5, targeted: float = 1.5, alone: float = 0.3, reach: int = 3) -> Transducer:
     """The composed grammar; the factors scale an insult's or a threat's evidence.
 
     ``reach``: how many words a negation covers, and how far a threat may stand
@@ -91,7 +92,9 @@ def clause_grammar(reported: float = 0.5, negated: float = 0.5, targeted: float
     )
     # States of the target transducer: 0 nothing yet, 1 a target was named, 2 and up: words since a threat.
     target = Transducer(
-        {(0, TARGET): (1, TARGET, 1.0), (1, INSULT): (1, INSULT, targeted)}
+        {(0, TARGET): (1, TARGET, 1.0), (0, INSULT): (0, INSULT, alone), (1, INSULT): (1, INSULT, targeted)}
+        # Who reports speech is not its target.
+        | {(s, REPORT): (0, REPORT, 1.0) for s in range(1, reach + 2)}
         | {(s, THREAT): (2, THREAT, 1.0) for s in range(reach + 2)}
         | {(s, TARGET): (1, MENACE, 1.0) for s in range(2, reach + 2)},
         {s: s + 1 if s <= reach else 0 for s in range(2, reach + 2)},
@@ -215,12 +218,15 @@ def _clearest(texts: DataFrame, most_stems: int) -> dict[str, float]:
 
 
 def _specific(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
-    """Evidence of each stem; a stem goes where longer ones hold nearly all its toxic texts with fewer clean ones."""
+    """Evidence of each stem; a stem goes where a longer one holds nearly all its toxic texts with no more clean ones.
+
+    So the longest stem stays, which meets the fewest words that the labelled texts don't have.
+    """
     longer: dict[str, int] = {}
     for stem, (toxic, clean) in counts.items():
         word = stem.rstrip("+")
         parent = word[:-1] + stem[len(word) :]
-        if parent in counts and clean < counts[parent][1] and toxic >= 0.9 * counts[parent][0]:
+        if parent in counts and clean <= counts[parent][1] and toxic >= 0.9 * counts[parent][0]:
             longer[parent] = toxic
     return {
         stem: min(MAX_EVIDENCE, -math.log((clean + 0.2) / (toxic + clean + 0.4)))
@@ -229,7 +235,7 @@ def _specific(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
     }
 
 
-def toxicity_score(stems: dict[str, float], grammar: Transducer | None = None, remembered_words: int = 500_000) -> Callable[[Column], Column]:
+def toxicity_score(stems: dict[str, float], grammar: Transducer | None = None, remembered_words: int = 200_000) -> Callable[[Column], Column]:
     """A function that gives a text column's toxicity score (double, 0 to 1).
 
     Null and empty texts and texts without a matched clause score 0. A text is
