@@ -78,7 +78,7 @@ def compose(first: Transducer, second: Transducer, symbols: str) -> Transducer:
     return Transducer({(numbers[s], x): (numbers[t], o, w) for (s, x), (t, o, w) in arcs.items()})
 
 
-def clause_grammar(reported: float = 0.5, negated: float = 0.5, targeted: float = 1.5, alone: float = 0.3, reach: int = 3) -> Transducer:
+def clause_grammar(reported: float = 0.1, negated: float = 0.1, targeted: float = 1.5, alone: float = 0.3, reach: int = 3) -> Transducer:
     """The composed grammar; the factors scale an insult's or a threat's evidence.
 
     ``reach``: how many words a negation covers, and how far a threat may stand
@@ -195,7 +195,8 @@ def learn_stems(docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000, mo
     texts = keep(docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(sample), "doc_id").select("text", "toxic"), "labelled-texts")
     stems: dict[str, float] = {}
     for _ in range(rounds):
-        missed = texts.filter((F.col("toxic") == 0) | (toxicity_score(stems)("text") < 0.5)) if stems else texts
+        # Written once, so that no task needs two Python workers and no text is scored twice.
+        missed = keep(texts.filter((F.col("toxic") == 0) | (toxicity_score(stems)("text") < 0.5)), "missed-texts") if stems else texts
         found = _clearest(missed, most_stems)
         stems |= {stem: weight for stem, weight in found.items() if weight > stems.get(stem, 0.0)}
         if not found:
