@@ -19,24 +19,24 @@ def _kv(df, *cols):
 
 
 def test_filter_value_prefix(spark):
-    df = records(spark, [("1", "a*****"), ("1", "b*****"), ("1", "a*****"), ("1", None), (None, "ab")])
+    df = records(spark, [("1", "apricot"), ("1", "barley"), ("1", "apricot"), ("1", None), (None, "ab")])
     out = transforms.filter_value_prefix(df, "a")
-    assert _kv(out, "key", "value") == [("1", "a*****"), ("1", "a*****"), (None, "ab")]
+    assert _kv(out, "key", "value") == [("1", "apricot"), ("1", "apricot"), (None, "ab")]
 
 
 def test_upper_and_case_variants(spark):
-    df = records(spark, [("1", "marley"), ("2", "cloe"), ("3", "rita"), ("4", "123"), ("5", "straße"), ("6", None)])
+    df = records(spark, [("1", "pepper"), ("2", "moss"), ("3", "fern"), ("4", "123"), ("5", "straße"), ("6", None)])
     up = transforms.upper_values(df)
-    assert _kv(up, "key", "value") == [("1", "MARLEY"), ("2", "CLOE"), ("3", "RITA"), ("4", "123"), ("5", "STRASSE"), ("6", None)]
+    assert _kv(up, "key", "value") == [("1", "PEPPER"), ("2", "MOSS"), ("3", "FERN"), ("4", "123"), ("5", "STRASSE"), ("6", None)]
     cv = transforms.case_variants(df)
     got = [(r["key"], r["seq"], r["value"]) for r in cv.orderBy("offset", "seq").collect()]
-    assert got[:6] == [("1", 0, "MARLEY"), ("1", 1, "marley"), ("2", 0, "CLOE"), ("2", 1, "cloe"), ("3", 0, "RITA"), ("3", 1, "rita")]
+    assert got[:6] == [("1", 0, "PEPPER"), ("1", 1, "pepper"), ("2", 0, "MOSS"), ("2", 1, "moss"), ("3", 0, "FERN"), ("3", 1, "fern")]
     assert ("4", 0, "123") in got and ("4", 1, "123") in got
     assert [g for g in got if g[0] == "6"] == [("6", 0, None), ("6", 1, None)]
 
 
 def test_branch_first_match(spark):
-    df = records(spark, [("a", "branch-a"), ("b", "branch-b"), ("c", "branch-others"), ("ab", "x"), (None, "y"), ("Ab", "z")])
+    df = records(spark, [("a", "fig"), ("b", "plum"), ("c", "pear"), ("ab", "x"), (None, "y"), ("Ab", "z")])
     out = transforms.branch_by_key_prefix(df, ["a", "ab"])
     assert [r["branch"] for r in out.orderBy("offset").collect()] == ["a", "other", "other", "a", "other", "other"]
     out = transforms.branch_by_key_prefix(df, ["a", "b"])
@@ -53,13 +53,13 @@ def test_describe_prints_null(spark):
 
 
 def test_aggregates_walkthrough(spark):
-    df = records(spark, [("1", "marley"), ("1", "cloe"), ("1", "rita")])
+    df = records(spark, [("1", "pepper"), ("1", "moss"), ("1", "fern")])
     final = aggregates.key_aggregates(df).collect()
-    assert [(r.key, r.char_count, r.record_count, r.reduced) for r in final] == [("1", 14, 3, "marley cloe rita")]
+    assert [(r.key, r.char_count, r.record_count, r.reduced) for r in final] == [("1", 14, 3, "pepper moss fern")]
     ch = aggregates.aggregate_changes(df).orderBy("offset").collect()
     assert [(r.char_count, r.record_count) for r in ch] == [(6, 1), (10, 2), (14, 3)]
     rc = aggregates.reduce_changes(df).orderBy("offset").collect()
-    assert [r.reduced for r in rc] == ["marley", "marley cloe", "marley cloe rita"]
+    assert [r.reduced for r in rc] == ["pepper", "pepper moss", "pepper moss fern"]
 
 
 def test_reduce_follows_position_not_time(spark):
@@ -115,8 +115,8 @@ def test_utf16_length(spark):
 
 
 def _join_inputs(spark):
-    left = records(spark, [("1", "marley", 0), ("3", "luis", 1)], topic="l")
-    right = records(spark, [("1", "cloe", 10), ("1", "rita", 11), ("2", "pepe", 12), ("3", "jose", 13)], topic="r")
+    left = records(spark, [("1", "pepper", 0), ("3", "oslo", 1)], topic="l")
+    right = records(spark, [("1", "moss", 10), ("1", "fern", 11), ("2", "kiwi", 12), ("3", "rome", 13)], topic="r")
     return left, right
 
 
@@ -124,18 +124,18 @@ def test_join_walkthrough(spark):
     left, right = _join_inputs(spark)
     w = 300 * 1_000_000
     inner = {(r.key, r.value) for r in joins.band_join(left, right, w, "inner").collect()}
-    assert inner == {("1", "left=marley, right=cloe"), ("1", "left=marley, right=rita"), ("3", "left=luis, right=jose")}
+    assert inner == {("1", "left=pepper, right=moss"), ("1", "left=pepper, right=fern"), ("3", "left=oslo, right=rome")}
     assert {(r.key, r.value) for r in joins.band_join(left, right, w, "left").collect()} == inner
     outer = {(r.key, r.value) for r in joins.band_join(left, right, w, "outer").collect()}
-    assert outer == inner | {("2", "left=null, right=pepe")}
+    assert outer == inner | {("2", "left=null, right=kiwi")}
     ch = joins.band_join_changes(left, right, w)
     by_route = {}
     for r in ch.collect():
         by_route.setdefault(r.route, set()).add((r.key, r.value))
-    eager = {("1", "left=marley, right=null"), ("3", "left=luis, right=null")}
+    eager = {("1", "left=pepper, right=null"), ("3", "left=oslo, right=null")}
     assert by_route["inner"] == inner
     assert by_route["left"] == inner | eager
-    assert by_route["outer"] == inner | eager | {("2", "left=null, right=pepe")}
+    assert by_route["outer"] == inner | eager | {("2", "left=null, right=kiwi")}
 
 
 def test_join_band_bounds_and_nulls(spark):
@@ -182,11 +182,11 @@ def test_join_hot_key_matches_brute_force(spark):
 
 
 def test_windows_walkthrough(spark):
-    df = records(spark, [("1", "marley", 1), ("1", "cloe", 2), ("2", "rita", 3), ("2", "niebla", 4), ("1", "pepe", 29)])
+    df = records(spark, [("1", "pepper", 1), ("1", "moss", 2), ("2", "fern", 3), ("2", "niebla", 4), ("1", "kiwi", 29)])
     final = {(r.key, r.window_start, r.value) for r in windows.window_reduce(df).collect()}
-    assert final == {("1", at(0), "marley cloe"), ("2", at(0), "rita niebla"), ("1", at(20), "pepe")}
+    assert final == {("1", at(0), "pepper moss"), ("2", at(0), "fern niebla"), ("1", at(20), "kiwi")}
     ch = [(r.key, r.value) for r in windows.window_changes(df).orderBy("offset").collect()]
-    assert ch == [("1", "marley"), ("1", "marley cloe"), ("2", "rita"), ("2", "rita niebla"), ("1", "pepe")]
+    assert ch == [("1", "pepper"), ("1", "pepper moss"), ("2", "fern"), ("2", "fern niebla"), ("1", "kiwi")]
 
 
 def test_window_boundary(spark):
