@@ -65,7 +65,7 @@ class BatchHistory:
 
     def commit(self, changes: DataFrame, partition_by: Sequence[str] = (), **facts) -> None:
         """Write the batch's changes and make them count, together with its records and ``facts``."""
-        changes.write.partitionBy(*partition_by).parquet(f"{self.folder}/changes/version={self.version}")
+        changes.write.partitionBy(*partition_by).parquet(f"{self.folder}/changes/run={self.version}")
         manifest = {"current": self.current, "changes": self.version, **facts}
         manifests.publish(self.spark, f"{self.folder}/manifests/{self.batch_id}.json", manifest)
 
@@ -80,5 +80,5 @@ def read_changes(spark: SparkSession, folder: str, schema: str | StructType) ->
         return spark.createDataFrame([], schema)
     # One row per batch.
     named = spark.read.text(f"{folder}/manifests/*.json", wholetext=True).select(F.get_json_object("value", "$.changes"))
-    paths = [f"{folder}/changes/version={r[0]}" for r in named.collect()]
-    return spark.read.schema(schema).option("basePath", f"{folder}/changes").parquet(*paths).drop("version")
+    paths = [f"{folder}/changes/run={r[0]}" for r in named.collect()]
+    return spark.read.schema(schema).option("basePath", f"{folder}/changes").parquet(*paths).drop("run")

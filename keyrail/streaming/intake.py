@@ -60,7 +60,7 @@ class Intake:
 
     def commit(self, batch: DataFrame, changes: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write the batch's ``changes`` and make them count, together with its offsets and kept tables."""
-        changes.write.partitionBy(*partition_by).parquet(f"{self.folder}/changes/version={self.version}")
+        changes.write.partitionBy(*partition_by).parquet(f"{self.folder}/changes/run={self.version}")
         bucket, position = F.bitmap_bucket_number("offset").alias("bucket"), F.bitmap_bit_position("offset")
         self.add("seen", batch.groupBy("topic", "partition", bucket).agg(F.bitmap_construct_agg(position).alias("bits")), _merged_bitmaps)
         manifests.publish(self.spark, f"{self.folder}/manifests/{self.batch_id}.json", {"changes": self.version, "parts": self.parts})

@@ -334,8 +334,11 @@ def stream_from_position(
 
 def start_validate_pets(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = True, allow_extra: bool = False) -> StreamingQuery:
     """Validate a pets record stream: valid records under ``valid=true``, rejects with reasons under ``valid=false``."""
-    s = distinct_stream(stream, ("partition", "offset"))
-    return _start(validate_pets(s, allow_extra=allow_extra, keep_record=True), out_dir, checkpoint, once, ["valid"])
+
+    def checked(records: DataFrame) -> DataFrame:
+        return validate_pets(records, allow_extra=allow_extra, keep_record=True)
+
+    return _start_records(stream, checked, out_dir, checkpoint, once, ["valid"])
 
 
 def start_check_schema_ids(
@@ -346,8 +349,7 @@ def start_check_schema_ids(
     Admitted records keep their body and go under ``valid=true``; rejects are
     quarantined under ``valid=false`` with their reason.
     """
-    checked = check_framed(distinct_stream(stream), registry, keep_record=True)
-    return _start(checked, out_dir, checkpoint, once, ["valid"])
+    return _start_records(stream, lambda records: check_framed(records, registry, keep_record=True), out_dir, checkpoint, once, ["valid"])
 
 
 def start_ingest_lines(lines: DataFrame, out_dir: str, checkpoint: str, sep: str = ":", once: bool = True) -> StreamingQuery:

@@ -199,7 +199,7 @@ def test_validation_and_schema_check_streams(spark, small_dir):
     read_table(spark, small_dir, "pet_log").write.parquet(f"{run}/pets")
     stream = jobs.topic_stream(spark, f"{run}/pets", schema=jobs.PET_RECORD_SCHEMA)
     jobs.start_validate_pets(stream, f"{run}/valid", f"{run}/ck1").awaitTermination()
-    got = spark.read.parquet(f"{run}/valid").withColumn("valid", F.col("valid").cast("boolean"))
+    got = read_changes(spark, f"{run}/valid", pet_plans.validate_pets(read_table(spark, small_dir, "pet_log"), keep_record=True).schema)
     exp = pet_plans.validate_pets_json(spark, small_dir)
     cols = ["partition", "offset", "valid", "reason", "id", "nombre", "edad", "tamano"]
     assert _rows(got, cols) == _rows(exp, cols)
@@ -209,7 +209,7 @@ def test_validation_and_schema_check_streams(spark, small_dir):
     stream = jobs.topic_stream(spark, f"{run}/avro", schema=avro_schema)
     registry = read_table(spark, small_dir, "schema_registry")
     jobs.start_check_schema_ids(stream, registry, f"{run}/checked", f"{run}/ck2").awaitTermination()
-    got = spark.read.parquet(f"{run}/checked").withColumn("valid", F.col("valid").cast("boolean"))
+    got = read_changes(spark, f"{run}/checked", schemas.check_framed(read_table(spark, small_dir, "avro_log"), registry, keep_record=True).schema)
     exp = schemas.check_schema_ids(spark, small_dir)
     cols = ["topic", "partition", "offset", "schema_id", "version", "valid", "reason"]
     assert _rows(got, cols) == _rows(exp, cols)
