@@ -13,6 +13,7 @@ from keyrail.sources.topics import read_table
 from keyrail.streaming import jobs
 from keyrail.streaming.counts import read_count_changes
 from keyrail.streaming.joins import read_join_changes
+from keyrail.streaming.sessions import read_sessions
 from keyrail.streaming.windows import read_window_changes
 
 _ARRIVED_SQL = """
@@ -64,6 +65,20 @@ FROM r WHERE topic = 'shelter.names' AND key IS NOT NULL AND value IS NOT NULL
 WINDOW w AS (PARTITION BY key ORDER BY arrived, partition, "offset" ROWS UNBOUNDED PRECEDING)
 """
 
+#: The topics that show a pet's activity, by the name of their count.
+ACTIVITY = {"names": NAMES_TOPIC, "checkins": CHECKINS, "checkouts": CHECKOUTS}
+
+# DuckDB SQL stating the sessions of activity.
+ACTIVITY_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") key, topic, partition, "offset", timestamp AS t FROM topic_log
+           WHERE topic IN ('shelter.names', 'shelter.checkins', 'shelter.checkouts') AND key IS NOT NULL AND value IS NOT NULL),
+g AS (SELECT *, coalesce(epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY key ORDER BY t)) > 300000000, true) AS starts FROM r),
+s AS (SELECT *, sum(starts::INT) OVER (PARTITION BY key ORDER BY t RANGE UNBOUNDED PRECEDING) AS n FROM g)
+SELECT key, min(t) AS session_start, max(t) AS session_end, count(*) FILTER (topic = 'shelter.names') AS names,
+       count(*) FILTER (topic = 'shelter.checkins') AS checkins, count(*) FILTER (topic = 'shelter.checkouts') AS checkouts
+FROM s GROUP BY key, n
+"""
+
 
 def arrived_records(spark: SparkSession, tables_dir: str, stream: DataFrame | None = None) -> DataFrame:
     """The topic log as a stream, each record with its ``arrived_at`` (its timestamp where that is unknown)."""
@@ -103,3 +118,11 @@ def window_changes_stream(
     stream = arrived_records(spark, tables_dir)
     jobs.start_window_changes(stream, topic, f"{run}/topic", f"{run}/checkpoint", size, retention).awaitTermination()
     return read_window_changes(spark, f"{run}/topic")
+
+
+def activity_sessions(spark: SparkSession, tables_dir: str, gap_s: float = 300) -> DataFrame:
+    """Run the streaming sessions of all pets to the end of the log and read them as they stand then."""
+    run = run_dir(spark, "activity-sessions")
+    stream = jobs.topic_stream(spark, f"{tables_dir}/topic_log.parquet*")
+    jobs.start_sessions(stream, ACTIVITY, parse_duration_micros(gap_s), f"{run}/sessions", f"{run}/checkpoint").awaitTermination()
+    return read_sessions(spark, f"{run}/sessions", ACTIVITY)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from keyrail.streaming.history import is_done
 from keyrail.streaming.intake import Intake
 from keyrail.streaming.joins import join_batch
 from keyrail.streaming.manifests import exists, newest, publish, published
+from keyrail.streaming.sessions import session_batch
 from keyrail.streaming.windows import window_batch
 
 RECORD_SCHEMA = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
@@ -289,6 +290,15 @@ def start_count_changes(stream: DataFrame, topic: str, out_dir: str, checkpoint:
     return _start_batches(stream.filter(F.col("topic") == topic), run, checkpoint, once)
 
 
+def start_sessions(stream: DataFrame, topics: Mapping[str, str], gap_us: int, out_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Maintain each key's sessions of activity over several topics (``sessions.read_sessions``)."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        session_batch(batch.sparkSession, batch, batch_id, out_dir, topics, gap_us)
+
+    return _start_batches(stream.filter(F.col("topic").isin(*topics.values())), run, checkpoint, once)
+
+
 def start_window_changes(
     stream: DataFrame,
     topic: str,

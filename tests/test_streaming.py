@@ -17,6 +17,7 @@ from keyrail.streaming.history import BatchHistory, read_changes
 from keyrail.streaming.intake import Intake
 from keyrail.streaming.joins import read_join_changes
 from keyrail.streaming.manifests import newest
+from keyrail.streaming.sessions import read_sessions, session_batch
 from keyrail.streaming.windows import read_window_changes, window_batch
 from tests.compare import assert_same
 from tests.records import records
@@ -146,6 +147,25 @@ def test_count_changelog_in_arrival_order(spark, small_dir, monkeypatch):
     assert_same(read_count_changes(spark, f"{run}/out"), streams.ARRIVED_COUNT_CHANGES_SQL, small_dir)
 
 
+def test_sessions_merge_in_arrival_order(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(intake, "MOST_PARTS", 2)
+    run = run_dir(spark, "stream-sessions")
+    topics, gap = streams.ACTIVITY, 300 * 1_000_000
+    _fed_in_arrival_order(spark, small_dir, topics.values(), f"{run}/in", lambda s: jobs.start_sessions(s, topics, gap, f"{run}/out", f"{run}/ck"))
+    assert_same(read_sessions(spark, f"{run}/out", topics), streams.ACTIVITY_SESSIONS_SQL, small_dir)
+
+
+def test_late_record_closes_a_gap(spark):
+    folder, topics, gap = run_dir(spark, "sessions"), {"seen": "t"}, 10 * 1_000_000
+    batches = [[("k", "v", 0, 0, 0), ("k", "v", 20.000001, 0, 1)], [("k", "v", 10, 0, 2)], [("k", "v", 10.000001, 0, 3), ("k", "v", 10, 0, 2)]]
+    ends = []
+    for i, rows in enumerate(batches):
+        session_batch(spark, records(spark, rows), i, folder, topics, gap)
+        found = read_sessions(spark, folder, topics).orderBy("session_start").collect()
+        ends.append([((r.session_end - r.session_start).total_seconds(), r.seen) for r in found])
+    assert ends == [[(0, 1), (0, 1)], [(10, 2), (0, 1)], [(20.000001, 4)]]
+
+
 def test_intake_tells_every_offset(spark):
     folder, schema = run_dir(spark, "intake"), "topic string, partition int, offset bigint"
     batches = [[0, 1, 8, 32768, 32769, 70000], [0, 2, 8, 9, 32768, 65536], [*range(12), 32767, 32769, 65536, 70000]]
