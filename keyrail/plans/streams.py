@@ -126,3 +126,35 @@ def activity_sessions(spark: SparkSession, tables_dir: str, gap_s: float = 300)
     stream = jobs.topic_stream(spark, f"{tables_dir}/topic_log.parquet*")
     jobs.start_sessions(stream, ACTIVITY, parse_duration_micros(gap_s), f"{run}/sessions", f"{run}/checkpoint").awaitTermination()
     return read_sessions(spark, f"{run}/sessions", ACTIVITY)
+
+
+def merge_pets_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming merge of the pets topic's upserts and deletions to the end of the log and read the table."""
+    run = run_dir(spark, "merged-pets")
+    stream = jobs.topic_stream(spark, f"{tables_dir}/pet_log.parquet*", schema=jobs.PET_RECORD_SCHEMA)
+    jobs.start_merge(stream, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return jobs.read_merged(spark, f"{run}/table")
+
+
+def join_visits_stream(
+    spark: SparkSession, tables_dir: str, width_s: float = DEFAULT_WIDTH_S, left_topic: str = CHECKINS, right_topic: str = CHECKOUTS
+) -> DataFrame:
+    """Run the streaming join with records in the order of their own timestamps, and read its three topics."""
+    run = run_dir(spark, "join-visits")
+    stream = jobs.topic_stream(spark, f"{tables_dir}/topic_log.parquet*")
+    jobs.start_join_changes(
+        stream, left_topic, right_topic, parse_duration_micros(width_s), f"{run}/topics", f"{run}/checkpoint"
+    ).awaitTermination()
+    return read_join_changes(spark, f"{run}/topics")
+
+
+def window_names_stream(
+    spark: SparkSession, tables_dir: str, size_s: float = 20, retention_s: float = 24 * 3600, topic: str = NAMES_TOPIC
+) -> DataFrame:
+    """Run the streaming window reduction with records in the order of their positions, and read its changelog."""
+    run = run_dir(spark, "window-names")
+    size, retention = parse_duration_micros(size_s), parse_duration_micros(retention_s)
+    # With one arrival time for all records, partition and offset alone order them.
+    stream = jobs.topic_stream(spark, f"{tables_dir}/topic_log.parquet*").withColumn("arrived_at", F.timestamp_seconds(F.lit(0)))
+    jobs.start_window_changes(stream, topic, f"{run}/topic", f"{run}/checkpoint", size, retention).awaitTermination()
+    return read_window_changes(spark, f"{run}/topic")

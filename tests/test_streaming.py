@@ -117,6 +117,11 @@ def test_merge_upserts_any_split_and_restart(spark, small_dir):
     assert _rows(got, cols) == _rows(exp, cols)
 
 
+def test_merged_table_of_the_stored_topic(spark, odd_dir):
+    got, exp = streams.merge_pets_stream(spark, odd_dir), pet_jobs.merge_pets_upserts(spark, odd_dir)
+    assert _rows(got, exp.columns) == _rows(exp, exp.columns)
+
+
 def _fed_in_arrival_order(spark, tables_dir, topics, folder, start):
     """Run a job on four files in arrival order, stopped after the second; redelivered copies come in later files too."""
     position = ["topic", "partition", "offset"]
