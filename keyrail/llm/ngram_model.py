@@ -96,11 +96,17 @@ def build_filter(low: np.ndarray, counts: np.ndarray) -> bytes:
 
 
 def probe_filter(bits: bytes, low: np.ndarray) -> np.ndarray:
-    """The level of each pair: 0 if absent, else 1 + log2 of its count, rounded down."""
-    slots = np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool)
+    """The level of each pair: 0 if absent, else 1 + log2 of its count, rounded down.
+
+    The bits are read where they lie, so a few pairs cost the same whatever the filter's size.
+    """
+    packed = np.frombuffer(bits, np.uint8)
     levels, left, level = np.zeros(len(low), np.uint8), np.arange(len(low)), 1
     while len(left):
-        left = left[slots[_slots(low[left], level, len(slots))].all(axis=1)]
+        slots = _slots(low[left], level, 8 * len(packed)).view(np.int64)
+        # The first bit of a byte is its highest.
+        missing = ~packed[slots >> 3] & (np.uint8(128) >> (slots & 7).astype(np.uint8))
+        left = left[~missing.any(axis=1)]
         levels[left] = level
         level += 1
     return levels
@@ -202,10 +208,27 @@ def language_scores(docs: DataFrame, learn: Column) -> DataFrame:
     return counts.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", score.alias("score"))
 
 
+ANSWERED = pa.schema([("block", pa.int64()), ("segment", pa.int32()), ("counts", pa.binary()), ("levels", pa.binary())])
+
+
+def segment_answers(questions: pa.Table, own: pa.Table) -> pa.Table:
+    """What a segment of the model (no row if nothing was learned there) knows of each block's words and pairs."""
+    known = own.num_rows > 0
+    words = np.frombuffer(own["words"][0].as_py(), "<u8") if known else np.zeros(0, "<u8")
+    counts = np.append(np.frombuffer(own["counts"][0].as_py(), "<u8") if known else [], 0).astype("<u8")
+    # Every block asks every segment, so nothing in the loop may take longer for a larger segment.
+    bits, closed, rows = own["filter"][0].as_py() if known else bytes(8), np.append(words, np.uint64(0)), []
+    for segment, block, asked_words, pairs in zip(*(questions[c].to_pylist() for c in ("segment", "block", "words", "pairs"))):
+        wanted = np.frombuffer(asked_words, "<u8")
+        place = np.searchsorted(words, wanted)
+        place[closed[place] != wanted] = len(words)
+        rows.append((block, segment, counts[place].tobytes(), probe_filter(bits, np.frombuffer(pairs, "<u4")).tobytes()))
+    return pa.Table.from_batches([_record(ANSWERED, rows)], ANSWERED)
+
+
 def _answers(blocks: DataFrame, model: DataFrame, segments: int) -> DataFrame:
     """For each block and segment the counts of its words and the levels of its pairs, in the order of their hashes."""
     asked = pa.schema([("segment", pa.int32()), ("block", pa.int64()), ("words", pa.binary()), ("pairs", pa.binary())])
-    answered = pa.schema([("block", pa.int64()), ("segment", pa.int32()), ("counts", pa.binary()), ("levels", pa.binary())])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,20 +237,8 @@ def _answers(blocks: DataFrame, model: DataFrame, segments: int) -> DataFrame:
                 pairs, words = np.unique(_pairs(words[sequence])), np.sort(words)
                 yield _record(asked, [(s, block, words[a].tobytes(), _low(pairs[b]).tobytes()) for s, a, b in _by_segment(words, pairs, segments)])
 
-    def answer(questions: pa.Table, own: pa.Table) -> pa.Table:
-        known = own.num_rows > 0
-        words = np.frombuffer(own["words"][0].as_py(), "<u8") if known else np.zeros(0, "<u8")
-        counts = np.append(np.frombuffer(own["counts"][0].as_py(), "<u8") if known else [], 0).astype("<u8")
-        bits, rows = own["filter"][0].as_py() if known else bytes(8), []
-        for segment, block, asked_words, pairs in zip(*(questions[c].to_pylist() for c in ("segment", "block", "words", "pairs"))):
-            wanted = np.frombuffer(asked_words, "<u8")
-            place = np.searchsorted(words, wanted)
-            place[np.append(words, 0)[place] != wanted] = len(words)
-            rows.append((block, segment, counts[place].tobytes(), probe_filter(bits, np.frombuffer(pairs, "<u4")).tobytes()))
-        return pa.Table.from_batches([_record(answered, rows)], answered)
-
     questions = blocks.select("block", "words", "places").mapInArrow(ask, "segment int, block long, words binary, pairs binary")
-    return questions.groupBy("segment").cogroup(model.groupBy("segment")).applyInArrow(answer, "block long, segment int, counts binary, levels binary")
+    return questions.groupBy("segment").cogroup(model.groupBy("segment")).applyInArrow(segment_answers, "block long, segment int, counts binary, levels binary")
 
 
 def _block_scores(blocks: DataFrame, answers: DataFrame, tokens: int, types: int, discount: float) -> DataFrame:
