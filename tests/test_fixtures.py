@@ -89,6 +89,15 @@ def test_chunked_scans_match_single_window(spark):
     assert [r.reduced for r in both] == [r.reduced for r in rc_big]
 
 
+def test_fanout_cuts_its_texts_from_one_text_per_key(spark, capsys):
+    df = records(spark, [("k", "tobi", 0, 0, 0), ("k", "kira", 1, 0, 1), ("k", "lu", 2, 0, 2)])
+    changes = aggregates.aggregate_fanout_changes(df)
+    assert sorted(r.value for r in changes.filter("route = 'reduced'").collect()) == ["tobi", "tobi kira", "tobi kira lu"]
+    changes.explain()
+    plan = capsys.readouterr().out
+    assert not [line for line in plan.splitlines() if "Window" in line and "collect_list" in line]
+
+
 def test_two_level_prefix_matches_plain_window(spark):
     from pyspark.sql import Window
 
