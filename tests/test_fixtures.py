@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyrail.functions.binary import decode_int32_be, encode_int32_be, encode_int64_be, encode_windowed_key
 from keyrail.functions.text import utf16_length
-from keyrail.operators import aggregates, joins, transforms, windows
+from keyrail.operators import aggregates, joins, scans, transforms, windows
 from keyrail.plans.ingest import split_lines
 from tests.records import at, records
 
@@ -89,6 +89,21 @@ def test_chunked_scans_match_single_window(spark):
     assert [r.reduced for r in both] == [r.reduced for r in rc_big]
 
 
+def test_running_texts_are_cut_from_one_text_per_key(spark, capsys):
+    # Values made up for this test: several bytes a letter, empty ones, and texts longer than a share.
+    values = ["é", "", "😀😀", "tobi", "東京"] * 8
+    df = records(spark, [("k", v, i, i % 2, i) for i, v in enumerate(values)] + [("j", "", 1, 0, 100)])
+    arrived = [v for part in (0, 1) for v in values[part::2]]
+    expected = sorted([" ".join(arrived[: n + 1]) for n in range(len(arrived))] + [""])
+    for share_bytes in (7, 1 << 16):
+        running = scans.running_sums_and_concat(df, ["key"], {}, "value", "reduced", chunk_width=3, share_bytes=share_bytes)
+        assert sorted(r.reduced for r in running.collect()) == expected
+    # Texts that a window collects per row would be joined, sorted and spilled with their rows.
+    aggregates.reduce_changes(df).explain()
+    plan = capsys.readouterr().out
+    assert not [line for line in plan.splitlines() if "Window" in line and "collect_list" in line]
+
+
 def test_fanout_cuts_its_texts_from_one_text_per_key(spark, capsys):
     df = records(spark, [("k", "tobi", 0, 0, 0), ("k", "kira", 1, 0, 1), ("k", "lu", 2, 0, 2)])
     changes = aggregates.aggregate_fanout_changes(df)
