@@ -32,11 +32,12 @@ def text_words(docs: DataFrame) -> DataFrame:
 
 def _walk(words: DataFrame, shortest: int, longest: int) -> DataFrame:
     """Pairs ``word``, ``near`` where ``near`` has one letter replaced or added in the second half of ``word``."""
+    # Each step is written once, so that no plan holds a whole walk; such plans fill the memory of Spark's driver.
     depths = F.explode(F.sequence(F.lit(shortest // 2), F.length("word"))).alias("used")
-    steps = words.select("word", depths).withColumn("node", F.expr("left(word, used)"))
+    steps = keep(words.select("word", depths).withColumn("node", F.expr("left(word, used)")), "word-steps")
     # An edge is known by its letter and the two that follow; fewer follow only where a word ends.
     edges = steps.select("node", F.expr("substr(word, used + 1, 1)").alias("letter"), F.expr("substr(word, used + 2, 2)").alias("then"))
-    edges = edges.filter("letter <> ''").distinct()
+    edges = keep(edges.filter("letter <> ''").distinct(), "word-edges")
     # The letter taken comes before the word's own next one (skipped 0) or replaces it (skipped 1).
     skipped = F.explode(F.expr("if(used < length(word), array(0, 1), array(0))")).alias("skipped")
     states = steps.filter("used >= length(word) div 2").select("word", "node", "used", skipped)
@@ -47,7 +48,7 @@ def _walk(words: DataFrame, shortest: int, longest: int) -> DataFrame:
     # Each level of the walk follows more edges than the one before; the last one must end on a word.
     while reach < longest - longest // 2:
         states = states.select("word", F.expr(f"concat(node, substr(word, used + 1, {reach}))").alias("node"), (F.col("used") + reach).alias("used"))
-        states, reach = states.join(nodes, "node", "left_semi"), 4 * reach
+        states, reach = keep(states.join(nodes, "node", "left_semi"), "word-states"), 4 * reach
     ended = states.select("word", F.expr("concat(node, substr(word, used + 1))").alias("near"))
     return ended.join(words.select(F.col("word").alias("near")), "near", "left_semi").select("word", "near")
 
@@ -59,7 +60,7 @@ def near_words(words: DataFrame) -> DataFrame:
         return words.select("word", F.col("word").alias("near"))
     forward = _walk(words.select("word"), *sizes)
     backward = _walk(words.select(F.reverse("word").alias("word")), *sizes).select(F.reverse("word").alias("word"), F.reverse("near").alias("near"))
-    found = forward.unionByName(backward).distinct()
+    found = keep(forward.unionByName(backward).distinct(), "near-words")
     # Replaced letters are found from both words, added ones from the shorter.
     added = found.filter(F.length("near") > F.length("word"))
     return found.unionByName(added.select(F.col("near").alias("word"), F.col("word").alias("near")))

@@ -49,3 +49,12 @@ def test_no_words_give_no_variants(spark, docs):
     assert grouped(spark, [None]) == []
     words = [r.word for r in spelling.text_words(docs).collect()]
     assert Counter(words)["quick"] == 3 and "zürich" in words and "Été" in words
+
+
+def test_near_words_come_from_a_finished_walk(spark, capsys):
+    # A plan that holds both walks whole, and each of them twice, fills the memory of Spark's driver.
+    words = spark.createDataFrame([("bramble",), ("brambles",), ("x" * 60,)], "word string")
+    found = spelling.near_words(words)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") <= 2
+    assert sorted(map(tuple, found.collect())) == [("bramble", "brambles"), ("brambles", "bramble")]
