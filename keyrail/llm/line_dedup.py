@@ -132,8 +132,8 @@ def group_links(grouped: DataFrame, lines: DataFrame, similarity: float) -> Data
     return links.unionByName(_crowded_links(texts.filter(F.col("n") > MOST_TOGETHER), similarity, SPLITS))
 
 
-def _with_sets(sizes: list[int], ids: pa.Array, lines: pa.Array, shingle: int) -> Iterator[tuple[list[int], list[frozenset[int]]]]:
-    """Ids and shingle sets of each group in turn; the sets of some hundred thousand characters are made at once."""
+def _link_groups(sizes: np.ndarray, ids: pa.Array, lines: pa.Array, shingle: int, similarity: float) -> Iterator[pa.RecordBatch]:
+    """Links within groups of so many lines each; the groups of some hundred thousand characters are compared at once."""
     ends = np.cumsum([0, *sizes])
     characters = np.concatenate([[0], np.cumsum(pc.utf8_length(lines).to_numpy())])[ends]
     first = 0
@@ -141,9 +141,8 @@ def _with_sets(sizes: list[int], ids: pa.Array, lines: pa.Array, shingle: int) -
         last = max(first + 1, int(np.searchsorted(characters, characters[first] + GROUP_CHARACTERS)))
         last = min(last, len(sizes))
         start, end = int(ends[first]), int(ends[last])
-        own, sets = ids[start:end].to_pylist(), _shingle_sets(lines[start:end].to_pylist(), shingle)
-        for a, b in zip((ends[first:last] - start).tolist(), (ends[first + 1 : last + 1] - start).tolist()):
-            yield own[a:b], sets[a:b]
+        pairs = pairs_in_groups(sizes[first:last], *shingles_of(lines[start:end].to_pylist(), shingle), similarity)
+        yield pa.RecordBatch.from_arrays([ids[start:end].take(pa.array(side)) for side in pairs], ["a", "b"])
         first = last
 
 
@@ -157,8 +156,7 @@ def _links_together(parts: DataFrame, similarity: float) -> DataFrame:
             for way, size in enumerate(SHINGLES):
                 members = batch["members"].filter(pc.equal(batch["way"], way))
                 ids, lines = (members.flatten().field(i) for i in (0, 1))
-                pairs = [pair for group in _with_sets(members.value_lengths().to_pylist(), ids, lines, size) for pair in similar_pairs(*group, similarity)]
-                yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
+                yield from _link_groups(members.value_lengths().to_numpy(), ids, lines, size, similarity)
 
     return together.mapInArrow(link, "a long, b long")
 
@@ -257,6 +255,59 @@ def similar_pairs(ids: list[int], sets: list[frozenset[int]], similarity: float)
     return links
 
 
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from each start on, as many as its count says, and where each start's places end."""
+    ends = np.cumsum(counts)
+    return np.repeat(starts - ends + counts, counts) + np.arange(counts.sum()), ends
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before."""
+    return np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]])
+
+
+def pairs_in_groups(sizes: np.ndarray, hashes: np.ndarray, counts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """What ``similar_pairs`` finds in each of many groups of ``sizes`` lines, as two arrays of places.
+
+    ``hashes`` are the shingles of all lines and ``counts`` the number of each
+    line's. In every turn one line of each group meets the lines of its group
+    that are not reached yet, in all groups at once. Reached lines have their turn first.
+    """
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    line = np.repeat(np.arange(len(counts)), counts)
+    # A shingle has a number of its own in each group, and each line has it once.
+    hashes = hashes + group[line].astype(np.uint64) * MULTIPLIER
+    order = np.argsort(hashes)
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.cumsum(_changes(hashes[order]))
+    once = np.sort(line << 32 | numbers)
+    once = once[_changes(once)]
+    shingles, counts = once & 0xFFFFFFFF, np.bincount(once >> 32, minlength=len(counts))
+    starts = np.cumsum(counts) - counts
+    marked, turn = np.zeros(len(order) + 1, bool), np.zeros(len(sizes), np.int64)
+    left, waiting, links = np.arange(len(counts)), np.zeros(0, np.int64), []
+    while len(left):
+        turn[:] = -1
+        turn[group[left]] = left
+        waiting = waiting[turn[group[waiting]] >= 0]
+        turn[group[waiting]] = waiting
+        ones = turn[turn >= 0]
+        left, waiting = (lines[lines != turn[group[lines]]] for lines in (left, waiting))
+        own = shingles[_ranges(starts[ones], counts[ones])[0]]
+        marked[own] = True
+        one = turn[group[left]]
+        near = np.minimum(counts[one], counts[left]) >= similarity * np.maximum(counts[one], counts[left])
+        one, other = one[near], left[near]
+        places, ends = _ranges(starts[other], counts[other])
+        shared = np.diff(np.concatenate([[0], np.cumsum(marked[shingles[places]])])[np.concatenate([[0], ends])])
+        marked[own] = False
+        similar = shared >= similarity * (counts[one] + counts[other] - shared)
+        links.append((one[similar], other[similar]))
+        near[near] = similar
+        left, waiting = left[~near], np.concatenate([waiting, left[near]])
+    return tuple(np.concatenate([np.zeros(0, np.int64), *side]) for side in zip(*links)) if links else (left, left)
+
+
 def fuzzy_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Every line of every text: ``doc_id``, ``line_no`` (from 0), ``kind`` and ``kept``.
 
