@@ -1,4 +1,4 @@
-"""Rewriting a topic so that each key lives in the partition its hash picks."""
+"""Dealing rows to tasks by their keys, and rewriting a topic so that each key lives in the partition its hash picks."""
 
 from __future__ import annotations
 
@@ -7,6 +7,24 @@ from pyspark.sql import functions as F
 
 from keyrail.functions.murmur import key_partition
 
+#: About so many rows go to one task where ``spread`` deals them.
+ROWS_PER_TASK = 1 << 20
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition the rows by ``keys`` into tasks whose size doesn't grow with the table.
+
+    Adaptive execution merges shuffle partitions by their compressed bytes.
+    Offsets and recurring keys compress so well that a task would then hold
+    many millions of records in memory, so large tables get a fixed number of
+    partitions by their rows. Small ones are left to adaptive execution.
+    """
+    spark = rows.sparkSession
+    tasks = -(-rows.count() // ROWS_PER_TASK)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
 
 def repartition_by_key(records: DataFrame, partitions: int = 4) -> DataFrame:
     """Assign every record its new partition; null keys keep ``source partition mod n``."""

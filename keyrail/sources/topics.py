@@ -18,6 +18,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyrail.operators.partitioning import spread
+
 TOPIC_IDENTITY = ("topic", "partition", "offset")
 RECORD_IDENTITY = ("partition", "offset")
 RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp")
@@ -46,7 +48,7 @@ def distinct_records(df: DataFrame, identity: Iterable[str] = TOPIC_IDENTITY) ->
     missing = [c for c in identity if c not in df.columns]
     if missing:
         raise ValueError(f"identity columns {missing} are not selected")
-    return df.repartition(*identity).distinct()
+    return spread(df, *identity).distinct()
 
 
 def read_topics(

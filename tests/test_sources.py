@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from keyrail.operators import partitioning
 from keyrail.session import run_dir
 from keyrail.sources import kafka, publish
-from keyrail.sources.topics import records_from_position
+from keyrail.sources.topics import distinct_records, records_from_position
 from keyrail.streaming import jobs
 from tests.records import records
 
@@ -29,6 +30,15 @@ def test_positions(spark):
     assert got == [(0, 0), (0, 1), (1, 5)]
 
 
+def test_large_topics_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    offsets = spark.range(4000).selectExpr("'t' || id div 4000 AS topic", "int(id div 4000) AS partition", "id div 2 AS offset")
+    for found in (distinct_records(offsets),):
+        tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == 2000
+        assert max(tasks) < 300
+
+
 def test_start_at_latest_survives_a_restart(spark):
     run = run_dir(spark, "latest")
     records(spark, [("a", "old", 0, 0, 0), ("a", "old2", 1, 0, 1)]).write.parquet(f"{run}/in")
