@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from keyrail.operators import partitioning
+from keyrail.operators import partitioning, scans
 from keyrail.session import run_dir
 from keyrail.sources import kafka, publish
 from keyrail.sources.topics import distinct_records, records_from_position
@@ -33,7 +33,7 @@ def test_positions(spark):
 def test_large_topics_are_spread_over_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
     offsets = spark.range(4000).selectExpr("'t' || id div 4000 AS topic", "int(id div 4000) AS partition", "id div 2 AS offset")
-    for found in (distinct_records(offsets),):
+    for found in (distinct_records(offsets), scans.distinct_by_chunk(offsets, ["topic"], chunk_width=10)):
         tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(tasks) == 2000
         assert max(tasks) < 300
