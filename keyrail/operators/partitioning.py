@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrail.functions.murmur import key_partition
 
-#: About so many rows go to one task where ``spread`` deals them.
+#: About so many rows go to one task where they are dealt by their number.
 ROWS_PER_TASK = 1 << 20
 
 
@@ -19,11 +22,38 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     many millions of records in memory, so large tables get a fixed number of
     partitions by their rows. Small ones are left to adaptive execution.
     """
+    tasks = _tasks_for(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def _tasks_for(rows: DataFrame) -> int | None:
+    """The number of tasks that a large table needs, or None for one that is left to adaptive execution."""
     spark = rows.sparkSession
     tasks = -(-rows.count() // ROWS_PER_TASK)
     if tasks <= spark.sparkContext.defaultParallelism:
-        return rows.repartition(*keys)
-    return rows.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+        return None
+    return max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+@contextmanager
+def dealt_by_rows(rows: DataFrame) -> Iterator[None]:
+    """While it lasts, every shuffle in the session of ``rows`` has as many tasks as ``spread`` would give them.
+
+    For jobs that take a table through many steps, each with a shuffle of its own.
+    """
+    conf, tasks = rows.sparkSession.conf, _tasks_for(rows)
+    if not tasks:
+        yield
+        return
+    wanted = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def repartition_by_key(records: DataFrame, partitions: int = 4) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyrail.functions.time import parse_duration_micros
+from keyrail.operators.partitioning import spread
 from keyrail.plans.visits import CHECKINS, CHECKOUTS, DEFAULT_WIDTH_S
 from keyrail.plans.windowed import NAMES_TOPIC
 from keyrail.session import run_dir
@@ -86,7 +87,8 @@ def arrived_records(spark: SparkSession, tables_dir: str, stream: DataFrame | No
         # A stream opens a single file only by a pattern.
         stream = jobs.topic_stream(spark, f"{tables_dir}/topic_log.parquet*")
     position = ["topic", "partition", "offset"]
-    arrivals = read_table(spark, tables_dir, "arrivals").groupBy(*position).agg(F.min("arrived_at").alias("arrived_at"))
+    # The stream's records are dealt in the same way to meet them.
+    arrivals = spread(read_table(spark, tables_dir, "arrivals"), *position).groupBy(*position).agg(F.min("arrived_at").alias("arrived_at"))
     return stream.join(arrivals, position, "left").withColumn("arrived_at", F.coalesce("arrived_at", "timestamp"))
 
 

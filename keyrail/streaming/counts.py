@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyrail.functions.text import utf16_length
 from keyrail.operators.numbering import running_totals
+from keyrail.operators.partitioning import spread
 from keyrail.streaming.history import is_done, read_changes
 from keyrail.streaming.intake import Intake
 
@@ -46,6 +47,6 @@ def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: st
 
 def read_count_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The published changes of both counts, one row per record."""
-    changes = read_changes(spark, folder, CHANGES_SCHEMA)
+    changes = spread(read_changes(spark, folder, CHANGES_SCHEMA), "partition", "offset")
     values = [F.max(F.when(F.col("route") == c, F.col("value"))).alias(c) for c in COUNTS]
     return changes.groupBy("partition", "offset", "key").agg(*values)

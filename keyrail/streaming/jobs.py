@@ -14,6 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from keyrail.functions.binary import encode_int32_be, encode_int64_be, int32_or_fail
 from keyrail.functions.json import lenient_fields
 from keyrail.operators import transforms
+from keyrail.operators.partitioning import dealt_by_rows
 from keyrail.plans.ingest import split_lines
 from keyrail.plans.pets import latest_per_id, validate_pets
 from keyrail.plans.schemas import check_framed
@@ -259,7 +260,11 @@ def start_merge(stream: DataFrame, table_dir: str, checkpoint: str, once: bool =
 
 
 def _start_batches(stream: DataFrame, run: Callable[[DataFrame, int], None], checkpoint: str, once: bool) -> StreamingQuery:
-    w = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    def run_dealt(batch: DataFrame, batch_id: int) -> None:
+        with dealt_by_rows(batch):
+            run(batch, batch_id)
+
+    w = stream.writeStream.foreachBatch(run_dealt).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
     return w.start()
 

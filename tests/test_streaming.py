@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keyrail.operators import aggregates, transforms
+from keyrail.operators import aggregates, partitioning, transforms
 from keyrail.plans import pets as pet_jobs
 from keyrail.plans import streams
 from keyrail.session import run_dir
@@ -350,3 +350,34 @@ def test_merge_replays_a_batch_that_was_cut_off(spark, monkeypatch):
     assert jobs.read_merged(spark, f"{run}/t").count() == 41
     files = jobs.merged_state(spark, f"{run}/t").inputFiles()
     assert len({f.split("bucket=")[1].split("/")[0] for f in files}) == len({f.rsplit("/", 1)[0] for f in files}) == 4
+
+
+def test_large_batches_are_dealt_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10)
+    run, seen = run_dir(spark, "dealt"), []
+    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"]
+
+    def count_tasks(batch, batch_id):
+        seen.append((batch.groupBy("offset").count().rdd.getNumPartitions(), [batch.sparkSession.conf.get(n) for n in names]))
+
+    for i, n in enumerate((200, 20)):
+        records(spark, [("k", "v", 0, 0, 1000 * i + j) for j in range(n)]).coalesce(1).write.mode("append").parquet(f"{run}/in")
+        stream = jobs.topic_stream(spark, f"{run}/in")
+        jobs._start_batches(stream, count_tasks, f"{run}/ck", once=True).awaitTermination()
+    assert seen[0] == (20, ["20", "false"])
+    # A small batch is left to adaptive execution, which brings its rows together.
+    assert seen[1][0] < 8 and seen[1][1] == [spark.conf.get(n) for n in names]
+
+
+def test_arrivals_are_dealt_by_their_rows(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    log, arrivals = (read_table(spark, small_dir, name) for name in ("topic_log", "arrivals"))
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")  # as for tables too large to be sent to every task
+    try:
+        arrived = streams.arrived_records(spark, small_dir, log)
+        assert arrived.rdd.getNumPartitions() == -(-arrivals.count() // 100)
+        assert arrived.count() == log.count()
+    finally:
+        spark.conf.set(broadcast, before)
