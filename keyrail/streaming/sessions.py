@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyrail.functions.time import window_start_micros
+from keyrail.operators.partitioning import spread
 from keyrail.streaming.history import is_done, read_changes
 from keyrail.streaming.intake import Intake
 
@@ -67,4 +68,4 @@ def _net(changes: DataFrame) -> DataFrame:
 def read_sessions(spark: SparkSession, folder: str, topics: Mapping[str, str]) -> DataFrame:
     """The sessions as they stand after the last finished batch."""
     schema = ", ".join(["key string, session_start timestamp, session_end timestamp", *(f"{name} bigint" for name in topics), "change bigint"])
-    return _net(read_changes(spark, folder, schema)).filter("change > 0").drop("change")
+    return _net(spread(read_changes(spark, folder, schema), "key", "session_start")).filter("change > 0").drop("change")
