@@ -39,26 +39,32 @@ class BatchHistory:
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def add(self, records: DataFrame, identity: Sequence[str], reach_us: int = 0) -> DataFrame:
-        """Store the records whose identity is not there yet.
+        """Store the records whose identity is not there yet; no two of ``records`` may share theirs.
 
         Returns all kept records of the touched hours and of those within
         ``reach_us`` of them; ``fresh`` marks the ones that this batch brought.
         """
         hour = F.floor(F.unix_micros(self.time_col) / F.lit(HOUR_US))
-        # One value per hour of event time.
-        hours = sorted(r[0] for r in records.select(hour).distinct().collect())
-        fresh = records.dropDuplicates(list(identity)).withColumn("batch", F.lit(self.batch_id).cast("bigint"))
-        known = self._read(hours, fresh.schema)
-        rows = fresh.join(known.select(*identity), list(identity), "left_anti")
-        full = [h for h in hours if len(self.current.get(str(h), [])) >= MOST_PARTS]
-        if full:
-            rows = rows.unionByName(self._read(full, fresh.schema))
-        if hours:
+        rows = fresh = records.withColumn("batch", F.lit(self.batch_id).cast("bigint"))
+        hours, full = [], []
+        # Without earlier records, the hours are known when the batch's own are written, and it is worked out only once.
+        first = not self.current
+        if not first:
+            # One value per hour of event time.
+            hours = sorted(r[0] for r in records.select(hour).distinct().collect())
+            known = self._read(hours, fresh.schema)
+            rows = fresh.join(known.select(*identity), list(identity), "left_anti")
+            full = [h for h in hours if len(self.current.get(str(h), [])) >= MOST_PARTS]
+            if full:
+                rows = rows.unionByName(self._read(full, fresh.schema))
+        if hours or first:
             # Large hours are split over several tasks and small ones share a task.
             rows.withColumn("hour", hour).hint("rebalance", "hour").write.partitionBy("hour").parquet(f"{self.folder}/records/{self.version}")
             # An hour that copies alone touched has no new files.
             for h in manifests.values(self.spark, f"{self.folder}/records/{self.version}", "hour"):
                 self.current[h] = [*([] if int(h) in full else self.current.get(h, [])), self.version]
+        if first:
+            hours = [int(h) for h in self.current]
         reach = -(-reach_us // HOUR_US)
         near = sorted({h + k for h in hours for k in range(-reach, reach + 1)})
         return self._read(near, fresh.schema).withColumn("fresh", F.col("batch") == self.batch_id).drop("batch")

@@ -32,7 +32,8 @@ def join_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str
     history = BatchHistory(spark, folder, batch_id, "timestamp")
     arrived = "arrived_at" if "arrived_at" in batch.columns else "timestamp"
     records = batch.filter(F.col("topic").isin(left_topic, right_topic) & F.col("key").isNotNull() & F.col("value").isNotNull())
-    known = history.add(records.select(*_RECORD, F.col(arrived).alias("arrived_at")), ("topic", "partition", "offset"), width_us)
+    identity = ["topic", "partition", "offset"]
+    known = history.add(records.select(*_RECORD, F.col(arrived).alias("arrived_at")).dropDuplicates(identity), identity, width_us)
     left, right = (known.filter(F.col("topic") == topic) for topic in (left_topic, right_topic))
     history.commit(band_join_changes(left, right, width_us), ["route"])
 

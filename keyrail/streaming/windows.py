@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyrail.operators import windows
+from keyrail.operators import scans, windows
 from keyrail.streaming.history import BatchHistory, is_done, read_changes
 
 CHANGES_SCHEMA = "partition int, offset bigint, key string, window_start timestamp, window_end timestamp, value string"
@@ -35,7 +35,10 @@ def window_batch(
     history = BatchHistory(spark, folder, batch_id, "window_start")
     clocks = history.manifest.get("clocks", {})
     arrived = "arrived_at" if "arrived_at" in batch.columns else "timestamp"
-    records = batch.withColumn("arrived_at", F.col(arrived)).dropDuplicates(["partition", "offset"])
+    # Copies are dropped in the shuffle that lays the records out for the scan of the stream time.
+    chunk = F.floor(F.col("offset") / F.lit(scans.DEFAULT_CHUNK_WIDTH)).cast("bigint")
+    records = batch.withColumns({"arrived_at": F.col(arrived), "_chunk": chunk})
+    records = records.repartition("partition", "_chunk").dropDuplicates(["partition", "_chunk", "offset"])
     before = spark.createDataFrame([(int(p), us) for p, us in clocks.items()], "partition int, clock bigint")
     timed = windows.classify_retention(records, size_us, retention_us).join(before, "partition", "left")
     past = F.coalesce(F.col("clock") >= F.unix_micros("window_start") + F.lit(retention_us), F.lit(False))
@@ -45,7 +48,7 @@ def window_batch(
     known = history.add(accepted, ("partition", "offset"))
     changes = windows.value_changes(known, sep, ("arrived_at", "partition", "offset"), "fresh").filter("fresh").drop("fresh")
     # One row per topic partition.
-    for row in records.groupBy("partition").agg(F.max(F.unix_micros("timestamp")).alias("clock")).collect():
+    for row in batch.groupBy("partition").agg(F.max(F.unix_micros("timestamp")).alias("clock")).collect():
         clocks[str(row["partition"])] = max(row["clock"], clocks.get(str(row["partition"]), row["clock"]))
     history.commit(changes, clocks=clocks)
 

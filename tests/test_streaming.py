@@ -381,3 +381,16 @@ def test_arrivals_are_dealt_by_their_rows(spark, small_dir, monkeypatch):
         assert arrived.count() == log.count()
     finally:
         spark.conf.set(broadcast, before)
+
+
+def test_first_batch_is_worked_out_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp")
+    def counted(time):
+        worked_out.add(1)
+        return time
+
+    batch = records(spark, [("k", "v", 3600 * i, 0, i) for i in range(5)]).withColumn("timestamp", counted("timestamp"))
+    kept = BatchHistory(spark, run_dir(spark, "worked-out"), 0, "timestamp").add(batch, ["partition", "offset"])
+    assert kept.count() == 5 and worked_out.value == 5
