@@ -71,7 +71,8 @@ class BatchHistory:
 
     def commit(self, changes: DataFrame, partition_by: Sequence[str] = (), **facts) -> None:
         """Write the batch's changes and make them count, together with its records and ``facts``."""
-        changes.write.partitionBy(*partition_by).parquet(f"{self.folder}/changes/run={self.version}")
+        # A window's texts repeat each other, which this compression makes the most of.
+        changes.write.option("compression", "zstd").partitionBy(*partition_by).parquet(f"{self.folder}/changes/run={self.version}")
         manifest = {"current": self.current, "changes": self.version, **facts}
         manifests.publish(self.spark, f"{self.folder}/manifests/{self.batch_id}.json", manifest)
 
