@@ -33,6 +33,8 @@ END = np.uint64(1)
 #: Words in a block; bytes of text for each segment of the filter.
 BLOCK_WORDS, SEGMENT_BYTES = 1_500_000, 32 << 20
 BITS, PROBES = 12, 8
+#: Pairs or words worked on at once where each needs many times its own size in memory.
+TOGETHER = 1 << 16
 #: Contexts are grouped by the binary logarithm of their count.
 CONTEXTS = 40
 #: Share of each word's count that is reserved for new words.
@@ -90,8 +92,10 @@ def build_filter(low: np.ndarray, counts: np.ndarray) -> bytes:
     levels = np.frexp(counts.astype(np.float64))[1]
     size = 8 * max(8, int(levels.sum()) * BITS // 8)
     slots = np.zeros(size, bool)
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        slots[_slots(low[levels >= level], level, size)] = True
+    for at in range(0, len(low), TOGETHER):
+        some, reached = low[at : at + TOGETHER], levels[at : at + TOGETHER]
+        for level in range(1, int(reached.max()) + 1):
+            slots[_slots(some[reached >= level], level, size)] = True
     return np.packbits(slots).tobytes()
 
 
@@ -101,17 +105,28 @@ def probe_filter(bits: bytes, low: np.ndarray) -> np.ndarray:
     The bits are read where they lie, so a few pairs cost the same whatever the filter's size.
     """
     packed = np.frombuffer(bits, np.uint8)
-    levels, left, level = np.zeros(len(low), np.uint8), np.arange(len(low)), 1
-    while len(left):
-        slots = _slots(low[left], level, 8 * len(packed)).view(np.int64)
-        # The first bit of a byte is its highest.
-        missing = ~packed[slots >> 3] & (np.uint8(128) >> (slots & 7).astype(np.uint8))
-        left = left[~missing.any(axis=1)]
-        levels[left] = level
-        level += 1
+    levels = np.zeros(len(low), np.uint8)
+    for at in range(0, len(low), TOGETHER):
+        left, level = np.arange(at, min(at + TOGETHER, len(low))), 1
+        while len(left):
+            slots = _slots(low[left], level, 8 * len(packed)).view(np.int64)
+            # The first bit of a byte is its highest.
+            missing = ~packed[slots >> 3] & (np.uint8(128) >> (slots & 7).astype(np.uint8))
+            left = left[~missing.any(axis=1)]
+            levels[left] = level
+            level += 1
     return levels
 
 
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, each with the sum of its counts."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.ones(len(keys), bool)
+    first[1:] = keys[1:] != keys[:-1]
+    return keys[first], np.add.reduceat(counts, np.flatnonzero(first), dtype="<u8")
+
+
 def _record(schema: pa.Schema, rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
 
@@ -127,12 +142,11 @@ def train(docs: DataFrame, segments: int) -> DataFrame:
             yield _record(counted, rows)
 
     def merge(table: pa.Table) -> pa.Table:
-        def summed(keys: str, counts: str, kind: str) -> tuple[np.ndarray, np.ndarray]:
-            found = np.frombuffer(b"".join(table[keys].to_pylist()), kind)
-            unique, place = np.unique(found, return_inverse=True)
-            return unique, np.bincount(place, np.frombuffer(b"".join(table[counts].to_pylist()), "<u4"), len(unique)).astype("<u8")
+        def joined(column: str, kind: str) -> np.ndarray:
+            return np.frombuffer(b"".join(table[column].to_pylist()), kind)
 
-        (words, n), (low, m) = summed("words", "word_counts", "<u8"), summed("pairs", "pair_counts", "<u4")
+        words, n = summed(joined("words", "<u8"), joined("word_counts", "<u4"))
+        low, m = summed(joined("pairs", "<u4"), joined("pair_counts", "<u4"))
         row = (table["segment"][0].as_py(), words.tobytes(), n.tobytes(), int(n.sum()), len(n), int((n == 1).sum()), int((n == 2).sum()), build_filter(low, m))
         return pa.table({k: [v] for k, v in zip(("segment", "words", "counts", "tokens", "types", "once", "twice", "filter"), row)}).cast(merged)
 
@@ -252,34 +266,43 @@ def _block_scores(blocks: DataFrame, answers: DataFrame, tokens: int, types: int
         count = np.empty(len(words), np.float64)
         count[np.argsort(words)] = np.frombuffer(b"".join(answer["counts"].to_pylist()), "<u8")
         _, place = np.unique(_pairs(words[sequence]), return_inverse=True)
-        level = np.frombuffer(b"".join(answer["levels"].to_pylist()), np.uint8)[place].astype(np.int64)
-        own = count[sequence]
-        context = np.concatenate([count[words == END], own[:-1]])
-        level[context == 0] = 0
-        single = np.where(own > 0, own - discount, discount * max(types, 1)) / max(tokens, 1)
-        pair = np.minimum(np.exp2(level - 1.0), np.maximum(context, 1)) / np.maximum(context, 1)
-        fixed = np.log10(np.where(level > 0, pair, single))
-        base = np.log10((own + ADDED) / (tokens + ADDED * (types + 1)))
+        levels = np.frombuffer(b"".join(answer["levels"].to_pylist()), np.uint8)[place]
         sizes = np.frombuffer(row["sizes"], "<u4").astype(np.int64)
-        starts, text = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-        cell = text * CONTEXTS + np.minimum(np.frexp(context)[1], CONTEXTS - 1)
-
-        def tally(chosen: np.ndarray) -> pa.Array:
-            found = np.bincount(cell[chosen], minlength=len(sizes) * CONTEXTS).astype(np.int32)
-            return pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * CONTEXTS, pa.int32()), pa.array(found))
-
-        return pa.table(
-            {
-                "doc_id": pa.array(row["doc_ids"], pa.int64()),
-                "learned": pa.array(np.frombuffer(row["learned"], np.uint8).astype(bool)),
-                "n_tokens": pa.array(sizes),
-                "n_known": pa.array(np.add.reduceat((own > 0).astype(np.int64), starts)),
-                "base_score": pa.array(np.add.reduceat(base, starts)),
-                "fixed": pa.array(np.add.reduceat(fixed, starts)),
-                "seen": tally(level > 0),
-                "once": tally(level == 1),
-                "unseen": tally(level == 0),
-            }
-        )
+        ends = np.cumsum(sizes)
+        learned, closed = np.frombuffer(row["learned"], np.uint8).astype(bool), count[words == END]
+
+        def texts(a: int, b: int) -> pa.Table:
+            """The rows of the block's texts from ``a`` up to ``b``."""
+            inside = slice(ends[a] - sizes[a], ends[b - 1])
+            own, level = count[sequence[inside]], levels[inside].astype(np.int64)
+            context = np.concatenate([closed, own[:-1]])
+            level[context == 0] = 0
+            single = np.where(own > 0, own - discount, discount * max(types, 1)) / max(tokens, 1)
+            pair = np.minimum(np.exp2(level - 1.0), np.maximum(context, 1)) / np.maximum(context, 1)
+            fixed = np.log10(np.where(level > 0, pair, single))
+            base = np.log10((own + ADDED) / (tokens + ADDED * (types + 1)))
+            starts, text = ends[a:b] - sizes[a:b] - inside.start, np.repeat(np.arange(b - a), sizes[a:b])
+            cell = text * CONTEXTS + np.minimum(np.frexp(context)[1], CONTEXTS - 1)
+
+            def tally(chosen: np.ndarray) -> pa.Array:
+                found = np.bincount(cell[chosen], minlength=(b - a) * CONTEXTS).astype(np.int32)
+                return pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1) * CONTEXTS, pa.int32()), pa.array(found))
+
+            return pa.table(
+                {
+                    "doc_id": pa.array(row["doc_ids"][a:b], pa.int64()),
+                    "learned": pa.array(learned[a:b]),
+                    "n_tokens": pa.array(sizes[a:b]),
+                    "n_known": pa.array(np.add.reduceat((own > 0).astype(np.int64), starts)),
+                    "base_score": pa.array(np.add.reduceat(base, starts)),
+                    "fixed": pa.array(np.add.reduceat(fixed, starts)),
+                    "seen": tally(level > 0),
+                    "once": tally(level == 1),
+                    "unseen": tally(level == 0),
+                }
+            )
+
+        cuts = [0, *(np.flatnonzero(np.diff(ends // TOGETHER)) + 1).tolist(), len(sizes)]
+        return pa.concat_tables(texts(a, b) for a, b in zip(cuts, cuts[1:]))
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, columns)
